@@ -2,8 +2,9 @@
 
 Each parser first checks the exact layout with a regular expression and only
 then casts, so a malformed value becomes NULL and the row survives.  The
-checks are stricter than Spark's casts, which accept partial dates such as
-``2024-01`` or trailing text.
+checks are stricter than Spark's casts alone, which accept partial dates such
+as ``2024-01``, surrounding blanks or trailing text.  Casts to zoneless types
+make results independent of the session time zone.
 """
 
 from __future__ import annotations
@@ -11,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_LAYOUT = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
-TIME_LAYOUT = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d{1,6})?\z"
+DATE_LAYOUT = r"^\d{4}-\d{1,2}-\d{1,2}\z"
+TIME_LAYOUT = r"^\d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?\z"
 DECIMAL_LAYOUT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 INTEGER_LAYOUT = r"^[+-]?\d+\z"
 
+# A fixed day used to validate a time of day on its own.
+_ANCHOR_DAY = "2000-01-01 "
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -24,43 +28,25 @@ def _col(c: Column | str) -> Column:
 def parse_date(text: Column | str) -> Column:
     """``yyyy-M-d`` with a real calendar date, else NULL."""
     t = _col(text)
-    padded = F.concat_ws(
-        "-",
-        F.regexp_extract(t, DATE_LAYOUT, 1),
-        F.lpad(F.regexp_extract(t, DATE_LAYOUT, 2), 2, "0"),
-        F.lpad(F.regexp_extract(t, DATE_LAYOUT, 3), 2, "0"),
-    )
-    return F.when(t.rlike(DATE_LAYOUT), padded.try_cast("date"))
+    return F.when(t.rlike(DATE_LAYOUT), t.try_cast("date"))
 
 
-def _time_parts(t: Column):
-    h = F.regexp_extract(t, TIME_LAYOUT, 1).try_cast("int")
-    m = F.regexp_extract(t, TIME_LAYOUT, 2).try_cast("int")
-    s = F.regexp_extract(t, TIME_LAYOUT, 3).try_cast("int")
-    frac = F.regexp_extract(t, TIME_LAYOUT, 4)
-    valid = t.rlike(TIME_LAYOUT) & (h <= 23) & (m <= 59) & (s <= 59)
-    return h, m, s, frac, valid
+def _time_of_day(t: Column) -> Column:
+    # Hour 0-23, minute and second 0-59 are enforced by the cast itself.
+    return F.when(t.rlike(TIME_LAYOUT), F.concat(F.lit(_ANCHOR_DAY), t).try_cast("timestamp_ntz"))
 
 
 def parse_time(text: Column | str) -> Column:
     """``H:M:S`` (hour 0-23, minute and second 0-59, optional fraction) as ``HH:mm:ss``."""
-    t = _col(text)
-    h, m, s, _, valid = _time_parts(t)
-    hhmmss = F.format_string("%02d:%02d:%02d", h, m, s)
-    return F.when(valid, hhmmss)
+    ts = _time_of_day(_col(text))
+    return F.substring(ts.cast("string"), 12, 8)
 
 
 def parse_datetime(date_text: Column | str, time_text: Column | str) -> Column:
     """Zoneless timestamp of a valid date and a valid time, fraction kept; else NULL."""
-    d = parse_date(date_text)
-    t = _col(time_text)
-    h, m, s, frac, valid = _time_parts(t)
-    text = F.concat(
-        F.date_format(d, "yyyy-MM-dd"),
-        F.format_string(" %02d:%02d:%02d", h, m, s),
-        frac,
-    )
-    return F.when(valid & d.isNotNull(), text.try_cast("timestamp_ntz"))
+    d, t = _col(date_text), _col(time_text)
+    text = F.concat(d, F.lit(" "), t)
+    return F.when(d.rlike(DATE_LAYOUT) & t.rlike(TIME_LAYOUT), text.try_cast("timestamp_ntz"))
 
 
 def parse_amount(text: Column | str) -> Column:

@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 # The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
 # carriage return, space, next line, no-break space, ogham space mark,
-# en quad through hair space, line separator, paragraph separator,
-# narrow no-break space, medium mathematical space and ideographic space.
-WHITE_SPACE_CLASS = (
-    r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# en quad through hair space (U+2000-U+200A), line separator, paragraph
+# separator, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0 "
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "    　"
 )
-EDGE_WHITE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 
 
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; inner text is kept.
 
-    ``F.trim`` removes only ASCII spaces, which leaves tabs and no-break
-    spaces around account numbers.
+    ``F.trim`` without a character set removes only ASCII spaces, which
+    leaves tabs and no-break spaces around account numbers.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, EDGE_WHITE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))

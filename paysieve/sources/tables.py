@@ -27,10 +27,23 @@ def _typed(df: DataFrame, fields) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A feed stored as one large row group is read by a single task, which
+    then parses every row alone.  Large inputs already have more splits than
+    cores and are returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_raw_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed payment feed: twelve text fields, source_file and ingested_at."""
     df = spark.read.parquet(table_path(data_dir, RAW_PAYMENTS))
-    return _typed(df, RAW_SCHEMA.fields)
+    return spread(_typed(df, RAW_SCHEMA.fields))
 
 
 def read_batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
