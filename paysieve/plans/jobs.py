@@ -329,3 +329,105 @@ def weekly_alert_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_alert_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per alerted account: alert counts, weeks and currencies."""
     return rp.account_alert_profile(_alerts(staged(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- feed and currencies
+
+from paysieve.operators import baseline as bl  # noqa: E402
+from paysieve.operators import feed as fd  # noqa: E402
+from paysieve.operators import fx as fxo  # noqa: E402
+from paysieve.operators import network as nw  # noqa: E402
+from paysieve.operators import patterns as pt  # noqa: E402
+from paysieve.operators import thresholds as th  # noqa: E402
+from paysieve.sources.tables import read_batch_manifest, read_fx_rates, read_rule_thresholds  # noqa: E402
+
+
+def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files against the manifest of expected row counts."""
+    return fd.manifest_reconciliation(read_raw_payments(spark, data_dir), read_batch_manifest(spark, data_dir))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and files by days between payment date and landing day."""
+    return fd.late_arrival_profile(read_raw_payments(spark, data_dir))
+
+
+def fx_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One resolved rate per currency and day."""
+    return fxo.latest_rates(read_fx_rates(spark, data_dir))
+
+
+def payments_in_eur(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged payment converted to euros at the latest rate of the past week."""
+    rates = fxo.latest_rates(read_fx_rates(spark, data_dir))
+    return fxo.to_eur(staged(spark, data_dir), rates)
+
+
+def fx_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per currency, payments that can and cannot be converted."""
+    return fxo.rate_coverage(payments_in_eur(spark, data_dir))
+
+
+def structuring_alerts_eur(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fan-in rule across currencies, on euro amounts."""
+    return fxo.structuring_in_eur(payments_in_eur(spark, data_dir))
+
+
+def account_weekly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly received totals next to each account's trailing eight-week baseline."""
+    return bl.account_baseline(staged(spark, data_dir))
+
+
+def baseline_deviation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks far above an account's own recent normal."""
+    return bl.deviation_alerts(bl.account_baseline(staged(spark, data_dir)))
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert volume and detection quality for every stored rule setting."""
+    return th.sweep(staged(spark, data_dir), read_rule_thresholds(spark, data_dir))
+
+
+def threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-F1 setting per rule."""
+    return th.best_settings(threshold_sweep(spark, data_dir))
+
+
+# ---------------------------------------------------------------- patterns and networks
+
+
+def round_trip_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs paying each other both ways in one week and currency."""
+    return pt.round_trip_pairs(staged(spark, data_dir))
+
+
+def fan_out_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders paying ten or more receivers in one week and currency."""
+    return pt.fan_out_senders(staged(spark, data_dir))
+
+
+def two_hop_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments passed on within 72 hours at 90-100% of the amount."""
+    return pt.two_hop_chains(staged(spark, data_dir))
+
+
+def recurring_pair_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smurfing pairs alerted in consecutive weeks."""
+    return pt.recurring_pairs(_smurfing(staged(spark, data_dir)))
+
+
+def rolling_window_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fan-in alerts over sliding seven-day windows."""
+    return pt.rolling_structuring(staged(spark, data_dir))
+
+
+def alert_payments_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert with the payments it was built from."""
+    tx = staged(spark, data_dir)
+    return pt.alert_payments(_alerts(tx), tx)
+
+
+def account_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts grouped into networks linked by alerted payments."""
+    drill = alert_payments_drilldown(spark, data_dir)
+    return nw.connected_components(nw.undirected_edges(drill, "sender_account", "alerted_account"))
