@@ -483,3 +483,208 @@ FROM stg GROUP BY sender_bank_location, receiver_bank_location"""
 DAILY_PAYMENT_VOLUME = _STG + """SELECT transaction_date, payment_currency, count(*)::BIGINT AS payments,
   count(*) FILTER (WHERE is_laundering = 1)::BIGINT AS illicit, sum(amount)::DECIMAL(38,9) AS total_amount
 FROM stg WHERE transaction_date IS NOT NULL GROUP BY transaction_date, payment_currency"""
+
+MANIFEST_RECONCILIATION = """WITH expected AS (
+  SELECT source_file, max(expected_rows)::BIGINT AS expected_rows FROM (SELECT DISTINCT * FROM batch_manifest)
+  GROUP BY source_file),
+landed AS (SELECT source_file, count(*)::BIGINT AS landed_rows FROM raw_payments GROUP BY source_file)
+SELECT coalesce(e.source_file, l.source_file) AS source_file, e.expected_rows,
+  coalesce(l.landed_rows, 0)::BIGINT AS landed_rows,
+  CASE WHEN e.expected_rows IS NULL THEN 'unannounced'
+       WHEN coalesce(l.landed_rows, 0) = 0 THEN 'missing'
+       WHEN l.landed_rows = e.expected_rows THEN 'ok'
+       WHEN l.landed_rows < e.expected_rows THEN 'short' ELSE 'excess' END AS status
+FROM expected e FULL OUTER JOIN landed l ON e.source_file = l.source_file"""
+
+LATE_ARRIVAL_PROFILE = f"""WITH {STAGED_PAYMENTS_CTE},
+dated AS (SELECT d, source_file, ingested_at FROM parts WHERE d IS NOT NULL)
+SELECT date_diff('day', d, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE))::BIGINT AS lateness_days,
+  count(*)::BIGINT AS payments, count(DISTINCT source_file)::BIGINT AS files
+FROM dated GROUP BY 1"""
+
+FX_LATEST_RATES = """SELECT rate_date, currency,
+  arg_max(eur_per_unit, (published_at, eur_per_unit)) AS eur_per_unit, max(published_at) AS published_at,
+  count(DISTINCT eur_per_unit) > 1 AS restated
+FROM fx_rates GROUP BY rate_date, currency"""
+
+_LATEST = """latest AS (
+  SELECT rate_date, currency, arg_max(eur_per_unit, (published_at, eur_per_unit)) AS eur_per_unit
+  FROM fx_rates GROUP BY rate_date, currency),
+eur AS (
+  SELECT t.sender_account, t.receiver_account, t.transaction_date, t.payment_currency, t.amount,
+    CASE WHEN t.amount IS NOT NULL THEN r.rate_date END AS rate_date,
+    CASE WHEN t.amount IS NOT NULL THEN r.eur_per_unit END AS eur_per_unit,
+    round(CAST(t.amount AS DECIMAL(18,9)) * r.eur_per_unit, 9)::DECIMAL(38,9) AS amount_eur
+  FROM stg t
+  LEFT JOIN LATERAL (
+    SELECT l.rate_date, l.eur_per_unit FROM latest l
+    WHERE l.currency = t.payment_currency AND l.rate_date <= t.transaction_date
+      AND l.rate_date >= t.transaction_date - INTERVAL 7 DAY
+    ORDER BY l.rate_date DESC LIMIT 1) r ON TRUE)"""
+
+PAYMENTS_IN_EUR = f"WITH {STAGED_PAYMENTS_CTE},\n{_LATEST}\nSELECT * FROM eur"
+
+FX_RATE_COVERAGE = f"""WITH {STAGED_PAYMENTS_CTE},
+{_LATEST}
+SELECT payment_currency, count(*)::BIGINT AS payments, count(amount_eur)::BIGINT AS converted,
+  (count(*) - count(amount_eur))::BIGINT AS unconverted
+FROM eur WHERE amount IS NOT NULL GROUP BY payment_currency"""
+
+STRUCTURING_ALERTS_EUR = f"""WITH {STAGED_PAYMENTS_CTE},
+{_LATEST}
+SELECT receiver_account AS alerted_account, CAST(date_trunc('week', transaction_date) AS DATE) AS period_start,
+  count(*)::BIGINT AS transaction_count, count(DISTINCT sender_account)::BIGINT AS distinct_senders,
+  count(DISTINCT payment_currency)::BIGINT AS currencies, sum(amount_eur)::DECIMAL(38,9) AS total_amount_eur,
+  max(amount_eur) AS max_individual_amount_eur
+FROM eur WHERE amount_eur > 0
+GROUP BY 1, 2
+HAVING count(*) >= 3 AND count(DISTINCT sender_account) >= 3 AND sum(amount_eur) >= 10000
+  AND max(amount_eur) <= 10000"""
+
+_BASELINE = """weekly AS (
+  SELECT receiver_account, payment_currency, CAST(date_trunc('week', transaction_date) AS DATE) AS period_start,
+    sum(amount)::DECIMAL(38,9) AS weekly_total
+  FROM stg WHERE amount > 0 AND receiver_account IS NOT NULL AND payment_currency IS NOT NULL
+    AND transaction_date IS NOT NULL
+  GROUP BY 1, 2, 3),
+firsts AS (SELECT receiver_account, payment_currency, min(period_start) AS first_week FROM weekly GROUP BY 1, 2),
+slots AS (
+  SELECT w.receiver_account, w.payment_currency, w.period_start, w.weekly_total, f.first_week,
+    CAST(w.period_start - INTERVAL (7 * k) DAY AS DATE) AS slot
+  FROM weekly w JOIN firsts f USING (receiver_account, payment_currency), range(1, 9) r(k)),
+valued AS (
+  SELECT s.*, coalesce(p.weekly_total::DOUBLE, 0.0) AS v FROM slots s
+  LEFT JOIN weekly p ON p.receiver_account = s.receiver_account AND p.payment_currency = s.payment_currency
+    AND p.period_start = s.slot
+  WHERE s.slot >= s.first_week),
+base AS (
+  SELECT w.receiver_account, w.payment_currency, w.period_start, w.weekly_total,
+    count(v.v)::BIGINT AS baseline_weeks, avg(v.v) AS baseline_mean, stddev_pop(v.v) AS baseline_std
+  FROM weekly w LEFT JOIN valued v USING (receiver_account, payment_currency, period_start)
+  GROUP BY 1, 2, 3, 4)"""
+
+ACCOUNT_WEEKLY_BASELINE = f"WITH {STAGED_PAYMENTS_CTE},\n{_BASELINE}\nSELECT * FROM base"
+
+BASELINE_DEVIATION_ALERTS = f"""WITH {STAGED_PAYMENTS_CTE},
+{_BASELINE}
+SELECT *, weekly_total::DOUBLE / nullif(baseline_mean, 0) AS ratio FROM base
+WHERE baseline_weeks >= 4 AND weekly_total >= 10000 AND weekly_total::DOUBLE > baseline_mean + 3 * baseline_std"""
+
+ROUND_TRIP_PAIRS = _STG + """, base AS (
+  SELECT sender_account AS s, receiver_account AS r, CAST(date_trunc('week', transaction_date) AS DATE) AS w,
+    payment_currency AS c, count(*)::BIGINT AS n, sum(amount)::DECIMAL(38,9) AS total
+  FROM stg WHERE amount > 0 AND sender_account IS NOT NULL AND receiver_account IS NOT NULL
+    AND transaction_date IS NOT NULL AND payment_currency IS NOT NULL AND sender_account <> receiver_account
+  GROUP BY 1, 2, 3, 4)
+SELECT x.s AS account_a, x.r AS account_b, x.w AS period_start, x.c AS payment_currency,
+  x.n AS a_to_b_count, y.n AS b_to_a_count, x.total AS a_to_b_total, y.total AS b_to_a_total
+FROM base x JOIN base y ON x.s = y.r AND x.r = y.s AND x.w = y.w AND x.c = y.c WHERE x.s < x.r"""
+ROUND_TRIP_PAIRS = ROUND_TRIP_PAIRS.replace(_STG + ", base", _STG.rstrip("\n") + ",\nbase")
+
+FAN_OUT_SENDERS = _STG + """SELECT sender_account, CAST(date_trunc('week', transaction_date) AS DATE) AS period_start,
+  payment_currency, count(*)::BIGINT AS payments, count(DISTINCT receiver_account)::BIGINT AS distinct_receivers,
+  sum(amount)::DECIMAL(38,9) AS total_amount
+FROM stg WHERE amount > 0 AND sender_account IS NOT NULL AND receiver_account IS NOT NULL
+  AND transaction_date IS NOT NULL AND payment_currency IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(DISTINCT receiver_account) >= 10"""
+
+TWO_HOP_CHAINS = _STG + """, p AS (
+  SELECT * FROM stg WHERE amount > 0 AND sender_account IS NOT NULL AND receiver_account IS NOT NULL
+    AND payment_currency IS NOT NULL AND transaction_datetime IS NOT NULL)
+SELECT a.sender_account AS origin_account, a.receiver_account AS middle_account,
+  b.receiver_account AS destination_account, a.payment_currency, a.transaction_datetime AS first_datetime,
+  b.transaction_datetime AS second_datetime, a.amount AS first_amount, b.amount AS second_amount
+FROM p a JOIN p b ON b.sender_account = a.receiver_account AND b.payment_currency = a.payment_currency
+  AND b.transaction_datetime > a.transaction_datetime
+  AND b.transaction_datetime <= a.transaction_datetime + INTERVAL 72 HOUR
+  AND b.amount >= a.amount * 0.9 AND b.amount <= a.amount
+WHERE a.sender_account <> a.receiver_account AND a.sender_account <> b.receiver_account
+  AND a.receiver_account <> b.receiver_account"""
+TWO_HOP_CHAINS = TWO_HOP_CHAINS.replace(_STG + ", p AS", _STG.rstrip("\n") + ",\np AS")
+
+RECURRING_PAIR_ALERTS = _BASE + """, runs AS (
+  SELECT *, date_diff('day', DATE '1970-01-05', period_start) // 7
+    - row_number() OVER (PARTITION BY related_account, alerted_account, payment_currency ORDER BY period_start) AS g
+  FROM smurfing WHERE related_account IS NOT NULL AND alerted_account IS NOT NULL AND period_start IS NOT NULL
+    AND payment_currency IS NOT NULL)
+SELECT related_account AS sender_account, alerted_account AS receiver_account, payment_currency,
+  min(period_start) AS first_week, max(period_start) AS last_week, count(*)::BIGINT AS weeks,
+  sum(total_amount)::DECIMAL(38,9) AS total_amount
+FROM runs GROUP BY related_account, alerted_account, payment_currency, g HAVING count(*) >= 2"""
+RECURRING_PAIR_ALERTS = RECURRING_PAIR_ALERTS.replace(_BASE + ", runs", _BASE.rstrip("\n") + ",\nruns")
+
+ROLLING_WINDOW_STRUCTURING = _STG + """, p AS (
+  SELECT * FROM stg WHERE amount > 0 AND receiver_account IS NOT NULL AND payment_currency IS NOT NULL
+    AND transaction_datetime IS NOT NULL),
+starts AS (SELECT DISTINCT receiver_account, payment_currency, transaction_datetime AS t FROM p)
+SELECT s.receiver_account, s.payment_currency, s.t AS window_start, count(*)::BIGINT AS transaction_count,
+  count(DISTINCT p.sender_account)::BIGINT AS distinct_senders, sum(p.amount)::DECIMAL(38,9) AS total_amount,
+  max(p.amount) AS max_individual_amount
+FROM starts s JOIN p ON p.receiver_account = s.receiver_account AND p.payment_currency = s.payment_currency
+  AND p.transaction_datetime >= s.t AND p.transaction_datetime < s.t + INTERVAL 7 DAY
+GROUP BY 1, 2, 3
+HAVING count(*) >= 3 AND count(DISTINCT p.sender_account) >= 3 AND sum(p.amount) >= 10000 AND max(p.amount) <= 10000"""
+ROLLING_WINDOW_STRUCTURING = ROLLING_WINDOW_STRUCTURING.replace(_STG + ", p AS", _STG.rstrip("\n") + ",\np AS")
+
+ALERT_PAYMENTS_DRILLDOWN = _BASE + """SELECT a.rule_name, a.alerted_account, a.related_account, a.period_start,
+  a.payment_currency, t.transaction_datetime, t.sender_account, t.amount
+FROM alerts a JOIN rule_input t ON a.alerted_account IS NOT DISTINCT FROM t.receiver_account
+  AND a.period_start IS NOT DISTINCT FROM t.period_start
+  AND a.payment_currency IS NOT DISTINCT FROM t.payment_currency
+  AND (a.rule_name = 'STRUCTURING' OR a.related_account IS NOT DISTINCT FROM t.sender_account)"""
+
+_SWEEP = """settings AS (SELECT * FROM rule_thresholds),
+s_hit AS (
+  SELECT s.setting_id, a.receiver_account, a.period_start, a.payment_currency
+  FROM settings s JOIN receiver_activity a ON s.rule_name = 'STRUCTURING'
+   AND (s.min_count IS NULL OR a.transaction_count >= s.min_count)
+   AND (s.max_count IS NULL OR a.transaction_count <= s.max_count)
+   AND (s.min_distinct_senders IS NULL OR a.distinct_senders >= s.min_distinct_senders)
+   AND s.min_active_days IS NULL AND s.min_span_hours IS NULL
+   AND (s.min_total IS NULL OR a.total_amount >= s.min_total)
+   AND (s.max_total IS NULL OR a.total_amount <= s.max_total)
+   AND (s.max_average IS NULL OR a.average_amount <= s.max_average)
+   AND (s.max_single IS NULL OR a.max_individual_amount <= s.max_single)),
+m_hit AS (
+  SELECT s.setting_id, a.sender_account, a.receiver_account, a.period_start, a.payment_currency
+  FROM settings s JOIN pair_activity a ON s.rule_name = 'SMURFING'
+   AND (s.min_count IS NULL OR a.transaction_count >= s.min_count)
+   AND (s.max_count IS NULL OR a.transaction_count <= s.max_count)
+   AND s.min_distinct_senders IS NULL
+   AND (s.min_active_days IS NULL OR a.active_days >= s.min_active_days)
+   AND (s.min_span_hours IS NULL OR a.activity_span_hours >= s.min_span_hours)
+   AND (s.min_total IS NULL OR a.total_amount >= s.min_total)
+   AND (s.max_total IS NULL OR a.total_amount <= s.max_total)
+   AND (s.max_average IS NULL OR a.average_amount <= s.max_average)
+   AND (s.max_single IS NULL OR a.max_individual_amount <= s.max_single)),
+pay AS (SELECT *, CAST(date_trunc('week', transaction_date) AS DATE) AS wk FROM stg),
+flagged AS (
+  SELECT h.setting_id, p.is_laundering FROM s_hit h JOIN pay p ON p.receiver_account = h.receiver_account
+    AND p.wk = h.period_start AND p.payment_currency = h.payment_currency
+  UNION ALL
+  SELECT h.setting_id, p.is_laundering FROM m_hit h JOIN pay p ON p.receiver_account = h.receiver_account
+    AND p.sender_account = h.sender_account AND p.wk = h.period_start AND p.payment_currency = h.payment_currency),
+fl AS (SELECT setting_id, count(*) AS alerted, count(*) FILTER (WHERE is_laundering = 1) AS tp,
+  count(*) FILTER (WHERE is_laundering = 0) AS fp FROM flagged GROUP BY setting_id),
+ac AS (SELECT setting_id, count(*) AS alerts FROM (SELECT setting_id FROM s_hit UNION ALL SELECT setting_id FROM m_hit)
+  GROUP BY setting_id),
+lab AS (SELECT count(*) FILTER (WHERE is_laundering = 1) AS pos, count(*) FILTER (WHERE is_laundering = 0) AS neg
+  FROM stg),
+sweep AS (
+  SELECT s.setting_id, s.rule_name, coalesce(ac.alerts, 0)::BIGINT AS alerts,
+    coalesce(fl.alerted, 0)::BIGINT AS alerted_transactions, coalesce(fl.tp, 0)::BIGINT AS true_positives,
+    coalesce(fl.fp, 0)::BIGINT AS false_positives, (lab.pos - coalesce(fl.tp, 0))::BIGINT AS false_negatives,
+    (lab.neg - coalesce(fl.fp, 0))::BIGINT AS true_negatives
+  FROM settings s LEFT JOIN ac USING (setting_id) LEFT JOIN fl USING (setting_id), lab),
+scored AS (
+  SELECT *, true_positives::DOUBLE / nullif(true_positives + false_positives, 0) AS precision,
+    true_positives::DOUBLE / nullif(true_positives + false_negatives, 0) AS recall,
+    2.0 * true_positives / nullif(2 * true_positives + false_positives + false_negatives, 0) AS f1_score
+  FROM sweep)"""
+
+THRESHOLD_SWEEP = _BASE.rstrip("\n") + ",\n" + _SWEEP + "\nSELECT * FROM scored"
+
+THRESHOLD_TUNING = _BASE.rstrip("\n") + ",\n" + _SWEEP + """
+SELECT rule_name, setting_id, alerts, precision, recall, f1_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY rule_name ORDER BY f1_score DESC NULLS LAST, setting_id) AS rn
+  FROM scored) WHERE rn = 1"""

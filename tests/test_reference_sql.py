@@ -60,6 +60,22 @@ CASES = [
     (jobs.smurfing_alerts_selected, sql.SMURFING_ALERTS_SELECTED),
     (jobs.weekly_alert_trend, sql.WEEKLY_ALERT_TREND),
     (jobs.account_alert_profile, sql.ACCOUNT_ALERT_PROFILE),
+    (jobs.manifest_reconciliation, sql.MANIFEST_RECONCILIATION),
+    (jobs.late_arrival_profile, sql.LATE_ARRIVAL_PROFILE),
+    (jobs.fx_latest_rates, sql.FX_LATEST_RATES),
+    (jobs.payments_in_eur, sql.PAYMENTS_IN_EUR),
+    (jobs.fx_rate_coverage, sql.FX_RATE_COVERAGE),
+    (jobs.structuring_alerts_eur, sql.STRUCTURING_ALERTS_EUR),
+    (jobs.account_weekly_baseline, sql.ACCOUNT_WEEKLY_BASELINE),
+    (jobs.baseline_deviation_alerts, sql.BASELINE_DEVIATION_ALERTS),
+    (jobs.threshold_sweep, sql.THRESHOLD_SWEEP),
+    (jobs.threshold_tuning, sql.THRESHOLD_TUNING),
+    (jobs.round_trip_pairs, sql.ROUND_TRIP_PAIRS),
+    (jobs.fan_out_senders, sql.FAN_OUT_SENDERS),
+    (jobs.two_hop_chains, sql.TWO_HOP_CHAINS),
+    (jobs.recurring_pair_alerts, sql.RECURRING_PAIR_ALERTS),
+    (jobs.rolling_window_structuring, sql.ROLLING_WINDOW_STRUCTURING),
+    (jobs.alert_payments_drilldown, sql.ALERT_PAYMENTS_DRILLDOWN),
 ]
 
 
