@@ -688,3 +688,14 @@ THRESHOLD_TUNING = _BASE.rstrip("\n") + ",\n" + _SWEEP + """
 SELECT rule_name, setting_id, alerts, precision, recall, f1_score FROM (
   SELECT *, row_number() OVER (PARTITION BY rule_name ORDER BY f1_score DESC NULLS LAST, setting_id) AS rn
   FROM scored) WHERE rn = 1"""
+
+_RAW_TEXT = ", ".join(_RAW)
+
+LAND_RAW_PAYMENTS = "SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in _RAW) + ", source_file FROM raw_payments"
+
+INCREMENTAL_LANDING = f"SELECT {_RAW_TEXT}, source_file, ingested_at FROM raw_payments"
+
+UPSERT_RESENT_FILES = f"""WITH t AS (
+  SELECT *, regexp_replace(source_file, '_resend(\\.csv)$', '\\1') AS base FROM raw_payments),
+latest AS (SELECT base, max(ingested_at) AS m FROM t GROUP BY base)
+SELECT {_RAW_TEXT}, source_file, ingested_at FROM t JOIN latest USING (base) WHERE ingested_at = m"""
