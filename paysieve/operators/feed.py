@@ -10,10 +10,15 @@ from paysieve.functions import parse_date, strip_ws, utc_date
 
 def manifest_reconciliation(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per announced or delivered file: expected rows, landed rows and a status."""
+    landed = raw.groupBy("source_file").agg(F.count(F.lit(1)).cast("bigint").alias("landed_rows"))
+    return reconcile_counts(landed, manifest)
+
+
+def reconcile_counts(landed: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Status per file from landed row counts (source_file, landed_rows) and the manifest."""
     expected = manifest.dropDuplicates().groupBy("source_file").agg(
         F.max("expected_rows").cast("bigint").alias("expected_rows")
     )
-    landed = raw.groupBy("source_file").agg(F.count(F.lit(1)).cast("bigint").alias("landed_rows"))
     joined = expected.join(landed, "source_file", "full_outer")
     landed_rows = F.coalesce(F.col("landed_rows"), F.lit(0)).cast("bigint")
     status = (

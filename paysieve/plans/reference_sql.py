@@ -699,3 +699,22 @@ UPSERT_RESENT_FILES = f"""WITH t AS (
   SELECT *, regexp_replace(source_file, '_resend(\\.csv)$', '\\1') AS base FROM raw_payments),
 latest AS (SELECT base, max(ingested_at) AS m FROM t GROUP BY base)
 SELECT {_RAW_TEXT}, source_file, ingested_at FROM t JOIN latest USING (base) WHERE ingested_at = m"""
+
+_STAGED_WITH_ARRIVAL_CTE = STAGED_PAYMENTS_CTE.replace(
+    "    laundering_type AS transaction_pattern\n  FROM parts",
+    "    laundering_type AS transaction_pattern, source_file, ingested_at\n  FROM parts",
+)
+
+STREAMING_STAGING = f"WITH {_STAGED_WITH_ARRIVAL_CTE}\nSELECT * FROM stg"
+
+STREAMING_MANIFEST_RECONCILIATION = MANIFEST_RECONCILIATION
+
+# Alerts over rows landed at most fourteen days after their week ended.
+STREAMING_ALERTS = (
+    f"WITH {_STAGED_WITH_ARRIVAL_CTE},{RECEIVER_ACTIVITY_CTE}\nSELECT * FROM alerts"
+).replace(
+    "SELECT *, CAST(date_trunc('week', transaction_date) AS DATE) AS period_start FROM stg WHERE amount > 0",
+    "SELECT *, CAST(date_trunc('week', transaction_date) AS DATE) AS period_start FROM stg WHERE amount > 0\n"
+    "    AND transaction_date IS NOT NULL AND CAST(ingested_at AT TIME ZONE 'UTC' AS DATE)\n"
+    "      <= CAST(date_trunc('week', transaction_date) AS DATE) + INTERVAL 20 DAY",
+)
