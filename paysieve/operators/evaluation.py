@@ -73,10 +73,11 @@ def _attach_flags(df: DataFrame, structuring_alerts: DataFrame, smurfing_alerts:
     )
 
 
-def flag(tx: DataFrame, structuring_alerts: DataFrame, smurfing_alerts: DataFrame) -> DataFrame:
-    """Every staged payment with its labels and one 0/1 flag per rule."""
+def flag(tx: DataFrame, structuring_alerts: DataFrame, smurfing_alerts: DataFrame,
+         extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every staged payment with its labels and one 0/1 flag per rule (plus ``extra`` columns)."""
     weekly = tx.withColumn("period_start", week_start("transaction_date"))
-    return _attach_flags(weekly, structuring_alerts, smurfing_alerts).select(*FLAG_COLUMNS)
+    return _attach_flags(weekly, structuring_alerts, smurfing_alerts).select(*extra, *FLAG_COLUMNS)
 
 
 def flagged_counts(

@@ -11,6 +11,7 @@ modules and write under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysieve.operators import evaluation as ev
 from paysieve.operators import profiling as pr
@@ -431,3 +432,38 @@ def account_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped into networks linked by alerted payments."""
     drill = alert_payments_drilldown(spark, data_dir)
     return nw.connected_components(nw.undirected_edges(drill, "sender_account", "alerted_account"))
+
+
+# ---------------------------------------------------------------- estimates, samples and models
+
+from paysieve.operators import approx as ap  # noqa: E402
+from paysieve.operators import risk_model as rm  # noqa: E402
+from paysieve.operators import sampling as sa  # noqa: E402
+
+
+def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct accounts (within about 1% relative error)."""
+    return ap.approx_accounts(staged(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate amount percentiles without a full sort."""
+    return ap.approx_quantiles(staged(spark, data_dir))
+
+
+def approx_top_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receivers taking at least 1% of payments, with bounded memory."""
+    return ap.heavy_receivers(staged(spark, data_dir))
+
+
+def below_threshold_review_sample(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    """A per-payment-type sample of payments no rule flagged."""
+    tx = staged(spark, data_dir)
+    flags = ev.flag(tx, _structuring(tx), _smurfing(tx), extra=("payment_type",))
+    population = flags.where((F.col("structuring_alerted") == 0) & (F.col("smurfing_alerted") == 0))
+    return sa.stratified_sample(population, "payment_type", seed=seed).select(*sa.REVIEW_COLUMNS)
+
+
+def laundering_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk scores for later weeks' receiver groups from a model trained on earlier weeks."""
+    return rm.train_and_score(staged(spark, data_dir))
