@@ -25,27 +25,40 @@ def undirected_edges(pairs: DataFrame, a: str, b: str) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(account, component_id, component_size) with component_id the smallest account."""
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, label) of every node on an edge; label is the smallest node of its component.
+
+    ``edges`` holds both directions, as ``undirected_edges`` returns them.
+    """
     edges = checkpoint(edges)
-    labels = checkpoint(edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    labels = checkpoint(edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("near")).select(
+        "node", F.least("node", "near").alias("label")
+    ))
+    while True:
         via_neighbours = (
             edges.join(labels.withColumnRenamed("node", "dst"), "dst")
             .groupBy(F.col("src").alias("node"))
             .agg(F.min("label").alias("label"))
         )
-        hop = labels.unionByName(via_neighbours).groupBy("node").agg(F.min("label").alias("label"))
-        parent = hop.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
+        hop = (
+            labels.withColumn("old", F.col("label"))
+            .unionByName(via_neighbours, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        )
+        parent = labels.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
         jumped = hop.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.col("parent_label")).alias("label")
+            "node", F.least("label", "parent_label").alias("label"), "old"
         )
         new_labels = checkpoint(jumped)
-        previous = labels.withColumnRenamed("label", "old_label")
-        changed = new_labels.join(previous, "node").where(F.col("label") != F.col("old_label")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
+        if new_labels.where(F.col("label") != F.col("old")).isEmpty():
+            return new_labels.select("node", "label")
+        labels = new_labels.select("node", "label")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(account, component_id, component_size) with component_id the smallest account."""
+    labels = component_labels(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("account"), F.col("label").alias("component_id"), "component_size"
