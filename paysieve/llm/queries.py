@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysieve.llm.quality import quality_scores
+from paysieve.llm.repeated_text import remove_repeats
+from paysieve.llm.similar_text import similar_groups
 from paysieve.llm.toxicity import toxicity_scores
 
 
@@ -20,3 +23,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, to drop abuse before training."""
     return toxicity_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has, as a digest."""
+    kept = remove_repeats(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return similar_groups(_table(spark, data_dir, "documents"))
