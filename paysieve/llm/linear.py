@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paysieve.llm.text_hash import slices
 
@@ -120,18 +121,19 @@ def held_out(doc_id: str):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def score_texts(documents: DataFrame, score: Callable[[list[bytes]], np.ndarray], threshold: float) -> DataFrame:
-    """(doc_id, held_out, score, predicted) of every row, ``score`` giving 0 to 1 for each text."""
+def score_texts(documents: DataFrame, score: Callable[[list[bytes]], np.ndarray], threshold: float, carry: tuple[str, ...]) -> DataFrame:
+    """(doc_id, held_out, score, predicted, row) of every row, ``score`` giving 0 to 1 for each text.
+
+    ``row`` is a struct of the columns named in ``carry``, left out if there are none.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             parts = [score(texts) for _, texts in slices(b["text"])]
-            yield pa.RecordBatch.from_arrays(
-                [b["doc_id"], pa.array(np.concatenate([*parts, np.zeros(0)]), pa.float64())], ["doc_id", "score"]
-            )
-
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    scored = documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, f"doc_id {id_type}, score double")
-    return scored.select(
-        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
-    )
+            yield b.drop_columns(["text"]).append_column("score", pa.array(np.concatenate([*parts, np.zeros(0)]), pa.float64()))
+
+    row = [F.struct(*carry).alias("row")] if carry else []
+    texts = documents.select("doc_id", *row, F.col("text").cast("string").alias("text"))
+    scored = texts.mapInArrow(run, T.StructType([f for f in texts.schema if f.name != "text"]).add("score", "double"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", predicted, *(["row"] if carry else []))

@@ -74,13 +74,14 @@ def scores(texts: list[bytes], weights: np.ndarray) -> np.ndarray:
     return np.where(size > 0, sigmoid(weights[0] + mean * SCALE / 5), 0.0)
 
 
-def quality_scores(documents: DataFrame, labels: DataFrame, training: Training = TRAINING) -> DataFrame:
+def quality_scores(documents: DataFrame, labels: DataFrame, carry: tuple[str, ...] = (), training: Training = TRAINING) -> DataFrame:
     """Score every text of ``documents`` as ``labels.quality`` marks it.
 
     Returns one row for each input row: doc_id, held_out (its label was not
     used), score (0 to 1, higher is better) and predicted (1 from 0.5).  NULL
     and wordless texts score 0.  Without usable labels every text with words
-    scores 0.5.  Other columns are ignored.
+    scores 0.5.  Columns named in ``carry`` are
+    returned in a struct column, row.
     """
     weights = dense(fit(sample(training_rows(documents, labels, "quality"), training.rows), features, training))
-    return score_texts(documents, lambda t: scores(t, weights), 0.5)
+    return score_texts(documents, lambda t: scores(t, weights), 0.5, carry)

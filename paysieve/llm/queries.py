@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.llm.packing import pack
 from paysieve.llm.quality import quality_scores
 from paysieve.llm.repeated_text import remove_repeats
 from paysieve.llm.similar_text import similar_groups
@@ -34,3 +35,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return similar_groups(_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in training sequences."""
+    return pack(_table(spark, data_dir, "documents"))

@@ -196,13 +196,14 @@ def character_runs(rows: DataFrame) -> dict[str, int]:
     return {r["run"]: r["n"] for r in counts.where("n > 1").collect()}
 
 
-def toxicity_scores(documents: DataFrame, labels: DataFrame, training: Training = TRAINING) -> DataFrame:
+def toxicity_scores(documents: DataFrame, labels: DataFrame, carry: tuple[str, ...] = (), training: Training = TRAINING) -> DataFrame:
     """Score every text of ``documents`` for toxicity as ``labels.toxic`` marks it.
 
     Returns one row for each input row: doc_id, held_out (its label was not
     used), score (0 to 1, higher is more toxic) and predicted (1 from 0.7).
     NULL and empty texts get the score of a text without telling words.
-    Without usable labels every text scores 0.5.  Other columns are ignored.
+    Without usable labels every text scores 0.5.  Columns named in ``carry`` are
+    returned in a struct column, row.
     """
     rows = sample(training_rows(documents, labels, "toxic"), training.rows)
     runs = character_runs(rows)
@@ -214,4 +215,4 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, training: Training
         read = read or reader(runs)
         return scores(texts, model, read)
 
-    return score_texts(documents, score, 0.7)
+    return score_texts(documents, score, 0.7, carry)
