@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paysieve.llm.text_hash import Words, slices, split_words
 
@@ -70,15 +71,23 @@ def _questions(doc: np.ndarray, key: np.ndarray, parts: int, exact: bool) -> Ite
         yield {"part": part, "known": False, "doc": doc[lo:hi].tobytes(), "key": packed, "several": np.packbits(several[lo:hi]).tobytes()}
 
 
+def _bucket(parts: int) -> int:
+    """Number of groups of documents; answers travel packed by these too."""
+    return 2 * parts + 1
+
+
 def _answers(parts: int, exact: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For each document, the hashes that another (``exact``: a smaller) document has too."""
 
     def told(doc: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(doc, kind="stable")
-        doc, key = doc[order], key[order]
-        cut = np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1)) if len(doc) else np.empty(0, np.int64)
-        keys = [key[lo:hi].tobytes() for lo, hi in zip(cut, np.append(cut[1:], len(doc)))]
-        return pa.RecordBatch.from_arrays([pa.array(doc[cut], pa.int64()), pa.array(keys, pa.binary())], ["doc_id", "keys"])
+        bucket = doc % _bucket(parts)
+        order = np.argsort(bucket, kind="stable")
+        bucket, doc, key = bucket[order], doc[order], key[order]
+        cut = np.flatnonzero(np.diff(bucket, prepend=-1))
+        ends = list(zip(cut, np.append(cut[1:], len(doc))))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket[cut], pa.int64()), *(pa.array([x[lo:hi].tobytes() for lo, hi in ends], pa.binary()) for x in (doc, key))], ["bucket", "doc", "key"]
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc, key, several = [], [], []
@@ -119,17 +128,23 @@ def anchors(w: Words) -> tuple[np.ndarray, np.ndarray]:
     return at[used], key[used]
 
 
-def _codes(found: list[bytes] | None) -> np.ndarray:
-    return np.unique(np.frombuffer(b"".join(found or []), "<u8"))
+def _told(answers: pa.Table) -> dict[int, np.ndarray]:
+    """The hashes told for each document of a bucket."""
+    doc = np.frombuffer(b"".join(answers["doc"].to_pylist()), "<i8")
+    key = np.frombuffer(b"".join(answers["key"].to_pylist()), "<u8")
+    order = np.argsort(doc, kind="stable")
+    doc, key = doc[order], key[order]
+    cut = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else []
+    return {int(doc[lo]): key[lo:hi] for lo, hi in zip(cut, [*cut[1:], len(doc)])}
 
 
-def _hits(w: Words, at: np.ndarray, key: np.ndarray, codes: list[list[bytes] | None]) -> np.ndarray:
-    """Those of ``at`` whose ``key`` is in the codes told for its text."""
-    cut, found = np.searchsorted(at, w.first), []
-    for i, told in enumerate(codes):
-        if told:
-            found.append(at[cut[i] : cut[i + 1]][np.isin(key[cut[i] : cut[i + 1]], _codes(told))])
-    return np.concatenate([np.empty(0, np.int64), *found])
+def _hits(w: Words, at: np.ndarray, key: np.ndarray, docs: list[int | None], told: dict[int, np.ndarray]) -> np.ndarray:
+    """Those of ``at`` whose ``key`` was told for the document of their text."""
+    cut, found = np.searchsorted(at, w.first), [np.empty(0, np.int64)]
+    for i, doc in enumerate(docs):
+        if doc in told:
+            found.append(at[cut[i] : cut[i + 1]][np.isin(key[cut[i] : cut[i + 1]], told[doc])])
+    return np.concatenate(found)
 
 
 def _covered(start: np.ndarray, length: int, total: int) -> np.ndarray:
@@ -154,21 +169,24 @@ def _ask_anchors(parts: int):
 
 
 def _ask_windows(parts: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            b = b.filter(b["keys"].is_valid())
+    def run(texts_of_bucket: pa.Table, answers: pa.Table) -> pa.Table:
+        told, rows = _told(answers), []
+        for b in texts_of_bucket.to_batches():
+            docs = b["doc_id"].to_pylist()
+            b = b.filter(pa.array([d in told for d in docs], pa.bool_()))
             for offset, texts in slices(b["text"]):
                 w = split_words(texts)
+                doc = b["doc_id"][offset : offset + len(texts)].to_numpy(zero_copy_only=False)
                 at, key = anchors(w)
-                shared = _hits(w, at, _short(key, parts), b["keys"][offset : offset + len(texts)].to_pylist())
+                shared = _hits(w, at, _short(key, parts), doc.tolist(), told)
                 # A passage can start up to PERIOD - 1 words before an anchor that it shares.
                 near = _covered(np.maximum(shared - PERIOD + 1, 0), PERIOD, len(w.hash))
                 at, key = w.windows(WINDOW)
                 used = near[at]
                 at, key = at[used], key[used]
-                doc = b["doc_id"][offset : offset + len(texts)].to_numpy(zero_copy_only=False)[np.searchsorted(w.first, at, "right") - 1]
                 if len(key):
-                    yield _rows(_questions(doc, key, parts, True))
+                    rows.append(_rows(_questions(doc[np.searchsorted(w.first, at, "right") - 1], key, parts, True)))
+        return pa.Table.from_batches(rows or [_rows(iter(()))])
 
     return run
 
@@ -178,23 +196,24 @@ def _rows(rows: Iterator[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(list(rows), pa.schema(kinds))
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        for offset, texts in slices(b["text"]):
-            w = split_words(texts)
-            at, key = w.windows(WINDOW)
-            gone = _covered(_hits(w, at, key, b["keys"][offset : offset + len(texts)].to_pylist()), WINDOW, len(w.hash))
-            removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[w.first])
-            kept = []
-            for i, text in enumerate(texts):
-                words = text.split()
-                if removed[i]:
-                    words = [x for x, cut in zip(words, gone[w.first[i] : w.first[i + 1]].tolist()) if not cut]
-                kept.append(b" ".join(words).decode())
-            yield pa.RecordBatch.from_arrays(
-                [*(b[c][offset : offset + len(texts)] for c in ("doc_id", "row")), pa.array(np.diff(w.first), pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                ["doc_id", "row", "n_words", "n_removed", "kept"],
-            )
+def _remove(texts_of_bucket: pa.Table, answers: pa.Table) -> pa.Table:
+    told = _told(answers)
+    n_words, n_removed, kept = [], [], []
+    for _, texts in slices(texts_of_bucket["text"].combine_chunks()):
+        docs = texts_of_bucket["doc_id"][len(kept) : len(kept) + len(texts)].to_pylist()
+        w = split_words(texts)
+        at, key = w.windows(WINDOW)
+        gone = _covered(_hits(w, at, key, docs, told), WINDOW, len(w.hash))
+        removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[w.first])
+        n_words.append(np.diff(w.first))
+        n_removed.append(removed)
+        for i, text in enumerate(texts):
+            words = text.split()
+            if removed[i]:
+                words = [x for x, cut in zip(words, gone[w.first[i] : w.first[i + 1]].tolist()) if not cut]
+            kept.append(b" ".join(words).decode())
+    numbers = [pa.array(np.concatenate([np.empty(0, np.int64), *n]), pa.int64()) for n in (n_words, n_removed)]
+    return pa.Table.from_arrays([texts_of_bucket["doc_id"], texts_of_bucket["row"], *numbers, pa.array(kept, pa.string())], ["doc_id", "row", "n_words", "n_removed", "kept"])
 
 
 def remove_repeats(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -208,22 +227,23 @@ def remove_repeats(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     keeps all its words and takes none from others; rows of equal doc_id take
     nothing from each other.
 
-    Each of ``spark.sql.shuffle.partitions`` tasks holds its range of hashes in
-    memory: about 30 bytes for two words of text.
+    Work is cut by ``spark.sql.shuffle.partitions``: a task holds one range of
+    hashes, or the texts of one bucket of documents, in memory.
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.struct(F.lit(0).alias("_"), *carry).alias("row")
     )
 
-    def told(questions: DataFrame, exact: bool) -> DataFrame:
-        answers = questions.repartitionById(parts, "part").mapInArrow(_answers(parts, exact), "doc_id long, keys binary")
-        return answers.groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
+    # Texts are shuffled once: both groupings are the same exchange.
+    bucket = F.coalesce(F.pmod("doc_id", F.lit(_bucket(parts))), F.pmod(F.xxhash64("text"), F.lit(_bucket(parts))))
+    by_bucket = texts.withColumn("bucket", bucket)
+
+    def with_answers(questions: DataFrame, exact: bool):
+        answers = questions.repartitionById(parts, "part").mapInArrow(_answers(parts, exact), "bucket long, doc binary, key binary")
+        return by_bucket.groupBy("bucket").cogroup(answers.groupBy("bucket"))
 
     asked = texts.where("doc_id is not null").select("doc_id", "text").mapInArrow(_ask_anchors(parts), _ASK)
-    # Both joins are outer ones on the same columns, so the texts are shuffled once.
-    near = texts.join(told(asked, False), "doc_id", "left").mapInArrow(_ask_windows(parts), _ASK)
-    row = texts.schema["row"].dataType.simpleString()
-    return texts.join(told(near, True), "doc_id", "left").mapInArrow(
-        _remove, f"doc_id long, row {row}, n_words long, n_removed long, kept string"
-    )
+    near = with_answers(asked, False).applyInArrow(_ask_windows(parts), _ASK)
+    kept = T.StructType([texts.schema["doc_id"], texts.schema["row"]]).add("n_words", "long").add("n_removed", "long").add("kept", "string")
+    return with_answers(near, True).applyInArrow(_remove, kept)
