@@ -28,8 +28,9 @@ GROWTH = 1.25
 #: Classes of a set that are looked up in each size band.  A linked pair at the very
 #: threshold shares any one with probability 0.37, and none of 24 with 0.00002.
 CLASSES = 24
-#: Texts that share a class and are compared in one piece.
+#: Texts that share a class are compared in blocks of about so many texts and shingles.
 BLOCK = 2048
+BLOCK_SHINGLES = 1 << 21
 #: Rows of needed document ids that may be broadcast (8 bytes each).
 BROADCAST_ROWS = 4_000_000
 
@@ -100,15 +101,16 @@ def fold(sketches: list[bytes]) -> np.ndarray:
     return rows
 
 
-def likely_links(size: np.ndarray, sketches: list[bytes]) -> list[tuple[int, int]]:
+def likely_links(size: np.ndarray, sketches: list[bytes]) -> tuple[list[tuple[int, int]], np.ndarray]:
     """Pairs to verify so that every linked pair ends up in one component.
 
     A pair whose sketches differ by more than linked sets can is left out.  Of
-    those that differ by clearly less, a spanning forest is enough.
+    those that differ by clearly less, a spanning forest is enough: the first
+    result.  The second has the doubtful pairs between its trees, nearest first.
     """
     rows = fold(sketches)
     count, bits = len(rows), rows.shape[1] * 64
-    maybe, sure = np.zeros((count, count), bool), np.zeros((count, count), bool)
+    maybe, sure, distance = np.zeros((count, count), bool), np.zeros((count, count), bool), np.zeros((count, count), np.int32)
     step = max(1, 4_000_000 // rows.size)
     for lo in range(0, count, step):
         apart = np.bitwise_count(rows[lo : lo + step, None, :] ^ rows[None]).sum(axis=2, dtype=np.int64)
@@ -117,22 +119,40 @@ def likely_links(size: np.ndarray, sketches: list[bytes]) -> list[tuple[int, int
         # Two differing shingles on the same bit cancel out; so many do at most, but for one pair in a million.
         hidden = (total / 9) ** 2 / (2 * bits)
         hidden = 2 * (hidden + 4 * np.sqrt(hidden) + 4)
+        distance[lo : lo + step] = apart
         maybe[lo : lo + step] = (9 * apart <= total) & (9 * smaller >= 4 * total)
         sure[lo : lo + step] = maybe[lo : lo + step] & (9 * (apart + hidden) <= total)
-    np.fill_diagonal(maybe, False)
-    component, pairs = np.full(count, -1), []
+    tree, forest = np.full(count, -1), []
     for root in range(count):
-        if component[root] >= 0:
+        if tree[root] >= 0:
             continue
-        component[root], waiting = root, [root]
-        while waiting:
-            a = waiting.pop(0)
-            found = np.flatnonzero(sure[a] & (component < 0))
-            component[found] = root
+        tree[root], waiting = root, [root]
+        for a in waiting:
+            found = np.flatnonzero(sure[a] & (tree < 0))
+            tree[found] = root
             waiting += found.tolist()
-            pairs += [(a, b) for b in found.tolist()]
-    a, b = np.nonzero(np.triu(maybe & (component[:, None] != component[None])))
-    return pairs + list(zip(a.tolist(), b.tolist()))
+            forest += [(a, b) for b in found.tolist()]
+    doubtful = np.argwhere(np.triu(maybe & (tree[:, None] != tree[None]), 1))
+    return forest, doubtful[np.argsort(distance[doubtful[:, 0], doubtful[:, 1]], kind="stable")]
+
+
+def linked(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sets have a similarity of 0.8 or more."""
+    both = np.concatenate([x, y])
+    both.sort()
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= 80 * (len(both) - shared)
+
+
+def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Verified links that connect all sets which any links connect."""
+    forest, doubtful = likely_links(np.array([len(s) for s in sets]), [sketch(s) for s in sets])
+    tree, found = np.arange(len(sets)), []
+    for a, b in [*forest, *map(tuple, doubtful.tolist())]:
+        if tree[a] != tree[b] and linked(sets[a], sets[b]):
+            tree[tree == tree[b]] = tree[a]
+            found.append((a, b))
+    return found
 
 
 def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -164,13 +184,13 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = shingle_sets(texts)
             yield pa.RecordBatch.from_arrays(
                 [
-                    b["doc_id"][start : start + len(texts)],
+                    *(b[c][start : start + len(texts)] for c in ("doc_id", "text_hash")),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_number(s) for s in sets], pa.int64()),
                     pa.array([class_keys(s).astype(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                     pa.array([sketch(s) for s in sets], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "node", "keys", "sketch"],
+                ["doc_id", "text_hash", "n_shingles", "node", "keys", "sketch"],
             )
 
 
@@ -183,78 +203,115 @@ def _own_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _ends(node: np.ndarray, pairs: list[tuple[int, int]]) -> list[pa.Array]:
+    ends = np.sort(node[np.array(pairs, np.int64).reshape(-1, 2)], axis=1)
+    return [pa.array(ends[:, 0]), pa.array(ends[:, 1])]
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs to verify, or with many doubtful ones, all nodes of the cell to be compared by whole sets."""
     for group in groups(batches, "cell"):
         node = group["node"].to_numpy()
-        pairs = np.array(likely_links(group["n_shingles"].to_numpy(), group["sketch"].to_pylist()), np.int64).reshape(-1, 2)
-        ends = np.sort(node[pairs], axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+        forest, doubtful = likely_links(group["n_shingles"].to_numpy(), group["sketch"].to_pylist())
+        if len(doubtful) <= 2 * len(node):
+            a, b = _ends(node, forest + doubtful.tolist())
+            cell = pa.nulls(len(a), pa.int64())
+        else:
+            a, b, cell = pa.array(node), pa.nulls(len(node), pa.int64()), group["cell"].combine_chunks()
+        yield pa.RecordBatch.from_arrays([a, b, cell], ["a", "b", "cell"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
-        linked = []
-        for x, y in zip(b["members_a"].to_pylist(), b["members_b"].to_pylist()):
-            both = np.concatenate([np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")])
-            both.sort()
-            shared = int((both[1:] == both[:-1]).sum())
-            linked.append(100 * shared >= 80 * (len(both) - shared))
-        yield b.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of nodes to verify; ``sets`` has one row per node."""
-    keys = sets.select("node", F.explode("keys").alias("key"))
+        pairs = zip(b["members_a"].to_pylist(), b["members_b"].to_pylist())
+        yield b.select(["a", "b"]).filter(pa.array([linked(np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")) for x, y in pairs], pa.bool_()))
+
+
+def _verify_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in groups(batches, "cell"):
+        found = spanning_links([np.frombuffer(s, "<u8") for s in group["members"].to_pylist()])
+        yield pa.RecordBatch.from_arrays(_ends(group["a"].to_numpy(), found), ["a", "b"])
+
+
+def candidates(sets: DataFrame) -> DataFrame:
+    """What to verify: distinct pairs (a, b) of nodes, and nodes a of a cell whose b is NULL.
+
+    ``sets`` has one row per node.
+    """
+    keys = sets.select("node", F.col("n_shingles").cast("int").alias("n"), F.explode("keys").alias("key"))
     shared = (
         keys.groupBy("key")
-        .agg(F.count("*").alias("size"), F.min("node").alias("a"), F.max("node").alias("b"), F.sum(F.hash("node")).alias("who"))
+        .agg(F.count("*").alias("size"), F.sum("n").alias("n"), F.min("node").alias("a"), F.max("node").alias("b"), F.sum(F.hash("node")).alias("who"))
         .where("size > 1")
         # The same texts usually share several classes; one of these is enough.
-        .groupBy("size", "a", "b", "who")
+        .groupBy("size", "n", "a", "b", "who")
         .agg(F.min("key").alias("key"))
     )
-    shared = checkpoint(shared.select("key", "size", "a", "b"))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    shared = checkpoint(shared.select("key", "size", "n", "a", "b"))
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("n") / BLOCK_SHINGLES)).cast("int")
     own = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks")).cast("int")
     cells = (
-        keys.join(shared.where("size > 2").select("key", blocks.alias("blocks")), "key")
+        keys.select("key", "node")
+        .join(shared.where("size > 2").select("key", blocks.alias("blocks")), "key")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "node")
         .join(sets.select("node", "n_shingles", "sketch"), "node")
     )
-    compared = cells.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(_compare, "a long, b long")
-    return shared.where("size = 2").select("a", "b").union(compared).distinct()
+    compared = cells.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(_compare, "a long, b long, cell long")
+    return shared.where("size = 2").select("a", "b", F.lit(None).cast("long").alias("cell")).union(compared).distinct()
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
     """Groups of texts linked by a shingle similarity of at least 0.8, directly or through others.
 
     Returns one row for each input row: doc_id, n_shingles (distinct runs of
-    five lower-cased words; a shorter text is one run) and component_id, the
-    smallest doc_id of the group.  Exact copies are in one group.  Texts that
+    five lower-cased words; a shorter text is one run), component_id, the
+    smallest doc_id of the group, and text_hash, xxhash64 of the text.  Exact copies are in one group.  Texts that
     are NULL or hold no words have no shingles and stand alone, and so do rows
     of equal doc_id with unlike texts.  Other columns are ignored.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    described = checkpoint(texts.mapInArrow(_describe, f"doc_id {id_type}, n_shingles long, node long, keys array<long>, sketch binary"))
-    pairs = checkpoint(candidate_pairs(described.where("node is not null").drop("doc_id").dropDuplicates(["node"])))
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    described = checkpoint(hashed.mapInArrow(_describe, f"doc_id {id_type}, text_hash long, n_shingles long, node long, keys array<long>, sketch binary"))
+    found = checkpoint(candidates(described.where("node is not null").drop("doc_id", "text_hash").dropDuplicates(["node"])))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = found.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct()
     sources = checkpoint(described.join(needed, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     if sources.count() <= BROADCAST_ROWS:
         sources = F.broadcast(sources)
     # A doc_id may occur with several texts; each of them then brings its own set.
     members = texts.join(sources.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_own_sets, "node long, members binary")
     members = checkpoint(members.dropDuplicates(["node"]))
-    linked = (
-        pairs.join(members.select(F.col("node").alias("a"), F.col("members").alias("members_a")), "a")
+    of_pairs = (
+        found.where("b is not null")
+        .join(members.select(F.col("node").alias("a"), F.col("members").alias("members_a")), "a")
         .join(members.select(F.col("node").alias("b"), F.col("members").alias("members_b")), "b")
         .mapInArrow(_verify, "a long, b long")
     )
-    labels = component_labels(undirected_edges(linked, "a", "b"))
-    rows = described.select("doc_id", "n_shingles", "node").join(labels, "node", "left")
-    rows = rows.select("doc_id", "n_shingles", F.coalesce("label", "node").alias("group"))
+    of_cells = (
+        found.where("b is null")
+        .join(members.withColumnRenamed("node", "a"), "a")
+        .repartition("cell")
+        .sortWithinPartitions("cell", "a")
+        .mapInArrow(_verify_cells, "a long, b long")
+    )
+    labels = component_labels(undirected_edges(of_pairs.union(of_cells), "a", "b"))
+    rows = described.select("doc_id", "text_hash", "n_shingles", "node").join(labels, "node", "left")
+    rows = rows.select("doc_id", "text_hash", "n_shingles", F.coalesce("label", "node").alias("group"))
     first = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
-    return rows.join(first, "group", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
+    return rows.join(first, "group", "left").select(
+        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"), "text_hash"
+    )
+
+
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` without near duplicates: of each group, the text with the smallest doc_id stays.
+
+    Repeated rows become one.  Rows without doc_id stay if no other text is like theirs.
+    """
+    copies = similar_groups(documents).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    hashed = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
+    same = hashed["doc_id"].eqNullSafe(copies["doc_id"]) & (hashed["text_hash"] == copies["text_hash"])
+    return hashed.join(copies, same, "left_anti").dropDuplicates(["doc_id", "text_hash"]).select("row.*")

@@ -43,6 +43,13 @@ def made_up_rows():
     # A chain: each text drops some words of the one before.
     chain = r.choices(words, k=300)
     texts += [" ".join(chain[k * 15 :]) for k in range(12)]
+    # Many copies of one text, each edited more or less: links of all strengths around the threshold.
+    base = r.choices(words, k=150)
+    for k in range(70):
+        copy = list(base)
+        for _ in range(k % 9):
+            copy[r.randrange(len(copy))] = r.choice(words)
+        texts.append(" ".join(copy))
     ids = r.sample(range(10_000), len(texts))
     return list(zip(ids, texts))
 
@@ -50,11 +57,11 @@ def made_up_rows():
 def test_equals_brute_force(spark):
     rows = made_up_rows()
     got = similar_groups(spark.createDataFrame([(d, t, "x") for d, t in rows], "doc_id long, text string, keys string"))
-    assert sorted(map(tuple, got.collect())) == brute_force(rows)
+    assert sorted(tuple(x)[:3] for x in got.collect()) == brute_force(rows)
 
 
 def test_repeated_ids_and_empty_table(spark):
     rows = [(1, "a b c d e f g"), (1, "p q r s t u v"), (0, "a b c d e f g"), (None, "p q r s t u v")]
     got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert sorted(map(tuple, got.collect()), key=str) == [(0, 3, 0), (1, 3, 0), (1, 3, 1), (None, 3, 1)]
+    assert sorted((tuple(x)[:3] for x in got.collect()), key=str) == [(0, 3, 0), (1, 3, 0), (1, 3, 1), (None, 3, 1)]
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
