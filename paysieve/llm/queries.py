@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.llm.licenses import find_licenses, known_licenses
+from paysieve.llm.main_text import extract_main_text
+from paysieve.llm.nearest_vectors import nearest_vectors
 from paysieve.llm.packing import pack
+from paysieve.llm.piece_sampling import decode, encode_sampled
 from paysieve.llm.quality import quality_scores
 from paysieve.llm.repeated_text import remove_repeats
 from paysieve.llm.similar_text import similar_groups
+from paysieve.llm.similar_vectors import similar_vectors
 from paysieve.llm.toxicity import toxicity_scores
 
 
@@ -40,3 +45,30 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences."""
     return pack(_table(spark, data_dir, "documents"))
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sampled segmentation of every document, as a digest, and whether it decodes to the same text."""
+    decoded = decode(encode_sampled(_table(spark, data_dir, "documents"), F.col("doc_id")))
+    same = F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
+    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"), same)
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of embeddings and the one that is kept of each."""
+    return similar_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page and its length."""
+    return extract_main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and lines of documents that are a known licence."""
+    return find_licenses(_table(spark, data_dir, "documents"), known_licenses(spark))
