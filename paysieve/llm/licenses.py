@@ -33,13 +33,19 @@ NOTICES = {
 }
 
 
-def canonical(text: Column) -> Column:
-    """Lower-case words with single spaces, without copyright lines and in one spelling."""
+def canonical_lines(text: Column) -> Column:
+    """The lines of a text as lower-case words in one spelling; copyright lines are empty."""
     text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$", " ")
-    text = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+    text = F.concat(F.lit(" "), F.replace(text, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     for variant, common in EQUIVALENT.items():
         text = F.replace(text, F.lit(f" {variant} "), F.lit(f" {common} "))
-    return F.trim(text)
+    return F.split(text, "\n")
+
+
+def canonical(lines: Column) -> Column:
+    """Canonical lines as one text with single spaces."""
+    return F.trim(F.regexp_replace(F.array_join(lines, " "), " +", " "))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -47,7 +53,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     texts = [(p.stem, p.read_text()) for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
     texts += [(name, notice) for name, notices in NOTICES.items() for notice in notices]
     known = spark.createDataFrame(texts, "license_id string, text string")
-    return known.select("license_id", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct()
+    return known.select("license_id", F.sha2(canonical(canonical_lines(F.col("text"))), 256).alias("digest")).distinct()
 
 
 def find_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
@@ -56,13 +62,13 @@ def find_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     Returns one row for each find: doc_id, line (from 1; 0 if the whole text
     is the licence), license_id and digest.  NULL and empty texts, and texts
     of copyright lines alone, are no licence.  Equal rows are found each.
-    Other columns are ignored.
+    Other columns are ignored.  ``known`` is a list of licences, a few
+    thousand rows at most, and is sent to every task.
     """
-    text = F.col("text").cast("string")
+    lines = documents.select("doc_id", canonical_lines(F.col("text").cast("string")).alias("lines"))
     # The whole text comes first; a text of one line isn't looked up twice.
-    lines = F.split(text, "\n")
-    units = F.when(F.size(lines) > 1, F.concat(F.array(text), lines)).otherwise(F.array(text))
-    found = documents.select("doc_id", F.posexplode(units).alias("line", "unit"))
-    plain = found.select("doc_id", "line", canonical(F.col("unit")).alias("plain")).where("plain <> ''")
-    digests = plain.select("doc_id", "line", F.sha2("plain", 256).alias("digest"))
-    return digests.join(known, "digest").select("doc_id", "line", "license_id", "digest")
+    whole = F.array(canonical(F.col("lines")))
+    units = F.when(F.size("lines") > 1, F.concat(whole, "lines")).otherwise(whole)
+    found = lines.select("doc_id", F.posexplode(units).alias("line", "unit")).withColumn("unit", F.trim("unit")).where("unit <> ''")
+    digests = found.select("doc_id", "line", F.sha2("unit", 256).alias("digest"))
+    return digests.join(F.broadcast(known), "digest").select("doc_id", "line", "license_id", "digest")
