@@ -47,8 +47,8 @@ class Vocabulary:
     ids: np.ndarray
     weight: np.ndarray
     maybe: np.ndarray
+    beginning: np.ndarray
     byte_ids: np.ndarray
-    lengths: list[int]
 
 
 def _hash(total: np.ndarray, down: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -85,8 +85,13 @@ def vocabulary(model: str) -> Vocabulary:
     order = np.argsort(keys)
     maybe = np.zeros(1 << 20, bool)
     maybe[keys & np.uint64(len(maybe) - 1)] = True
+    # Low bits of the hashes of all beginnings of pieces: most text stops matching early.
+    beginning, sums = np.zeros(1 << 22, bool), _sums(table)
+    for n in range(1, int(length[ids].max()) + 1):
+        longer = start[ids[length[ids] > n]]
+        beginning[_hash(*sums, longer, longer + n) & np.uint64(len(beginning) - 1)] = True
     weight = 1 / (rank + FLATTEN)
-    return Vocabulary(table, start, length, keys[order], ids[order], (weight / weight.sum())[order], maybe, byte_ids, sorted(set(length[ids].tolist())))
+    return Vocabulary(table, start, length, keys[order], ids[order], (weight / weight.sum())[order], maybe, beginning, byte_ids)
 
 
 def _chunks(buffer: np.ndarray, text_start: np.ndarray) -> np.ndarray:
@@ -120,19 +125,24 @@ def sample_pieces(texts: list[bytes], seeds: np.ndarray, v: Vocabulary, sharpnes
     depth = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length) + 1
     place = np.repeat(begin[first], length) + depth
     state = np.repeat(node, length) + depth
+    left_after = np.repeat(length, length) - depth + 1
 
     arc_end, arc_back, arc_id, arc_weight = [state], [np.ones(len(state), np.int64)], [v.byte_ids[buffer[place - 1]]], [np.full(len(state), BYTE)]
-    for n in v.lengths:
-        fits = np.flatnonzero(depth >= n)
-        key = _hash(total, down, place[fits] - n, place[fits])
+    on, n = np.arange(len(state)), 0
+    while len(on):
+        # ``on`` are the places whose next n bytes begin some longer piece.
+        n += 1
+        on = on[left_after[on] >= n]
+        key = _hash(total, down, place[on] - 1, place[on] - 1 + n)
         likely = np.flatnonzero(v.maybe[key & np.uint64(len(v.maybe) - 1)])
         found = np.minimum(np.searchsorted(v.keys, key[likely]), len(v.keys) - 1)
         same = (v.keys[found] == key[likely]) & (v.length[v.ids[found]] == n)
-        found, fits = found[same], fits[likely[same]]
-        arc_end.append(state[fits])
-        arc_back.append(np.full(len(fits), n))
+        found = found[same]
+        arc_end.append(state[on[likely[same]]] - 1 + n)
+        arc_back.append(np.full(len(found), n))
         arc_id.append(v.ids[found])
         arc_weight.append(v.weight[found])
+        on = on[v.beginning[key & np.uint64(len(v.beginning) - 1)]]
     arc_end, arc_back, arc_id, arc_weight = map(np.concatenate, (arc_end, arc_back, arc_id, arc_weight))
     arc_weight = arc_weight**sharpness
 
