@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysieve.storage import checkpoint
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number rows 1..n in a total order without moving all rows into one task.
@@ -23,7 +25,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         F.monotonically_increasing_id().alias("_mono"),
     )
     # monotonically_increasing_id is (partition << 33) + index within the partition.
-    tagged = tagged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    # Positions and partition sizes must come from the same partitioning, so it is stored once.
+    tagged = checkpoint(tagged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
@@ -53,7 +56,7 @@ def with_cumulative(df: DataFrame, order: list[Column], weight: str, name: str =
     partition; per-partition totals (one row per partition) supply the
     offsets.  No task ever holds more than one range partition.
     """
-    parted = df.repartitionByRange(*order).select("*", F.spark_partition_id().alias("_part"))
+    parted = checkpoint(df.repartitionByRange(*order).select("*", F.spark_partition_id().alias("_part")))
     local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     with_local = parted.withColumn("_local", F.coalesce(F.sum(weight).over(local), F.lit(0)))
     sizes = parted.groupBy("_part").agg(F.sum(weight).alias("_w"))
