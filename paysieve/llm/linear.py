@@ -130,10 +130,13 @@ def score_texts(documents: DataFrame, score: Callable[[list[bytes]], np.ndarray]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             parts = [score(texts) for _, texts in slices(b["text"])]
-            yield b.drop_columns(["text"]).append_column("score", pa.array(np.concatenate([*parts, np.zeros(0)]), pa.float64()))
-
-    row = [F.struct(*carry).alias("row")] if carry else []
-    texts = documents.select("doc_id", *row, F.col("text").cast("string").alias("text"))
-    scored = texts.mapInArrow(run, T.StructType([f for f in texts.schema if f.name != "text"]).add("score", "double"))
+            b = b if "text" in carry else b.drop_columns(["text"])
+            yield b.append_column("score", pa.array(np.concatenate([*parts, np.zeros(0)]), pa.float64()))
+
+    # The text itself isn't sent twice.
+    others = F.struct(F.lit(0).alias("_"), *(c for c in carry if c != "text")).alias("others")
+    texts = documents.select("doc_id", others, F.col("text").cast("string").alias("text"))
+    scored = texts.mapInArrow(run, T.StructType([f for f in texts.schema if f.name != "text" or "text" in carry]).add("score", "double"))
+    row = [F.struct(*((F.col("text") if c == "text" else F.col(f"others.`{c}`")).alias(c) for c in carry)).alias("row")] if carry else []
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", predicted, *(["row"] if carry else []))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", predicted, *row)

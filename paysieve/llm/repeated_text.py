@@ -213,7 +213,7 @@ def _remove(texts_of_bucket: pa.Table, answers: pa.Table) -> pa.Table:
                 words = [x for x, cut in zip(words, gone[w.first[i] : w.first[i + 1]].tolist()) if not cut]
             kept.append(b" ".join(words).decode())
     numbers = [pa.array(np.concatenate([np.empty(0, np.int64), *n]), pa.int64()) for n in (n_words, n_removed)]
-    return pa.Table.from_arrays([texts_of_bucket["doc_id"], texts_of_bucket["row"], *numbers, pa.array(kept, pa.string())], ["doc_id", "row", "n_words", "n_removed", "kept"])
+    return pa.Table.from_arrays([*(texts_of_bucket[c] for c in ("doc_id", "text", "row")), *numbers, pa.array(kept, pa.string())], ["doc_id", "text", "row", "n_words", "n_removed", "kept"])
 
 
 def remove_repeats(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -232,7 +232,7 @@ def remove_repeats(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.struct(F.lit(0).alias("_"), *carry).alias("row")
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.struct(F.lit(0).alias("_"), *(c for c in carry if c != "text")).alias("row")
     )
 
     # Texts are shuffled once: both groupings are the same exchange.
@@ -245,5 +245,6 @@ def remove_repeats(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
 
     asked = texts.where("doc_id is not null").select("doc_id", "text").mapInArrow(_ask_anchors(parts), _ASK)
     near = with_answers(asked, False).applyInArrow(_ask_windows(parts), _ASK)
-    kept = T.StructType([texts.schema["doc_id"], texts.schema["row"]]).add("n_words", "long").add("n_removed", "long").add("kept", "string")
-    return with_answers(near, True).applyInArrow(_remove, kept)
+    kept = T.StructType([*texts.schema]).add("n_words", "long").add("n_removed", "long").add("kept", "string")
+    row = F.struct(F.col("row._"), *((F.col("text") if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in carry)).alias("row")
+    return with_answers(near, True).applyInArrow(_remove, kept).select("doc_id", row, "n_words", "n_removed", "kept")
