@@ -43,11 +43,15 @@ def account_baseline(tx: DataFrame, weeks: int = BASELINE_WEEKS) -> DataFrame:
         "*",
         F.min("_w").over(acct).alias("_first"),
         F.coalesce(F.sum(v).over(trailing), F.lit(0.0)).alias("_s"),
-        F.coalesce(F.sum(v * v).over(trailing), F.lit(0.0)).alias("_q"),
+        F.count(v).over(trailing).alias("_k"),
+        F.coalesce(F.var_pop(v).over(trailing), F.lit(0.0)).alias("_v"),
     )
     n = F.least(F.lit(weeks), F.col("_w") - F.col("_first")).cast("bigint")
     mean = F.when(n > 0, F.col("_s") / n)
-    var = F.when(n > 0, F.greatest(F.col("_q") / n - (F.col("_s") / n) * (F.col("_s") / n), F.lit(0.0)))
+    # Active weeks vary around their own mean, and that mean differs from the zero weeks.
+    active = F.col("_k") / n
+    active_mean = F.col("_s") / F.greatest("_k", F.lit(1))
+    var = F.when(n > 0, active * F.col("_v") + active * (1 - active) * active_mean * active_mean)
     return with_stats.select(
         "receiver_account",
         "payment_currency",

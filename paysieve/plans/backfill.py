@@ -50,13 +50,13 @@ def completed_weeks(spark: SparkSession, state_dir: str) -> set[str]:
     path = f"{state_dir}/done"
     if not _exists(spark, path):
         return set()
-    return {r.week_key for r in spark.read.parquet(path).select("week_key").distinct().collect()}
+    return {r.week_key for r in spark.read.parquet(path).select(F.col("week_key").cast("string")).distinct().collect()}
 
 
 def all_weeks(spark: SparkSession, state_dir: str) -> list[str]:
     # The week list is partition metadata: one value per calendar week.
     staged = spark.read.parquet(f"{state_dir}/staged")
-    return sorted(r.week_key for r in staged.select("week_key").distinct().collect())
+    return sorted(r.week_key for r in staged.select(F.col("week_key").cast("string")).distinct().collect())
 
 
 def run_batch(spark: SparkSession, state_dir: str, weeks: list[str]) -> None:

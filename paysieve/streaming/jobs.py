@@ -18,6 +18,7 @@ progress in the checkpoint, so a stopped job resumes where it left off.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,7 +102,7 @@ def stream_alerts(spark: SparkSession, folder: str, out_dir: str, checkpoint: st
     query.awaitTermination()
     try:
         return spark.read.parquet(f"{out}/alerts").select(*ALERT_COLUMNS)
-    except Exception:  # no alert was ever written
+    except AnalysisException:  # no alert was ever written
         return spark.createDataFrame([], ALERT_SCHEMA)
 
 
