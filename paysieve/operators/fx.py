@@ -11,7 +11,7 @@ and falls back to a shuffle join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions import week_start
@@ -51,15 +51,28 @@ def serving_rates(rates: DataFrame, max_age_days: int = MAX_RATE_AGE_DAYS) -> Da
     )
 
 
-def to_eur(tx: DataFrame, rates: DataFrame, max_age_days: int = MAX_RATE_AGE_DAYS) -> DataFrame:
-    """Staged payments with the serving rate and the amount in euros (9 places, half up).
+def _product(amount: Column, rate: Column) -> Column:
+    """``amount`` times ``rate``, rounded half up to 9 places, for amounts of any size.
 
-    The amount is narrowed to 18 integer digits so the product keeps 9
-    decimal places exactly; larger amounts convert to NULL.
+    A full-width product would lose decimal places.  The part of the amount
+    in hundreds of millions and the rest are multiplied apart; both products
+    are exact, and the first has two places only, so one rounding is left.
     """
+    rest = (amount % F.lit(10**8).cast("decimal(9,0)")).cast("decimal(17,9)")
+    high = F.try_multiply((amount - rest).cast("decimal(29,0)"), rate)
+    low = rest * rate
+
+    def total(money: str) -> Column:
+        return F.try_add(high.try_cast(money), low.cast(money)).try_cast("decimal(38,9)")
+
+    # A sum has one digit more than its parts: 10^28 euros and more keep 8 places.
+    return F.coalesce(total("decimal(37,9)"), total("decimal(38,9)"))
+
+
+def to_eur(tx: DataFrame, rates: DataFrame, max_age_days: int = MAX_RATE_AGE_DAYS) -> DataFrame:
+    """Staged payments with the serving rate and the amount in euros (9 places, half up)."""
     serving = serving_rates(rates, max_age_days)
     joined = tx.join(serving, ["transaction_date", "payment_currency"], "left")
-    amount = F.col("amount").try_cast("decimal(27,9)")
     has_amount = F.col("amount").isNotNull()
     return joined.select(
         "sender_account",
@@ -69,7 +82,7 @@ def to_eur(tx: DataFrame, rates: DataFrame, max_age_days: int = MAX_RATE_AGE_DAY
         "amount",
         F.when(has_amount, F.col("rate_date")).alias("rate_date"),
         F.when(has_amount, F.col("eur_per_unit")).alias("eur_per_unit"),
-        (amount * F.col("eur_per_unit")).cast("decimal(38,9)").alias("amount_eur"),
+        _product(F.col("amount"), F.col("eur_per_unit")).alias("amount_eur"),
     )
 
 
@@ -97,7 +110,7 @@ def structuring_in_eur(eur: DataFrame, min_count: int = 3, min_senders: int = 3,
             F.count(F.lit(1)).cast("bigint").alias("transaction_count"),
             F.count_distinct("sender_account").cast("bigint").alias("distinct_senders"),
             F.count_distinct("payment_currency").cast("bigint").alias("currencies"),
-            F.sum("amount_eur").cast("decimal(38,9)").alias("total_amount_eur"),
+            F.try_sum("amount_eur").cast("decimal(38,9)").alias("total_amount_eur"),
             F.max("amount_eur").alias("max_individual_amount_eur"),
         )
     )
