@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,35 +21,17 @@ def approx_quantiles(tx: DataFrame, column: str = "amount", accuracy: int = 10_0
     return tx.agg(q.alias("q")).select(*[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def _misra_gries(k: int, column: str):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        for pdf in batches:
-            for key, n in pdf[column].value_counts().items():
-                counters[key] = counters.get(key, 0) + int(n)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: c - cut for key, c in counters.items() if c > cut}
-        yield pd.DataFrame({column: list(counters), "count": list(counters.values())}, columns=[column, "count"])
-
-    return summarise
-
-
-def heavy_receivers(tx: DataFrame, share: float = 0.01, slack: float = 0.005, counters: int = 400) -> DataFrame:
+def heavy_receivers(tx: DataFrame, share: float = 0.01, slack: float = 0.005, tracked: int = 10_000) -> DataFrame:
     """Receivers with at least ``share`` of payments, in one pass with bounded memory.
 
-    Each partition keeps a Misra-Gries summary of ``counters`` counters;
-    summed over partitions, a count is underestimated by at most
-    N / (counters + 1).  Every receiver at or above ``share`` of the rows is
-    reported and none below ``slack``; the estimates are within that error.
+    Every task keeps a frequent-items sketch of ``tracked`` accounts, whose
+    error is a few ``tracked``-ths of all rows at most.  Every receiver at or
+    above ``share`` of the rows is reported and none below ``slack``.
     """
-    rows = tx.where(F.col("receiver_account").isNotNull()).select("receiver_account")
-    summaries = rows.mapInPandas(_misra_gries(counters, "receiver_account"), "receiver_account string, count long")
-    estimates = summaries.groupBy("receiver_account").agg(F.sum("count").alias("est"))
-    n = rows.agg(F.count(F.lit(1)).alias("n"))
-    cut = (share + slack) / 2
-    return (
-        estimates.crossJoin(n)  # n is one row
-        .where(F.col("est") >= F.lit(cut) * F.col("n"))
-        .select("receiver_account", F.col("est").cast("double").alias("estimated_payments"))
+    rows = tx.where(F.col("receiver_account").isNotNull())
+    # No more than 1 / slack receivers can have a share of slack.
+    top = F.expr(f"approx_top_k(receiver_account, {int(1 / slack)}, {tracked})")
+    found = rows.agg(F.count(F.lit(1)).alias("n"), top.alias("top")).select("n", F.inline("top"))
+    return found.where(F.col("count") >= F.lit((share + slack) / 2) * F.col("n")).select(
+        F.col("item").alias("receiver_account"), F.col("count").cast("double").alias("estimated_payments")
     )

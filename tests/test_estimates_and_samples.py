@@ -42,10 +42,18 @@ def test_stratified_sample_counts_and_repeatability(spark, odd_dir):
     s1 = sampling.stratified_sample(df, "payment_type", seed=3)
     counts = {r.payment_type: r["count"] for r in s1.groupBy("payment_type").count().collect()}
     assert counts == {"A": 3, None: 1, "B": 2}
-    again = sampling.stratified_sample(df, "payment_type", seed=3)
+    again = sampling.stratified_sample(df.repartition(7, "v"), "payment_type", seed=3)
     assert sorted(map(repr, s1.collect())) == sorted(map(repr, again.collect()))
 
 
+def test_sample_does_not_depend_on_how_rows_are_stored(spark):
+    df = spark.range(20_000).select(F.lit("A").alias("kind"), "id")
+    first = {r.id for r in sampling.stratified_sample(df, "kind", per=100, seed=1).collect()}
+    assert len(first) == 200
+    assert first == {r.id for r in sampling.stratified_sample(df.repartition(3).orderBy(F.desc("id")), "kind", per=100, seed=1).collect()}
+    assert first != {r.id for r in sampling.stratified_sample(df, "kind", per=100, seed=2).collect()}
+
+
 def test_review_sample_is_unflagged_and_exact(spark, small_dir):
     sample = jobs.below_threshold_review_sample(spark, small_dir)
     tx = jobs.staged(spark, small_dir)
