@@ -7,18 +7,17 @@ progress in the checkpoint, so a stopped job resumes where it left off.
 * ``stream_staging`` appends staged rows through the file sink, whose commit
   log makes every micro-batch land exactly once.
 * ``stream_alerts`` keeps accepted rows in a stored table partitioned by rule
-  week and, per micro-batch, recomputes and republishes the alerts of the
-  weeks it touched (dynamic partition overwrite).  Distinct counts stay
-  exact because each week is recomputed from its stored rows, and a replayed
-  batch rewrites its own partitions, so nothing is counted twice.  Rows
-  landing more than fourteen days after their week ended go to a side table.
+  week and, per micro-batch, recomputes the alerts of the weeks it touched.
+  A week's alerts are those of the last batch that touched it, so an alert
+  that no longer holds disappears.  A replayed batch rewrites its own
+  folders, so nothing is counted twice.  Rows landing more than fourteen days
+  after their week ended go to a side table.
 * ``stream_manifest_counts`` keeps running row counts per file in streaming
   state and republishes each file's status against the manifest.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,48 +48,34 @@ def stream_staging(spark: SparkSession, folder: str, out_path: str, checkpoint:
     return spark.read.parquet(out_path)
 
 
-def _week_key(col) -> F.Column:
-    return F.coalesce(F.date_format(col, "yyyy-MM-dd"), F.lit("none"))
-
-
 def stream_alerts(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
                   accept_days: int = ACCEPT_DAYS_AFTER_WEEK) -> DataFrame:
     """Both rules' weekly alerts, kept current as rows arrive; returns the final alert table."""
     out = out_dir.rstrip("/")
 
+    def write(df: DataFrame, table: str, batch_id: int, *partition: str) -> None:
+        df.write.mode("overwrite").partitionBy(*partition).parquet(f"{out}/{table}/batch_id={batch_id}")
+
+    # Both tables exist before the first alert is found.
+    write(spark.createDataFrame([], ALERT_SCHEMA), "alerts", -1)
+    write(spark.createDataFrame([], "period_start date"), "weeks", -1)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         staged = st.stage(batch, keep=("ingested_at",)).withColumn("period_start", week_start("transaction_date"))
-        deadline = F.date_add(F.col("period_start"), 6 + accept_days)
-        accepted_cond = F.col("transaction_date").isNotNull() & (utc_date("ingested_at") <= deadline)
-        staged = staged.withColumn("_accepted", F.coalesce(accepted_cond, F.lit(False))).persist()
-        try:
-            staged.where(~F.col("_accepted")).drop("_accepted").write.mode("overwrite").parquet(
-                f"{out}/late/batch_id={batch_id}"
-            )
-            accepted = staged.where(F.col("_accepted")).drop("_accepted").withColumn(
-                "week_key", _week_key(F.col("period_start"))
-            )
-            accepted.write.mode("overwrite").partitionBy("week_key").parquet(f"{out}/accepted/batch_id={batch_id}")
-            # The weeks this batch touched: at most one row per calendar week.
-            weeks = [r.week_key for r in accepted.select("week_key").distinct().collect()]
-        finally:
-            staged.unpersist()
+        in_time = utc_date("ingested_at") <= F.date_add(F.col("period_start"), 6 + accept_days)
+        staged = staged.withColumn("_accepted", F.coalesce(in_time, F.lit(False))).persist()
+        write(staged.where(~F.col("_accepted")).drop("_accepted"), "late", batch_id)
+        accepted = staged.where(F.col("_accepted")).drop("_accepted")
+        write(accepted.withColumn("week", F.col("period_start").cast("string")), "accepted", batch_id, "week")
+        # The weeks this batch touched: at most one row per calendar week.
+        weeks = [r.period_start for r in accepted.select("period_start").distinct().collect()]
+        staged.unpersist()
         if not weeks:
             return
-        rows = (
-            spark.read.parquet(f"{out}/accepted")
-            .where(F.col("week_key").isin(weeks))
-            .select(*[c for c in st.STAGED_COLUMNS])
-        )
-        alerts = ru.combine_alerts(ru.structuring(rows), ru.smurfing(rows)).withColumn(
-            "week_key", _week_key(F.col("period_start"))
-        )
-        (
-            alerts.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("week_key")
-            .parquet(f"{out}/alerts")
-        )
+        stored = spark.read.parquet(f"{out}/accepted").where(F.col("week").cast("date").isin(weeks))
+        rows = stored.select(*st.STAGED_COLUMNS)
+        write(ru.combine_alerts(ru.structuring(rows), ru.smurfing(rows)), "alerts", batch_id)
+        write(spark.createDataFrame([(w,) for w in weeks], "period_start date"), "weeks", batch_id)
 
     query = (
         raw_stream(spark, folder)
@@ -100,10 +85,8 @@ def stream_alerts(spark: SparkSession, folder: str, out_dir: str, checkpoint: st
         .start()
     )
     query.awaitTermination()
-    try:
-        return spark.read.parquet(f"{out}/alerts").select(*ALERT_COLUMNS)
-    except AnalysisException:  # no alert was ever written
-        return spark.createDataFrame([], ALERT_SCHEMA)
+    last = spark.read.parquet(f"{out}/weeks").groupBy("period_start").agg(F.max("batch_id").alias("batch_id"))
+    return spark.read.parquet(f"{out}/alerts").join(last, ["period_start", "batch_id"]).select(*ALERT_COLUMNS)
 
 
 def stream_manifest_counts(spark: SparkSession, folder: str, manifest: DataFrame, out_dir: str,
