@@ -1,62 +1,28 @@
-"""The whole screening batch: land, stage, alert, score and summarise.
+"""The whole screening batch: land, stage, alert, flag, score and summarise.
 
-Every stage is written as a stored Parquet table (replacing earlier
-contents) and read back before the next stage, so later stages start from
-stored data rather than recomputing the lineage, and every stage is
-published as a temporary view for SQL users.
+Every stage is stored and published under its own SQL name before the next
+one starts from it; a rerun replaces them all.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paysieve.operators import evaluation as ev
-from paysieve.operators import reporting as rp
-from paysieve.operators import rules as ru
-from paysieve.operators import staging as st
+from paysieve.plans.published import publish_alerts, publish_evaluation, publish_staged, publish_summary
 from paysieve.schemas import RAW_SCHEMA
 from paysieve.sources.tables import read_raw_payments
-from paysieve.storage import save_table, shared_root
-
-STAGES = (
-    "raw_transactions",
-    "stg_transactions",
-    "rule_structuring",
-    "rule_smurfing",
-    "alerts",
-    "rule_evaluation",
-    "dashboard_summary",
-)
+from paysieve.storage import publish
 
 
-def run_screening(raw: DataFrame, out_dir: str, publish: bool = True) -> DataFrame:
+def run_screening(raw: DataFrame) -> DataFrame:
     """Run every stage over ``raw`` and return the stored dashboard summary."""
-    spark = raw.sparkSession
-    out = out_dir.rstrip("/")
-    landed = save_table(raw.select(*[F.col(f.name) for f in RAW_SCHEMA.fields]), f"{out}/raw_transactions")
-    staged = save_table(st.stage(landed), f"{out}/stg_transactions")
-    # Labels are dropped inside the rules, so alerts never depend on them.
-    structuring = save_table(ru.structuring(staged), f"{out}/rule_structuring")
-    smurfing = save_table(ru.smurfing(staged), f"{out}/rule_smurfing")
-    alerts = save_table(ru.combine_alerts(structuring, smurfing), f"{out}/alerts")
-    counts = ev.flagged_counts(staged, structuring, smurfing)
-    evaluation = save_table(ev.evaluate(ev.confusion(counts)), f"{out}/rule_evaluation")
-    summary = save_table(rp.summary(evaluation, alerts), f"{out}/dashboard_summary")
-    if publish:
-        for name, df in zip(STAGES, (landed, staged, structuring, smurfing, alerts, evaluation, summary)):
-            df.createOrReplaceTempView(name)
-    return spark.read.parquet(f"{out}/dashboard_summary").select(*rp.SUMMARY_COLUMNS)
-
-
-def screening_folder(spark: SparkSession, data_dir: str) -> str:
-    """A stable output folder per input folder, so a rerun replaces its outputs."""
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/paysieve/screening/{key}"
+    tx = publish_staged(publish(raw.select(*RAW_SCHEMA.names), "raw_transactions"))
+    structuring, smurfing, alerts = publish_alerts(tx)
+    publish(ev.flag(tx, structuring, smurfing), "transaction_flags")
+    return publish_summary(publish_evaluation(tx, structuring, smurfing), alerts)
 
 
 def screening_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land, stage, alert, score and summarise the raw payments of a data folder."""
-    return run_screening(read_raw_payments(spark, data_dir), screening_folder(spark, data_dir))
+    """Land, stage, alert, flag, score and summarise the raw payments of a data folder."""
+    return run_screening(read_raw_payments(spark, data_dir))

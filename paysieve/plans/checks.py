@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.operators import evaluation as ev
-from paysieve.operators import rules as ru
 from paysieve.operators import staging as st
+from paysieve.plans.published import publish_alerts, publish_evaluation, publish_staged
 from paysieve.sources.tables import read_raw_payments
 
 CHECKS = (
@@ -32,10 +31,9 @@ def _one(df: DataFrame, name: str) -> DataFrame:
 
 def checklist(raw: DataFrame, extra: dict[str, tuple[int, DataFrame]] | None = None) -> DataFrame:
     """The eight standard checks, plus ``extra``: name -> (expected, one-row frame of one count)."""
-    tx = st.stage(raw)
-    structuring, smurfing = ru.structuring(tx), ru.smurfing(tx)
-    alerts = ru.combine_alerts(structuring, smurfing)
-    evaluation = ev.evaluate(ev.confusion(ev.flagged_counts(tx, structuring, smurfing)))
+    tx = publish_staged(raw)
+    structuring, smurfing, alerts = publish_alerts(tx)
+    evaluation = publish_evaluation(tx, structuring, smurfing)
     staged_counts = tx.agg(
         F.count(F.lit(1)).cast("bigint").alias("staged"),
         *[

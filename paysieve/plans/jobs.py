@@ -2,10 +2,10 @@
 
 Every job takes ``(spark, data_dir)``: the data folder holds the stored
 Parquet tables (``raw_payments``, ``batch_manifest``, ``fx_rates`` and
-``rule_thresholds``).  Jobs build lazy plans from the operators; the caller
-decides when to run them.  Jobs that must store tables on the way (the batch
-run, the backfill, the history merge, the landing jobs) live in their own
-modules and write under the session's shared checkpoint folder.
+``rule_thresholds``).  Jobs that go through the payments once return a lazy
+plan.  Jobs that need them several times first store and publish the staged
+payments under the session's shared checkpoint folder, so that the raw text
+is read and parsed once.
 """
 
 from __future__ import annotations
@@ -13,12 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.operators import approx as ap
+from paysieve.operators import baseline as bl
 from paysieve.operators import evaluation as ev
+from paysieve.operators import feed as fd
+from paysieve.operators import fx as fxo
+from paysieve.operators import network as nw
+from paysieve.operators import patterns as pt
 from paysieve.operators import profiling as pr
 from paysieve.operators import reporting as rp
+from paysieve.operators import risk_model as rm
 from paysieve.operators import rules as ru
+from paysieve.operators import sampling as sa
 from paysieve.operators import staging as st
-from paysieve.sources.tables import read_raw_payments
+from paysieve.operators import thresholds as th
+from paysieve.plans.published import publish_alerts, publish_evaluation, publish_staged, publish_summary
+from paysieve.sources.tables import read_batch_manifest, read_fx_rates, read_raw_payments, read_rule_thresholds
+from paysieve.storage import publish
 
 
 # ---------------------------------------------------------------- inputs
@@ -45,11 +56,13 @@ def _flag_counts(tx: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _evaluation(tx: DataFrame) -> DataFrame:
-    return ev.evaluate(ev.confusion(_flag_counts(tx)))
+    structuring, smurfing, _ = publish_alerts(tx)
+    return publish_evaluation(tx, structuring, smurfing)
 
 
 def _summary(tx: DataFrame) -> DataFrame:
-    return rp.summary(_evaluation(tx), _alerts(tx))
+    structuring, smurfing, alerts = publish_alerts(tx)
+    return publish_summary(publish_evaluation(tx, structuring, smurfing), alerts)
 
 
 # ---------------------------------------------------------------- staging and checks
@@ -61,8 +74,8 @@ def raw_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, trimmed payments, one per raw row."""
-    return staged(spark, data_dir)
+    """Typed, trimmed payments, one per raw row, stored and published as ``stg_transactions``."""
+    return publish_staged(read_raw_payments(spark, data_dir))
 
 
 def staging_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +89,13 @@ def exact_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows that fail validation, with their reasons."""
-    _, quarantine = st.split_valid(read_raw_payments(spark, data_dir))
-    return quarantine
+    """Raw rows that fail validation, with their reasons.
+
+    They are published as ``quarantined_payments``, the staged rows that pass as ``clean_payments``.
+    """
+    clean, quarantine = st.split_valid(read_raw_payments(spark, data_dir))
+    publish(clean, "clean_payments")
+    return publish(quarantine, "quarantined_payments")
 
 
 # ---------------------------------------------------------------- profiling
@@ -198,18 +215,18 @@ def smurfing_alert_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combined_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both rules' alerts in the common layout."""
-    return _alerts(staged(spark, data_dir))
+    """Both rules' alerts in the common layout, published as ``alerts``."""
+    return publish_alerts(stage_payments(spark, data_dir))[2]
 
 
 def alerts_per_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert rows per rule."""
-    return ru.alerts_per_rule(_alerts(staged(spark, data_dir)))
+    return ru.alerts_per_rule(_alerts(stage_payments(spark, data_dir)))
 
 
 def alert_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert identifiers shared by several alerts."""
-    return ru.alert_id_collisions(_alerts(staged(spark, data_dir)))
+    return ru.alert_id_collisions(_alerts(stage_payments(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- evaluation
@@ -217,7 +234,7 @@ def alert_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged payment with its rule flags and labels."""
-    tx = staged(spark, data_dir)
+    tx = stage_payments(spark, data_dir)
     return ev.flag(tx, _structuring(tx), _smurfing(tx))
 
 
@@ -228,39 +245,39 @@ def rule_flags_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerted payments against labels, per rule."""
-    return ev.confusion(_flag_counts(staged(spark, data_dir)))
+    return ev.confusion(_flag_counts(stage_payments(spark, data_dir)))
 
 
 def rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts with precision, recall, F1 and alert rate."""
-    return _evaluation(staged(spark, data_dir))
+    return _evaluation(stage_payments(spark, data_dir))
 
 
 def rule_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule evaluation with ratios as percentages."""
-    return ev.evaluation_report(_evaluation(staged(spark, data_dir)))
+    return ev.evaluation_report(_evaluation(stage_payments(spark, data_dir)))
 
 
 def pattern_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Illicit payments caught per rule and pattern."""
-    tx = staged(spark, data_dir)
+    tx = stage_payments(spark, data_dir)
     return ev.pattern_recall(tx, _structuring(tx), _smurfing(tx))
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments flagged by one, both, either or neither rule."""
-    return ev.overlap(_flag_counts(staged(spark, data_dir)))
+    return ev.overlap(_flag_counts(stage_payments(spark, data_dir)))
 
 
 def weekly_rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule quality per week."""
-    tx = staged(spark, data_dir)
+    tx = stage_payments(spark, data_dir)
     return ev.weekly_performance(tx, _structuring(tx), _smurfing(tx))
 
 
 def queue_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Illicit share of payments covered by the top 10, 100 and 1000 queue alerts."""
-    tx = staged(spark, data_dir)
+    tx = stage_payments(spark, data_dir)
     return ev.precision_at_k(tx, _alerts(tx))
 
 
@@ -269,52 +286,52 @@ def queue_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per rule plus an all-rules total."""
-    return rp.alert_counts(_alerts(staged(spark, data_dir)))
+    return rp.alert_counts(_alerts(stage_payments(spark, data_dir)))
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard summary: alerts, confusion counts, ratios, prevalence and lift."""
-    return _summary(staged(spark, data_dir))
+    return _summary(stage_payments(spark, data_dir))
 
 
 def dashboard_summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-rules summary line."""
-    return rp.totals(_summary(staged(spark, data_dir)))
+    return rp.totals(_summary(stage_payments(spark, data_dir)))
 
 
 def dashboard_summary_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-rule summary lines."""
-    return rp.by_rule(_summary(staged(spark, data_dir)))
+    return rp.by_rule(_summary(stage_payments(spark, data_dir)))
 
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report-ready summary with percentages."""
-    return rp.summary_report(_summary(staged(spark, data_dir)))
+    return rp.summary_report(_summary(stage_payments(spark, data_dir)))
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine headline figures."""
-    return rp.kpis(_summary(staged(spark, data_dir)))
+    return rp.kpis(_summary(stage_payments(spark, data_dir)))
 
 
 def distinct_alerts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct alert ids per rule."""
-    return rp.distinct_alerts(_alerts(staged(spark, data_dir)))
+    return rp.distinct_alerts(_alerts(stage_payments(spark, data_dir)))
 
 
 def top_alerted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten accounts with most distinct alerts."""
-    return rp.top_accounts(_alerts(staged(spark, data_dir)), 10)
+    return rp.top_accounts(_alerts(stage_payments(spark, data_dir)), 10)
 
 
 def alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The investigation queue."""
-    return rp.queue(_alerts(staged(spark, data_dir)))
+    return rp.queue(_alerts(stage_payments(spark, data_dir)))
 
 
 def alerts_for_rules(spark: SparkSession, data_dir: str, rule_names: list[str] | None = None) -> DataFrame:
     """Alerts of selected rules (all by default)."""
-    return rp.for_rules(_alerts(staged(spark, data_dir)), rule_names)
+    return rp.for_rules(_alerts(stage_payments(spark, data_dir)), rule_names)
 
 
 def smurfing_alerts_selected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,24 +341,16 @@ def smurfing_alerts_selected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_alert_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts and alerted accounts per rule and week."""
-    return rp.weekly_alert_trend(_alerts(staged(spark, data_dir)))
+    return rp.weekly_alert_trend(_alerts(stage_payments(spark, data_dir)))
 
 
 def account_alert_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per alerted account: alert counts, weeks and currencies."""
-    return rp.account_alert_profile(_alerts(staged(spark, data_dir)))
+    return rp.account_alert_profile(_alerts(stage_payments(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- feed and currencies
 
-from paysieve.operators import baseline as bl  # noqa: E402
-from paysieve.operators import feed as fd  # noqa: E402
-from paysieve.operators import fx as fxo  # noqa: E402
-from paysieve.operators import network as nw  # noqa: E402
-from paysieve.operators import patterns as pt  # noqa: E402
-from paysieve.operators import thresholds as th  # noqa: E402
-from paysieve.sources.tables import read_batch_manifest, read_fx_rates, read_rule_thresholds  # noqa: E402
-
 
 def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files against the manifest of expected row counts."""
@@ -386,7 +395,7 @@ def baseline_deviation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert volume and detection quality for every stored rule setting."""
-    return th.sweep(staged(spark, data_dir), read_rule_thresholds(spark, data_dir))
+    return th.sweep(stage_payments(spark, data_dir), read_rule_thresholds(spark, data_dir))
 
 
 def threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,7 +433,7 @@ def rolling_window_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_payments_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert with the payments it was built from."""
-    tx = staged(spark, data_dir)
+    tx = stage_payments(spark, data_dir)
     return pt.alert_payments(_alerts(tx), tx)
 
 
@@ -436,10 +445,6 @@ def account_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- estimates, samples and models
 
-from paysieve.operators import approx as ap  # noqa: E402
-from paysieve.operators import risk_model as rm  # noqa: E402
-from paysieve.operators import sampling as sa  # noqa: E402
-
 
 def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct accounts (within about 1% relative error)."""
@@ -458,7 +463,7 @@ def approx_top_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def below_threshold_review_sample(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     """A per-payment-type sample of payments no rule flagged."""
-    tx = staged(spark, data_dir)
+    tx = stage_payments(spark, data_dir)
     flags = ev.flag(tx, _structuring(tx), _smurfing(tx), extra=("payment_type",))
     population = flags.where((F.col("structuring_alerted") == 0) & (F.col("smurfing_alerted") == 0))
     return sa.stratified_sample(population, "payment_type", seed=seed).select(*sa.REVIEW_COLUMNS)
@@ -466,4 +471,4 @@ def below_threshold_review_sample(spark: SparkSession, data_dir: str, seed: int
 
 def laundering_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk scores for later weeks' receiver groups from a model trained on earlier weeks."""
-    return rm.train_and_score(staged(spark, data_dir))
+    return rm.train_and_score(stage_payments(spark, data_dir))

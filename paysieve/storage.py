@@ -3,8 +3,8 @@
 Jobs that must cut lineage or persist intermediate tables write under the
 folder the cluster names in ``spark.checkpoint.dir``: a shared file system
 every executor can reach, so a lost executor never loses a stored stage.
-When the setting is missing (a local session), a fresh scratch folder is
-used and registered as the checkpoint folder.
+When the setting is missing, a local session gets a fresh scratch folder; on
+a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="paysieve-")
         log.warning("spark.checkpoint.dir is not set; using local folder %s (local sessions only)", root)
         sc.setCheckpointDir(root)
@@ -49,3 +51,15 @@ def save_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` and make it readable in SQL as ``name``; returns the stored table.
+
+    Every call writes a new folder and then points the view to it, so a rerun
+    replaces the result without disturbing those who still read the old one.
+    """
+    path = run_folder(df.sparkSession, name)
+    stored = save_table(df, path)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return stored

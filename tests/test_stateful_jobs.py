@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
 
 from paysieve.operators import rules as ru
 from paysieve.operators import staging as st
-from paysieve.plans import backfill, batch, history
+from paysieve.plans import backfill, batch, history, published
+from paysieve.schemas import RAW_SCHEMA
 from paysieve.sources.tables import read_raw_payments
+from paysieve.streaming import jobs as streaming
 
 
 def _same(a, b) -> bool:
@@ -86,15 +88,48 @@ def _group_measures(tx, key):
     return [(r.transaction_count, r.total_amount) for r in act.where(cond).collect()]
 
 
-def test_batch_run_replaces_outputs(spark, small_dir):
+def test_batch_run_replaces_published_results(spark, small_dir):
     raw = read_raw_payments(spark, small_dir)
-    out = os.path.join(tempfile.mkdtemp(prefix="batch-"), "screening")
-    first = batch.run_screening(raw, out).collect()
-    second = batch.run_screening(raw, out).collect()
-    assert sorted(first) == sorted(second)
-    assert spark.read.parquet(f"{out}/alerts").count() == spark.sql("SELECT * FROM alerts").count()
-    # Labels never change alerts.
-    unlabelled = raw.withColumn("is_laundering_raw", F.lit(None).cast("string"))
-    out2 = os.path.join(tempfile.mkdtemp(prefix="batch-"), "screening")
-    batch.run_screening(unlabelled, out2, publish=False)
-    assert _same(spark.read.parquet(f"{out}/alerts"), spark.read.parquet(f"{out2}/alerts"))
+    first = batch.run_screening(raw).collect()
+    alerts = spark.table("alerts").collect()
+    assert alerts and sorted(first) == sorted(spark.table("dashboard_summary").collect())
+    # Without labels the alerts stay the same, and the flagged payments have none.
+    batch.run_screening(raw.withColumn("is_laundering_raw", F.lit(None).cast("string")))
+    assert sorted(map(repr, alerts)) == sorted(map(repr, spark.table("alerts").collect()))
+    assert spark.table("transaction_flags").where("is_laundering IS NOT NULL").isEmpty()
+
+
+def test_published_views_have_the_size_of_their_tables(spark, small_dir):
+    sizes = {r.view_name: (r.row_count, r.column_count) for r in published.publish_views(spark, small_dir).collect()}
+    assert len(sizes) == 8
+    assert sizes["stg_transactions"] == (read_raw_payments(spark, small_dir).count(), 13)
+    assert sizes["alerts"][0] == sizes["rule_structuring"][0] + sizes["rule_smurfing"][0]
+    assert (sizes["dashboard_summary_totals"][0], sizes["dashboard_summary_by_rule"][0]) == (1, 2)
+    empty = read_raw_payments(spark, small_dir).limit(0)
+    folder = tempfile.mkdtemp(prefix="empty-")
+    empty.write.parquet(f"{folder}/raw_payments.parquet")
+    assert published.publish_views(spark, folder).count() == 8
+
+
+def _payments(spark, rows):
+    """Made-up payments of (sender, amount) to one receiver on one day."""
+    day = dt.datetime(2025, 3, 5, 9)
+    line = {"date_raw": "2025-03-04", "time_raw": "10:00:00", "receiver_account_raw": "900", "payment_currency_raw": "Euro",
+            "source_file": "a.csv", "ingested_at": day}
+    full = [{**line, "sender_account_raw": sender, "amount_raw": amount} for sender, amount in rows]
+    return spark.createDataFrame([tuple(r.get(c) for c in RAW_SCHEMA.names) for r in full], RAW_SCHEMA)
+
+
+def test_streaming_alert_disappears_when_a_later_payment_cancels_it(spark):
+    folder = tempfile.mkdtemp(prefix="stream-")
+    paths = f"{folder}/in", f"{folder}/out", f"{folder}/progress"
+    _payments(spark, [("1", "4000"), ("2", "4000"), ("3", "4000")]).write.parquet(paths[0])
+    assert [r.alerted_account for r in streaming.stream_alerts(spark, *paths).collect()] == ["900"]
+    _payments(spark, [("4", "20000")]).write.mode("append").parquet(paths[0])
+    assert streaming.stream_alerts(spark, *paths).collect() == []
+
+
+def test_streaming_without_files_has_no_alerts(spark):
+    folder = tempfile.mkdtemp(prefix="stream-")
+    _payments(spark, []).write.parquet(f"{folder}/in")
+    assert streaming.stream_alerts(spark, f"{folder}/in", f"{folder}/out", f"{folder}/progress").collect() == []
