@@ -38,7 +38,11 @@ BYTE = 1e-5
 
 @dataclass
 class Vocabulary:
-    """Pieces as bytes; ``keys`` are sorted hashes of those that can be sampled."""
+    """Pieces as bytes; ``keys`` are sorted hashes of those that can be sampled.
+
+    ``kind`` tells by the low bits of a hash whether it may be that of a piece
+    (1), of the beginning of a longer one (2) or both (3).
+    """
 
     table: np.ndarray
     start: np.ndarray
@@ -46,8 +50,7 @@ class Vocabulary:
     keys: np.ndarray
     ids: np.ndarray
     weight: np.ndarray
-    maybe: np.ndarray
-    beginning: np.ndarray
+    kind: np.ndarray
     byte_ids: np.ndarray
 
 
@@ -83,15 +86,13 @@ def vocabulary(model: str) -> Vocabulary:
     keys = _hash(*_sums(table), start[ids], start[ids] + length[ids])
     rank = np.argsort(np.argsort([-pieces.get_score(i) for i in sampled], kind="stable"))
     order = np.argsort(keys)
-    maybe = np.zeros(1 << 20, bool)
-    maybe[keys & np.uint64(len(maybe) - 1)] = True
-    # Low bits of the hashes of all beginnings of pieces: most text stops matching early.
-    beginning, sums = np.zeros(1 << 22, bool), _sums(table)
+    kind, sums = np.zeros(1 << 22, np.uint8), _sums(table)
+    kind[keys & np.uint64(len(kind) - 1)] = 1
     for n in range(1, int(length[ids].max()) + 1):
         longer = start[ids[length[ids] > n]]
-        beginning[_hash(*sums, longer, longer + n) & np.uint64(len(beginning) - 1)] = True
+        kind[_hash(*sums, longer, longer + n) & np.uint64(len(kind) - 1)] |= 2
     weight = 1 / (rank + FLATTEN)
-    return Vocabulary(table, start, length, keys[order], ids[order], (weight / weight.sum())[order], maybe, beginning, byte_ids)
+    return Vocabulary(table, start, length, keys[order], ids[order], (weight / weight.sum())[order], kind, byte_ids)
 
 
 def _chunks(buffer: np.ndarray, text_start: np.ndarray) -> np.ndarray:
@@ -127,45 +128,49 @@ def sample_pieces(texts: list[bytes], seeds: np.ndarray, v: Vocabulary, sharpnes
     state = np.repeat(node, length) + depth
     left_after = np.repeat(length, length) - depth + 1
 
-    arc_end, arc_back, arc_id, arc_weight = [state], [np.ones(len(state), np.int64)], [v.byte_ids[buffer[place - 1]]], [np.full(len(state), BYTE)]
-    on, n = np.arange(len(state)), 0
+    arc_end, arc_id, arc_weight, found_of = [state], [v.byte_ids[buffer[place - 1]]], [np.full(len(state), BYTE)], []
+    on, n, origin = np.arange(len(state)), 0, place - 1
     while len(on):
         # ``on`` are the places whose next n bytes begin some longer piece.
         n += 1
         on = on[left_after[on] >= n]
-        key = _hash(total, down, place[on] - 1, place[on] - 1 + n)
-        likely = np.flatnonzero(v.maybe[key & np.uint64(len(v.maybe) - 1)])
+        start = origin[on]
+        key = _hash(total, down, start, start + n)
+        kind = v.kind[key & np.uint64(len(v.kind) - 1)]
+        likely = np.flatnonzero(kind & 1)
         found = np.minimum(np.searchsorted(v.keys, key[likely]), len(v.keys) - 1)
         same = (v.keys[found] == key[likely]) & (v.length[v.ids[found]] == n)
         found = found[same]
         arc_end.append(state[on[likely[same]]] - 1 + n)
-        arc_back.append(np.full(len(found), n))
         arc_id.append(v.ids[found])
         arc_weight.append(v.weight[found])
-        on = on[v.beginning[key & np.uint64(len(v.beginning) - 1)]]
-    arc_end, arc_back, arc_id, arc_weight = map(np.concatenate, (arc_end, arc_back, arc_id, arc_weight))
-    arc_weight = arc_weight**sharpness
+        found_of.append(len(found))
+        on = on[kind > 1]
+    arc_back = np.repeat(np.arange(n + 1), [len(state), *found_of])
+    arc_back[: len(state)] = 1
+    arc_end, arc_id, arc_weight = map(np.concatenate, (arc_end, arc_id, arc_weight))
 
     # Forward: sums of path probabilities, one depth after another.
     depth_of = np.zeros(int(length.sum() + len(length)), np.int64)
     depth_of[state] = depth
     order = np.lexsort((arc_end, depth_of[arc_end]))
-    arc_end, arc_back, arc_id, arc_weight = arc_end[order], arc_back[order], arc_id[order], arc_weight[order]
+    arc_end, arc_back, arc_id, arc_weight = arc_end[order], arc_back[order], arc_id[order], arc_weight[order] ** sharpness
+    arc_begin = arc_end - arc_back
+    new = np.flatnonzero(np.diff(arc_end, prepend=-1))
+    reached, stop = arc_end[new], np.append(new, len(arc_end))
     paths = np.zeros(len(depth_of))
     paths[node] = 1
-    cut = np.searchsorted(depth_of[arc_end], np.arange(1, int(length.max()) + 2))
-    for lo, hi in zip(cut[:-1], cut[1:]):
-        arc_weight[lo:hi] *= paths[arc_end[lo:hi] - arc_back[lo:hi]]
-        new = np.flatnonzero(np.diff(arc_end[lo:hi], prepend=-1))
-        sums = np.add.reduceat(arc_weight[lo:hi], new)
-        paths[arc_end[lo:hi][new]] = sums
-        arc_weight[lo:hi] /= np.repeat(sums, np.diff(np.append(new, hi - lo)))
+    cut = np.searchsorted(depth_of[reached], np.arange(1, int(length.max()) + 2))
+    for a, b in zip(cut[:-1], cut[1:]):
+        lo, hi = stop[a], stop[b]
+        arc_weight[lo:hi] *= paths[arc_begin[lo:hi]]
+        paths[reached[a:b]] = np.add.reduceat(arc_weight[lo:hi], new[a:b] - lo)
+    arc_weight /= np.repeat(paths[reached], np.diff(stop))
 
     # Backward: all words of all texts step to the piece before at once.
     share = np.cumsum(arc_weight)
-    new = np.flatnonzero(np.diff(arc_end, prepend=-1))
     first_arc, last_arc = np.zeros(len(depth_of), np.int64), np.zeros(len(depth_of), np.int64)
-    first_arc[arc_end[new]], last_arc[arc_end[new]] = new, np.append(new[1:], len(arc_end)) - 1
+    first_arc[reached], last_arc[reached] = new, stop[1:] - 1
     text = np.searchsorted(text_start, begin, "right") - 1
     text_seed, offset = seeds[text], text_start[text]
     chosen = np.full(len(buffer), -1)
