@@ -22,6 +22,8 @@ from paysieve.llm.text_hash import slices
 Model = tuple[np.ndarray, np.ndarray]
 #: For texts: owner of each feature (text number), feature number, value; owners ascend.
 Features = tuple[np.ndarray, np.ndarray, np.ndarray]
+#: Bytes of text scored at once.
+SLICE = 500_000
 
 
 @dataclass(frozen=True)
@@ -44,12 +46,16 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def train(examples: list[tuple[np.ndarray, np.ndarray, int]], how: Training) -> Model:
-    """A model from (distinct feature numbers, values, 0 or 1) examples."""
-    known, count = np.unique(np.concatenate([np.zeros(how.least, np.uint64), *(e[0] for e in examples)]), return_counts=True)
-    known = known[count >= how.least]
+    """A model from (distinct feature numbers, values, 0 or 1) examples, which are used up to save memory."""
+    known = np.concatenate([np.zeros(how.least, np.uint64), *(e[0] for e in examples)])
+    known.sort()
+    new = np.flatnonzero(np.concatenate([[True], known[1:] != known[:-1]]))
+    known = known[new[np.diff(np.append(new, len(known))) >= how.least]]
     rows = []
-    for at, value, label in examples:
-        place = np.minimum(np.searchsorted(known, at), len(known) - 1)
+    examples.reverse()
+    while examples:
+        at, value, label = examples.pop()
+        place = np.minimum(np.searchsorted(known, at), len(known) - 1).astype(np.int32)
         used = known[place] == at
         rows.append((place[used], value[used], label))
     z, n = np.zeros(len(known)), np.zeros(len(known))
@@ -91,14 +97,16 @@ def fit(rows: DataFrame, extract: Callable[[list[bytes]], Features], how: Traini
                 rows = []
                 for lo, hi in zip(cut[:-1], cut[1:]):
                     unique, inverse = np.unique(at[lo:hi], return_inverse=True)
-                    rows.append((unique.astype("<u8").tobytes(), np.bincount(inverse, value[lo:hi], len(unique)).tobytes()))
+                    rows.append((unique.astype("<u8").tobytes(), np.bincount(inverse, value[lo:hi], len(unique)).astype("<f4").tobytes()))
                 yield pa.RecordBatch.from_pydict(
                     {"order": b["order"][start : start + len(texts)], "label": b["label"][start : start + len(texts)], "at": [r[0] for r in rows], "value": [r[1] for r in rows]}
                 )
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = sorted((r["order"], r["label"], r["at"], r["value"]) for b in batches for r in b.to_pylist())
-        at, w = train([(np.frombuffer(at, "<u8"), np.frombuffer(value), label) for _, label, at, value in found], how)
+        examples = [(np.frombuffer(at, "<u8"), np.frombuffer(value, "<f4"), label) for _, label, at, value in found]
+        del found
+        at, w = train(examples, how)
         yield pa.RecordBatch.from_pydict({"at": [at.astype("<u8").tobytes()], "weights": [w.astype("<f8").tobytes()]})
 
     features = rows.mapInArrow(examples, "order long, label int, at binary, value binary")
@@ -129,7 +137,7 @@ def score_texts(documents: DataFrame, score: Callable[[list[bytes]], np.ndarray]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            parts = [score(texts) for _, texts in slices(b["text"])]
+            parts = [score(texts) for _, texts in slices(b["text"], SLICE)]
             b = b if "text" in carry else b.drop_columns(["text"])
             yield b.append_column("score", pa.array(np.concatenate([*parts, np.zeros(0)]), pa.float64()))
 

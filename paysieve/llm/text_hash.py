@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text handled at once; one longer text is handled alone and whole.
 SLICE_BYTES = 1_500_000
@@ -92,14 +93,19 @@ def split_words(texts: list[bytes], lower: bool = False, between: np.ndarray = _
 
 
 def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
-    """Consecutive (offset, UTF-8 texts) of a string column, a bounded number of bytes each; NULL is empty."""
-    texts = column.cast(pa.large_binary()).to_pylist()
+    """Consecutive (offset, UTF-8 texts) of a string column, a bounded number of bytes each; NULL is empty.
+
+    Only the texts of one slice exist as Python objects at a time.
+    """
+
+    def texts(start: int, end: int) -> list[bytes]:
+        return [t or b"" for t in column.slice(start, end - start).cast(pa.large_binary()).to_pylist()]
+
     at, size = 0, 0
-    for i, t in enumerate(texts):
-        texts[i] = t = t or b""
-        if size and size + len(t) > most:
-            yield at, texts[at:i]
+    for i, length in enumerate(pc.binary_length(column).fill_null(0).to_pylist()):
+        if size and size + length > most:
+            yield at, texts(at, i)
             at, size = i, 0
-        size += len(t) + 1
-    if at < len(texts):
-        yield at, texts[at:]
+        size += length + 1
+    if at < len(column):
+        yield at, texts(at, len(column))
