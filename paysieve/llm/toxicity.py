@@ -2,15 +2,14 @@
 
 Abuse is often written as ``1d10t``, ``i.d.i.o.t``, ``i d i o t`` or
 ``idiooot``.  Words that look like that are treated as a noisy copy of a plain
-word: each character opens the letters that it may stand for (or none), and the
-Viterbi path under a character language model is the restored word.  A
-logistic regression on plain and restored words gives the score.
+word: each character opens the letters that it may stand for (or none), and the Viterbi path under a character language model of the whole
+corpus is the restored word.  A logistic regression on plain and restored words
+gives the score.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.linear import Features, Model, Training, fit, sample, score_texts, sigmoid, training_rows
+from paysieve.llm.linear import SLICE, Features, Model, Training, fit, sample, score_texts, sigmoid, training_rows
 from paysieve.llm.text_hash import mix, slices, split_words
 
 TRAINING = Training(rows=12000, passes=5, least=8, alpha=1.0, l1=8.0, l2=0.0, between=0.7)
@@ -35,6 +34,16 @@ FILLERS = ".-_*~,/'|"
 SWAPPED, FILLED, REPEATED = -1.0, -0.5, -2.5
 #: Letters before a letter that the language model looks at.
 CONTEXT = 3
+#: The model's alphabet: 0 is no letter, 1 to 26 are a to z with or without accents, 27 is any other letter.
+ALPHABET, OTHER = 28, 27
+
+
+def _letter_code(c: str) -> int:
+    base = unicodedata.normalize("NFKD", c.lower())[0]
+    return 0 if not c.isalpha() else ord(base) - 96 if "a" <= base <= "z" else OTHER
+
+
+_CODES = bytes(_letter_code(chr(point)) for point in range(65536))
 
 _BREAK = np.ones(256, bool)
 _BREAK[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
@@ -49,70 +58,68 @@ _FILLER[[ord(c) for c in FILLERS]] = True
 
 
 class CharacterModel:
-    """Letter probabilities after the three before it, backing off to fewer.
+    """Letter probabilities after the three before it, backing off to fewer; ``runs`` as ``runs_of`` counts them."""
 
-    ``runs`` counts four characters in a row; ^ fills up before and $ stands
-    after a word, so each letter of a text is the last of exactly one run.
-    """
-
-    def __init__(self, runs: dict[str, int]):
-        self.seen: Counter = Counter()
-        self.after: Counter = Counter()
-        for run, n in runs.items():
-            for size in range(CONTEXT + 1):
-                tail = run[CONTEXT - size :]
-                self.seen[tail] += n
-                self.after[tail[:-1]] += n
-
-    def log(self, context: str, letter: str) -> float:
-        p = 1e-3
+    def __init__(self, runs: np.ndarray):
+        seen, p = runs.reshape([ALPHABET] * (CONTEXT + 1)).astype(float), np.float64(1e-3)
         for size in range(CONTEXT + 1):
-            tail = context[CONTEXT - size :]
-            if not self.after[tail]:
-                break
-            p = (self.seen[tail + letter] + 2 * p) / (self.after[tail] + 2)
-        return math.log(p)
-
-
-def runs_of(texts: list[str]) -> dict[str, int]:
-    """Counts of the last four characters at every letter and word end of ``texts``."""
-    points = np.frombuffer(" ".join(["", *texts, ""]).lower().encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
-    letter = ((points >= 97) & (points <= 122)) | ((points >= 192) & (points < 65536))
-    run = np.where(letter, points, np.uint64(ord("$")))
-    inside = np.ones(len(points), bool)
+            tail = seen.sum(axis=tuple(range(CONTEXT - size)))
+            p = (tail + 2 * p) / (tail.sum(axis=-1, keepdims=True) + 2)
+        # Other letters share one count; an alphabet has about thirty.
+        p[..., OTHER] /= 30
+        self.table = memoryview(np.log(p).ravel())
+
+    def log(self, context: int, code: int) -> float:
+        return self.table[context * ALPHABET + code]
+
+
+def runs_of(texts: list[str]) -> np.ndarray:
+    """How often each run of four letter codes ends at a letter or word end of ``texts``.
+
+    The run's codes are the digits of its place.  Code 0 fills up before a word
+    and stands after it, so each letter of a text is the last of exactly one run.
+    """
+    points = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le", "replace"), "<u4")
+    code = np.frombuffer(_CODES, np.uint8)[np.minimum(points, len(_CODES) - 1)].astype(np.int32)
+    letter = code > 0
+    run, inside = code.copy(), np.ones(len(code), bool)
     for back in range(1, CONTEXT + 1):
         inside[back:] &= letter[:-back]
-        inside[:back] = False
-        before = np.full(len(points), ord("^"), np.uint64)
-        before[back:][inside[back:]] = points[:-back][inside[back:]]
-        run |= before << np.uint64(16 * back)
-    ends = ~letter
-    ends[1:] &= letter[:-1]
-    found, n = np.unique(run[letter | ends], return_counts=True)
-    return {"".join(chr((int(r) >> 16 * k) & 65535) for k in range(CONTEXT, -1, -1)): int(c) for r, c in zip(found, n)}
+        run[back:] += code[:-back] * inside[back:] * np.int32(ALPHABET**back)
+    counted = letter.copy()
+    counted[1:] |= letter[:-1]
+    return np.bincount(run[counted], minlength=ALPHABET ** (CONTEXT + 1))
 
 
 def restore(word: str, model: CharacterModel) -> str:
     """The most probable plain spelling of a disguised word."""
-    paths = {("^" * CONTEXT, ""): (0.0, "")}
+    # Each path ends in (context, last letter) and has its score and its text as a chain of letters.
+    paths: dict[tuple[int, str], tuple[float, tuple | None]] = {(0, ""): (0.0, None)}
     for c in word.lower():
-        after: dict[tuple[str, str], tuple[float, str]] = {}
+        after: dict[tuple[int, str], tuple[float, tuple | None]] = {}
 
         def step(key, score, text):
             if key not in after or score > after[key][0]:
                 after[key] = (score, text)
 
         letters = [(x, SWAPPED) for x in STANDS_FOR.get(c, "")] + ([(c, 0.0)] if c.isalpha() else [])
+        letters = [(x, _CODES[ord(x)] if ord(x) < len(_CODES) else OTHER, cost) for x, cost in letters]
         for (context, last), (score, text) in paths.items():
-            for letter, cost in letters:
+            for letter, code, cost in letters:
                 if letter == last:
                     step((context, last), score + REPEATED, text)
-                step(((context + letter)[-CONTEXT:], letter), score + cost + model.log(context, letter), text + letter)
+                following = (context * ALPHABET + code) % ALPHABET**CONTEXT
+                step((following, letter), score + cost + model.log(context, code), (text, letter))
             if c in FILLERS or not letters:
                 step((context, last), score + FILLED, text)
         # A few best readings are enough and bound the work for a word of any length.
-        paths = dict(sorted(after.items(), key=lambda x: -x[1][0])[:40])
-    return max((score + model.log(context, "$"), text) for (context, _), (score, text) in paths.items())[1]
+        paths = after if len(after) <= 40 else dict(sorted(after.items(), key=lambda x: -x[1][0])[:40])
+    text = max(((score + model.log(context, 0), text) for (context, _), (score, text) in paths.items()), key=lambda x: x[0])[1]
+    found = []
+    while text:
+        text, letter = text
+        found.append(letter)
+    return "".join(reversed(found))
 
 
 def disguised(texts: list[bytes]) -> Iterator[tuple[int, str]]:
@@ -152,9 +159,18 @@ def features(texts: list[bytes], read: Callable[[str], str]) -> Features:
     return np.concatenate(owner), np.concatenate(word), np.ones(sum(map(len, owner)))
 
 
-def reader(runs: dict[str, int]) -> Callable[[str], str]:
-    model = CharacterModel(runs)
-    return lru_cache(maxsize=50_000)(lambda word: restore(word, model))
+def reader(runs: np.ndarray) -> Callable[[str], str]:
+    """``restore`` with a memory; the model is made at the first word, so that only ``runs`` is sent to tasks."""
+    known = None
+
+    def read(word: str) -> str:
+        nonlocal known
+        if known is None:
+            model = CharacterModel(runs)
+            known = lru_cache(maxsize=50_000)(lambda word: restore(word, model))
+        return known(word)
+
+    return read
 
 
 def training_features(texts: list[bytes], read: Callable[[str], str]) -> Features:
@@ -183,17 +199,22 @@ def scores(texts: list[bytes], model: Model, read: Callable[[str], str]) -> np.n
     return sigmoid(np.bincount(pairs // len(at), w[pairs % len(at)], len(texts)))
 
 
-def character_runs(rows: DataFrame) -> dict[str, int]:
-    """``runs_of`` the training sample, single occurrences left out; its size is bounded by the sample."""
+def character_runs(documents: DataFrame) -> np.ndarray:
+    """``runs_of`` all texts of ``documents``; the alphabet bounds the result to 28**4 counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(ALPHABET ** (CONTEXT + 1), np.int64)
         for b in batches:
-            for _, texts in slices(b["text"]):
-                found = runs_of([t.decode("utf-8", "replace") for t in texts])
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["run", "n"])
+            for _, texts in slices(b["text"], SLICE):
+                total += runs_of([t.decode("utf-8", "replace") for t in texts])
+        run = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(run, pa.int32()), pa.array(total[run], pa.int64())], ["run", "n"])
 
-    counts = rows.select("text").mapInArrow(count, "run string, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    return {r["run"]: r["n"] for r in counts.where("n > 1").collect()}
+    texts = documents.select(F.col("text").cast("string").alias("text"))
+    counts = texts.mapInArrow(count, "run int, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
+    runs = np.zeros(ALPHABET ** (CONTEXT + 1), np.int64)
+    runs[counts["run"].to_numpy()] = counts["n"].to_numpy()
+    return runs
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, carry: tuple[str, ...] = (), training: Training = TRAINING) -> DataFrame:
@@ -206,13 +227,6 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, carry: tuple[str, .
     returned in a struct column, row.
     """
     rows = sample(training_rows(documents, labels, "toxic"), training.rows)
-    runs = character_runs(rows)
-    model = fit(rows, lambda t: training_features(t, reader(runs)), training)
-    read = None
-
-    def score(texts: list[bytes]) -> np.ndarray:
-        nonlocal read
-        read = read or reader(runs)
-        return scores(texts, model, read)
-
-    return score_texts(documents, score, 0.7, carry)
+    read = reader(character_runs(documents))
+    model = fit(rows, lambda texts: training_features(texts, read), training)
+    return score_texts(documents, lambda texts: scores(texts, model, read), 0.7, carry)

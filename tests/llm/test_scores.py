@@ -9,9 +9,11 @@ import pytest
 from conftest import data_root
 from pyspark.sql import functions as F
 
+from paysieve.llm import toxicity
+from paysieve.llm.linear import fit
 from paysieve.llm.quality import quality_scores
 from paysieve.llm.text_hash import slices
-from paysieve.llm.toxicity import CharacterModel, restore, runs_of, toxicity_scores
+from paysieve.llm.toxicity import CharacterModel, character_runs, features, restore, runs_of, toxicity_scores
 
 
 def area_under_curve(score: np.ndarray, label: np.ndarray) -> float:
@@ -47,6 +49,22 @@ def test_disguised_words_are_restored():
     assert [restore(w, model) for w in ("g4rd3n", "w.i.n.d.o.w", "teeeapot")] == ["garden", "window", "teapot"]
 
 
+def test_letters_of_all_documents_are_counted(spark):
+    rows = [(i, t) for i, t in enumerate(["garden", "Gärten", None, "", "сад"] * 20)]
+    runs = character_runs(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert (runs == runs_of([t or "" for _, t in rows])).all()
+    assert runs.sum() == 20 * (7 + 7 + 4)
+
+
+def test_words_outside_the_training_sample_are_restored(spark, monkeypatch):
+    # Made-up texts: no labelled one has the disguised word's plain form.
+    rows = [(i, "plain text") for i in range(30)] + [(i, "teapot") for i in range(100, 200)]
+    seen = []
+    monkeypatch.setattr(toxicity, "fit", lambda rows, extract, how: seen.append(extract) or fit(rows, extract, how))
+    toxicity_scores(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, toxic int"))
+    assert set(features([b"teapot"], str)[1]) <= set(seen[0]([b"t3ap0t"])[1])
+
+
 def test_slices_hold_all_texts():
     import pyarrow as pa
 
