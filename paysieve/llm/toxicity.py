@@ -1,9 +1,10 @@
 """Toxicity score of documents that sees through disguised spellings.
 
 Abuse is often written as ``1d10t``, ``i.d.i.o.t``, ``i d i o t`` or
-``idiooot``.  Words that look like that are treated as a noisy copy of a plain
-word: each character opens the letters that it may stand for (or none), and the Viterbi path under a character language model of the whole
-corpus is the restored word.  A logistic regression on plain and restored words
+``idiooot``.  Words that look like that are treated as a noisy copy of plain
+words: each character opens the letters that it may stand for (or none, or a
+word break), and the Viterbi path under a character language model of the whole
+corpus is the restored text.  A logistic regression on plain and restored words
 gives the score.
 """
 
@@ -92,7 +93,7 @@ def runs_of(texts: list[str]) -> np.ndarray:
 
 
 def restore(word: str, model: CharacterModel) -> str:
-    """The most probable plain spelling of a disguised word."""
+    """The most probable plain spelling of a disguised word, or of letters with spaces between them."""
     # Each path ends in (context, last letter) and has its score and its text as a chain of letters.
     paths: dict[tuple[int, str], tuple[float, tuple | None]] = {(0, ""): (0.0, None)}
     for c in word.lower():
@@ -111,31 +112,37 @@ def restore(word: str, model: CharacterModel) -> str:
                 following = (context * ALPHABET + code) % ALPHABET**CONTEXT
                 step((following, letter), score + cost + model.log(context, code), (text, letter))
             if c in FILLERS or not letters:
-                step((context, last), score + FILLED, text)
+                step((context, last), score + (0.0 if c == " " else FILLED), text)
+                if context:
+                    step((0, ""), score + model.log(context, 0), (text, " "))
         # A few best readings are enough and bound the work for a word of any length.
         paths = after if len(after) <= 40 else dict(sorted(after.items(), key=lambda x: -x[1][0])[:40])
-    text = max(((score + model.log(context, 0), text) for (context, _), (score, text) in paths.items()), key=lambda x: x[0])[1]
+    text = max(((score + (model.log(context, 0) if context else 0.0), text) for (context, _), (score, text) in paths.items()), key=lambda x: x[0])[1]
     found = []
     while text:
         text, letter = text
         found.append(letter)
-    return "".join(reversed(found))
+    return "".join(reversed(found)).strip()
 
 
-def disguised(texts: list[bytes]) -> Iterator[tuple[int, str]]:
-    """(text number, word) of words that mix letters with other signs, draw letters out or stand letter by letter."""
-    w = split_words(texts)
+def disguised(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Text numbers, places in the list, and the list of distinct words that may be disguised.
+
+    These mix letters with other signs, have a letter twice in a row or stand letter by letter.
+    """
+    w = split_words(texts, True)
     b = w.buffer
     letter = _LETTER[b]
     odd = np.zeros(len(b), bool)
     odd[:-1] = _SIGN[b[:-1]] & letter[1:]
     odd[1:] |= _DIGIT[b[1:]] & letter[:-1]
-    odd[2:] |= letter[2:] & (b[2:] == b[1:-1]) & (b[2:] == b[:-2]) & (b[2:] < 128)
-    odd[2:] |= _FILLER[b[2:]] & _FILLER[b[:-2]] & letter[1:-1]
+    odd[1:] |= letter[1:] & (_FILLER[b[:-1]] | (b[1:] == b[:-1]) & (b[1:] < 128))
     seen = np.concatenate([[0], np.cumsum(odd)])
     owner = w.text_of_word()
-    for i in np.flatnonzero(seen[w.end] > seen[w.start]):
-        yield owner[i], b[w.start[i] : w.end[i]].tobytes().decode("utf-8", "replace")
+    at = np.flatnonzero(seen[w.end] > seen[w.start])
+    _, first, place = np.unique(w.hash[at], return_index=True, return_inverse=True)
+    words = [b[w.start[i] : w.end[i]].tobytes().decode("utf-8", "replace") for i in at[first]]
+    texts_of, places = [owner[at]], [place]
     single = np.concatenate([[False], (w.end - w.start == 1) & (letter[w.start] | _SIGN[b[w.start]]), [False]])
     edge = np.flatnonzero(np.diff(single))
     for lo, hi in zip(edge[::2], edge[1::2]):
@@ -143,19 +150,27 @@ def disguised(texts: list[bytes]) -> Iterator[tuple[int, str]]:
             for text in range(owner[lo], owner[hi - 1] + 1):
                 own = b[w.start[lo:hi][owner[lo:hi] == text]]
                 if len(own) >= 4 and len(np.unique(own)) > 1:
-                    yield text, own.tobytes().decode()
+                    texts_of.append(np.array([text]))
+                    places.append(np.array([len(words)]))
+                    words.append(" ".join(own.tobytes().decode()))
+    return np.concatenate(texts_of), np.concatenate(places), words
 
 
 def features(texts: list[bytes], read: Callable[[str], str]) -> Features:
     """Plain and restored words and their beginnings; a word counts once in a text."""
-    restored: list[list[str]] = [[] for _ in texts]
-    for text, word in disguised(texts):
-        restored[text].append(read(word))
+    text, place, words = disguised(texts)
+    # Words that are what they seem add nothing to the plain ones.
+    restored = split_words([b"" if (found := read(word)) == word else found.encode() for word in words], True, _BREAK)
+    text, place = np.divmod(np.unique(text * (len(words) + 1) + place), len(words) + 1)
+    times = np.diff(restored.first)[place]
+    # Every text gets the words of its readings.
+    each = np.arange(times.sum()) + np.repeat(restored.first[place] - np.cumsum(times) + times, times)
+    plain = split_words(texts, True, _BREAK)
     owner, word = [np.arange(len(texts))], [np.zeros(len(texts), np.uint64)]
-    for w in (split_words(texts, True, _BREAK), split_words([" ".join(r).encode() for r in restored], True, _BREAK)):
+    for w, of, used in ((plain, plain.text_of_word(), slice(None)), (restored, np.repeat(text, times), each)):
         for kind, value in enumerate((w.hash, w.prefix(4), w.prefix(5), w.prefix(6))):
-            owner.append(w.text_of_word())
-            word.append(mix(value, 31 + kind))
+            owner.append(of)
+            word.append(mix(value[used], 31 + kind))
     return np.concatenate(owner), np.concatenate(word), np.ones(sum(map(len, owner)))
 
 

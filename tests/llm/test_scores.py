@@ -49,6 +49,16 @@ def test_disguised_words_are_restored():
     assert [restore(w, model) for w in ("g4rd3n", "w.i.n.d.o.w", "teeeapot")] == ["garden", "window", "teapot"]
 
 
+def test_slight_disguises_and_spaced_letters_are_restored():
+    # Made-up words in made-up disguises.
+    model = CharacterModel(runs_of(["a garden by a window has a good teapot"] * 50))
+    words = {"gar-den": "garden", "win_dow": "window", "teapoot": "teapot", "good": "good", "good-window": "good window", "a g a r d e n": "a garden"}
+    assert {w: restore(w, model) for w in words} == words
+    for text, plain in (("my gar-den", b"garden"), ("Gardden", b"garden"), ("see a g a r d e n now", b"garden")):
+        owner, found, _ = features([b"x", text.encode()], lambda w: restore(w, model))
+        assert set(features([plain], str)[1]) <= set(found[owner == 1]), text
+
+
 def test_letters_of_all_documents_are_counted(spark):
     rows = [(i, t) for i, t in enumerate(["garden", "Gärten", None, "", "сад"] * 20)]
     runs = character_runs(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
