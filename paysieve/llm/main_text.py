@@ -4,8 +4,9 @@ Reading a page from top to bottom, every word scores and every tag costs, so
 an article stands out as the stretch with the highest sum.  A linear scan
 finds it.  What a tag costs is learnt from pages that mark their own article:
 tags that mostly stand outside of it cost most.  Menus, forms, adverts and the
-like are recognised by their elements and class names, count against a
-stretch and are left out of its text.
+like are recognised by their elements and class names.  They are left out of
+the text and neither score nor cost, so they don't part an article that they
+interrupt.  What a page marks as its article is kept whole.
 """
 
 from __future__ import annotations
@@ -96,18 +97,17 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, list[str]]]:
 
 
 def main_text(page: str, cost: dict[str, float]) -> str:
-    """Text blocks of the stretch whose words outweigh its tags most."""
+    """Text blocks of the stretch whose words outweigh its tags most, and of marked articles."""
     found = list(blocks(page))
-    best, best_span, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (text, outside, _, tags) in enumerate(found):
-        total -= sum(cost.get(t, 1.0) for t in tags)
+    best, best_span, total, start = 0.0, range(0), 0.0, 0
+    for i, (text, outside, article, tags) in enumerate(found):
+        total -= 0 if outside or article else sum(cost.get(t, 1.0) for t in tags)
         if total <= 0:
             total, start = 0.0, i
-        words = text.count(" ") + 1
-        total += -words if outside else words
+        total += 0 if outside else text.count(" ") + 1
         if total > best:
-            best, best_span = total, (start, i + 1)
-    return "\n".join(text for text, outside, _, _ in found[slice(*best_span)] if not outside)
+            best, best_span = total, range(start, i + 1)
+    return "\n".join(text for i, (text, outside, article, _) in enumerate(found) if not outside and (article or i in best_span))
 
 
 def tag_costs(pages: DataFrame, rows: int = SAMPLE) -> dict[str, float]:

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import paysieve.llm
 from paysieve.llm.licenses import find_licenses, known_licenses
-from paysieve.llm.main_text import extract_main_text
+from paysieve.llm.main_text import extract_main_text, main_text
 
 # Invented pages.
 ARTICLE = "<h1>On  rivers</h1><p><b>Rivers run &amp; run<br><p>They carry<i>&nbsp;sand</i>,\n stone and leaf<b>s</b> to the sea every day of the year.</p><ul><li>One <a href='x>y'>link</a></li></ul><p>End.</p>"
@@ -22,6 +22,21 @@ def test_article_without_its_surroundings(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def words(n: int, word: str) -> str:
+    return " ".join([word] * n)
+
+
+def test_interrupted_articles_are_whole():
+    # Invented pages; every tag costs as much as it can.
+    cost = dict.fromkeys("p div form li ul a article main label input".split(), 4.0)
+    form = f"<form><p>{words(60, 'subscribe')}</p><label>mail</label><input></form>"
+    start, end = words(500, "river"), words(40, "sea")
+    assert main_text(f"<div><p>{start}</p>{form}<p>{end}</p></div>", cost) == f"{start}\n{end}"
+    assert main_text(f"<div><p>{end}</p>{form}<p>{start}</p></div>", cost) == f"{end}\n{start}"
+    items = "<ul>" + "".join(f"<li><a>{x}</a></li>" for x in "abc") + "</ul>"
+    assert main_text(f"<article>{items}<p>{start}</p>{items}</article>", cost) == "\n".join([*"abc", start, *"abc"])
+
+
 def test_licences_in_other_spellings(spark):
     mit = (Path(paysieve.llm.__file__).parent / "license_texts" / "MIT.txt").read_text()
     rows = [
