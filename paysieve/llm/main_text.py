@@ -50,20 +50,76 @@ _TOKEN = re.compile(
     re.I | re.S,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Why text may be outside of the article: surely, or unless the element wraps the page; a nested article may be inside again.
+SURELY, WRAPPER, NESTED = 1, 2, 3
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
-def blocks(page: str) -> Iterator[tuple[str, bool, bool, list[str]]]:
-    """(text, outside, in a marked article, tags before it) of the blocks of a page, in order."""
-    open_elements: list[tuple[str, bool, bool]] = []
-    text, tags, state = [], [], (False, False)
+def _named_outside(attributes: str) -> bool:
+    return any(OUTSIDE_NAMES.search("".join(m)) for m in _NAMES.findall(attributes))
 
-    def outside(tag: str, attributes: str) -> bool:
-        if tag in OUTSIDE or tag == "header" and not any(x[2] for x in open_elements):
-            return True
-        if tag in ARTICLE or tag in ("html", "body") or not attributes:
-            return False
-        return bool(_HIDDEN.search(attributes) or any(OUTSIDE_NAMES.search("".join(m)) for m in _NAMES.findall(attributes)))
+
+def _outside(found: list[tuple], regions: list[tuple[int, int]]) -> list[bool]:
+    """Whether each region, a (region around it, reason), is outside of the article.
+
+    A form or an element with a telling name isn't if it holds most words of
+    the page, unless a headline or marked article stands before or after it, as
+    with long comments.  An article nested in an outside region is inside if
+    the page has no larger one elsewhere.
+    """
+    words = [0] * len(regions)
+    for text, region, _, _ in found:
+        words[region] += text.count(" ") + 1
+    for i in range(len(regions) - 1, 0, -1):
+        words[regions[i][0]] += words[i]
+
+    def judge(nested: bool) -> tuple[int, list[bool], list[int]]:
+        """Words in marked articles; for each region, if only wrappers are around it, and how many."""
+        free, wrappers = [True], [0]
+        for i, (around, reason) in enumerate(regions[1:], 1):
+            wraps = reason == WRAPPER and words[i] * 2 > words[0]
+            free.append(nested or free[around] if reason == NESTED else free[around] and wraps)
+            wrappers.append(wrappers[around] + wraps)
+        return sum(text.count(" ") + 1 for text, region, article, _ in found if article and free[region]), free, wrappers
+
+    plain, nested = judge(False), judge(True)
+    _, free, wrappers = nested if plain[0] * 2 < nested[0] else plain
+    heads = (wrappers[region] for _, region, article, tags in found if free[region] and (article or any(t[0] == "h1" for t in tags)))
+    most = min(heads, default=len(regions))
+    return [not f or n > most for f, n in zip(free, wrappers)]
+
+
+def blocks(page: str) -> list[tuple[str, bool, bool, list[tuple[str, bool]]]]:
+    """(text, outside, in a marked article, (tag, if it costs) before it) of the blocks of a page, in order.
+
+    Tags cost nothing inside a marked article and in what is outside.
+    """
+    # Elements and blocks have the number of their region and whether they are in a marked article.
+    open_elements: list[tuple[str, int, bool]] = []
+    regions, found = [(0, 0)], []
+    text, tags, state = [], [], (0, False)
+
+    def region(tag: str, attributes: str, around: int, article: bool) -> int:
+        reason = 0
+        if tag in ARTICLE:
+            reason = NESTED if around and not _named_outside(attributes) else 0
+        elif regions[around][1] == SURELY:
+            return around
+        elif tag == "form":
+            reason = WRAPPER
+        elif tag in OUTSIDE or tag == "header" and not article:
+            reason = SURELY
+        elif attributes and tag not in ("html", "body"):
+            reason = SURELY if _HIDDEN.search(attributes) else WRAPPER if _named_outside(attributes) else 0
+        if reason:
+            regions.append((around, reason))
+        return len(regions) - 1 if reason else around
+
+    def end_block() -> None:
+        if joined := " ".join(html.unescape("".join(text)).split()):
+            found.append((joined, *state, tags[:]))
+            tags.clear()
+        text.clear()
 
     for token in _TOKEN.finditer(page):
         if token["text"] is not None:
@@ -74,34 +130,34 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, list[str]]]:
             continue
         if tag == "br":
             text.append(" ")
-        new = None
+        new, own, above = None, state, state
         if token["end"]:
             places = [i for i, x in enumerate(open_elements) if x[0] == tag]
             if places:
-                new = open_elements[: places[-1]]
+                new, own = open_elements[: places[-1]], open_elements[places[-1]][1:]
+                above = new[-1][1:] if new else (0, False)
         elif tag not in EMPTY:
             new = open_elements[:-1] if tag in ENDS_ITSELF and open_elements and open_elements[-1][0] == tag else open_elements[:]
-            above = new[-1] if new else ("", False, False)
-            new.append((tag, above[1] or outside(tag, token["attributes"] or ""), above[2] or tag in ARTICLE))
-        next_state = new[-1][1:] if new else state if new is None else (False, False)
+            above = new[-1][1:] if new else (0, False)
+            own = (region(tag, token["attributes"] or "", *above), above[1] or tag in ARTICLE)
+            new.append((tag, *own))
+        next_state = new[-1][1:] if new else state if new is None else (0, False)
         if tag not in INLINE and tag != "br" or next_state[0] != state[0]:
-            if joined := " ".join(html.unescape("".join(text)).split()):
-                yield joined, *state, tags
-                tags = []
-            text = []
-        tags.append(tag)
+            end_block()
+        tags.append((tag, own[0], above[1]))
         if new is not None:
             open_elements, state = new, next_state
-    if joined := " ".join(html.unescape("".join(text)).split()):
-        yield joined, *state, tags
+    end_block()
+    outside = _outside(found, regions)
+    return [(text, outside[at], article, [(t, not (outside[own] or inside)) for t, own, inside in tags]) for text, at, article, tags in found]
 
 
 def main_text(page: str, cost: dict[str, float]) -> str:
     """Text blocks of the stretch whose words outweigh its tags most, and of marked articles."""
-    found = list(blocks(page))
+    found = blocks(page)
     best, best_span, total, start = 0.0, range(0), 0.0, 0
-    for i, (text, outside, article, tags) in enumerate(found):
-        total -= 0 if outside or article else sum(cost.get(t, 1.0) for t in tags)
+    for i, (text, outside, _, tags) in enumerate(found):
+        total -= sum(cost.get(t, 1.0) for t, costs in tags if costs)
         if total <= 0:
             total, start = 0.0, i
         total += 0 if outside else text.count(" ") + 1
@@ -120,7 +176,7 @@ def tag_costs(pages: DataFrame, rows: int = SAMPLE) -> dict[str, float]:
         for b in batches:
             for page in b["html"].to_pylist():
                 for _, _, inside, tags in blocks(page):
-                    seen.update((t, inside) for t in tags)
+                    seen.update((t, inside) for t, _ in tags)
         yield pa.RecordBatch.from_pydict(
             {"tag": [t for t, _ in seen], "inside": [i for _, i in seen], "n": list(seen.values())}, pa.schema([("tag", pa.string()), ("inside", pa.bool_()), ("n", pa.int64())])
         )

@@ -37,6 +37,21 @@ def test_interrupted_articles_are_whole():
     assert main_text(f"<article>{items}<p>{start}</p>{items}</article>", cost) == "\n".join([*"abc", start, *"abc"])
 
 
+def test_wrapped_articles_are_found():
+    # Invented pages.
+    head = "On the long and quiet rivers of the north"
+    text, menu = words(200, "river"), "<nav>home</nav><div class='sidebar'>more to read</div>"
+    for page in (
+        f"<form id='aspnetForm'>{menu}<h1>{head}</h1><p>{text}</p></form>",
+        f"<div class='has-sidebar'>{menu}<h1>{head}</h1><p>{text}</p></div>",
+        f"<form><div class='no-sidebar'>{menu}<article><h1>{head}</h1><p>{text}</p></article></div></form>",
+        f"<nav>{words(900, 'link')}</nav><div class='has-sidebar'>{menu}<main><h1>{head}</h1><p>{text}</p></main></div>",
+        f"<form><h1>{head}</h1><p>{text}</p><div class='comments'><p>{words(900, 'nice')}</p></div></form>",
+        f"<article><h1>{head}</h1><p>{text}</p></article><div class='comments'><article>{words(900, 'nice')}</article></div>",
+    ):
+        assert main_text(page, {}) == f"{head}\n{text}", page[:60]
+
+
 def test_licences_in_other_spellings(spark):
     mit = (Path(paysieve.llm.__file__).parent / "license_texts" / "MIT.txt").read_text()
     rows = [
