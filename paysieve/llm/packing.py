@@ -28,6 +28,8 @@ SEQUENCE = 2048
 #: Lengths are counted in steps of so many tokens.
 STEP = 8
 END_OF_TEXT = 1
+#: A text that the vocabulary has as one token of its own, numbered after all others.
+ADDED = "<|endoftext|>"
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -39,7 +41,7 @@ def encoder(ranks: str):
 
     with open(ranks, "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={ADDED: len(merges)})
 
 
 def best_pattern(price: np.ndarray, size: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -108,7 +110,11 @@ def cut_stock(demand: dict[int, int], room: int) -> list[tuple[int, dict[int, in
 
 def _pieces(ranks: str, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks).encode_ordinary
+        tokens = encoder(ranks)
+
+        def encode(text: str) -> list[int]:
+            return tokens.encode(text, allowed_special="all") if ADDED in text else tokens.encode_ordinary(text)
+
         for b in batches:
             for offset, texts in slices(b["text"]):
                 found = []

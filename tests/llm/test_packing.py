@@ -30,10 +30,9 @@ def test_patterns_use_each_size_as_asked():
 def test_every_token_has_one_place(spark):
     r = random.Random(2)
     rows = [(i, " ".join(r.choices(["the", "Straße", "x1", "\n", "tion"], k=r.randrange(1500)))) for i in range(300)]
-    rows += [(900, None), (901, ""), (902, "a b" * 5000), (902, "a b" * 5000), (None, "no id"), (903, "<|endoftext|>")]
+    rows += [(900, None), (901, ""), (902, "a b" * 5000), (902, "a b" * 5000), (None, "no id"), (903, "<|endoftext|>"), (904, "one. <|endoftext|>\n two<|endoftext|><|endoftext|> <|endoftext|")]
     got = pack(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     tokens = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokens.encode_special_tokens = True
     want = []
     for doc, text in rows:
         ids = np.array([*tokens.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
