@@ -21,6 +21,13 @@ EQUIVALENT = {
     "sub license": "sublicense", "utilisation": "utilization", "whilst": "while", "wilful": "willful",
 }
 
+#: Words that follow "copyright" or "(c)" within a sentence; anything else after them is a year or a holder.
+GOES_ON = (
+    r"(?:also|and|are|disclaimers?|doctrines?|holders?|if|interests?|laws?|licen[cs]es?|like|line|notices?|of|on|or|owners?|ownership|patents?|permissions?|"
+    r"resulting|statements?|those|treat(?:y|ies)|the\s+(?:library|software|work))\b"
+)
+ITEM = r"(?:representations|the|under|you)\b"
+
 #: Notices of one line that stand for a whole licence.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License 2.0."],
@@ -35,7 +42,7 @@ NOTICES = {
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text as lower-case words in one spelling; copyright lines are empty."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$", " ")
+    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\b(?!\W*" + GOES_ON + r")|\(c\)(?!\s*" + ITEM + r")|©|all rights reserved)[^\n]*$", " ")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     text = F.concat(F.lit(" "), F.replace(text, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     for variant, common in EQUIVALENT.items():
@@ -49,8 +56,19 @@ def canonical(lines: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """(license_id, digest) of the texts in the folder license_texts and of ``NOTICES``."""
-    texts = [(p.stem, p.read_text()) for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+    """(license_id, digest) of the texts in the folder license_texts and of ``NOTICES``.
+
+    A text also counts without its title line and without what follows its terms.
+    In a file's name, ~ and what follows tell apart versions of one licence.
+    Creative Commons licences other than CC0 are known by their notices alone.
+    """
+    texts = []
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        text, end = path.read_text().strip(), "END OF TERMS AND CONDITIONS"
+        title, _, rest = text.partition("\n\n")
+        versions = [text, *([] if "\n" in title else [rest])]
+        versions += [v[: v.index(end)] + tail for v in versions if end in v for tail in ("", end)]
+        texts += [(path.stem.partition("~")[0], v) for v in versions]
     texts += [(name, notice) for name, notices in NOTICES.items() for notice in notices]
     known = spark.createDataFrame(texts, "license_id string, text string")
     return known.select("license_id", F.sha2(canonical(canonical_lines(F.col("text"))), 256).alias("digest")).distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import textwrap
 from pathlib import Path
 
 import paysieve.llm
@@ -65,3 +67,17 @@ def test_licences_in_other_spellings(spark):
     ]
     got = find_licenses(spark.createDataFrame([(*r, "k") for r in rows], "doc_id long, text string, digest string"), known_licenses(spark))
     assert sorted((r.doc_id, r.line, r.license_id) for r in got.collect()) == [(1, 0, "MIT"), (2, 0, "MIT"), (3, 3, "CC-BY-NC-4.0")]
+
+
+def test_full_texts_in_any_wrapping(spark):
+    def wrap(text: str, width: int) -> str:
+        parts = re.split(r"\n\s*\n", text)
+        return "\n\n".join(p if re.search(r"(?i)copyright [(\[]|reserved", p) else textwrap.fill(" ".join(p.split()), width, break_long_words=False, break_on_hyphens=False) for p in parts)
+
+    files = sorted((Path(paysieve.llm.__file__).parent / "license_texts").glob("*.txt"))
+    rows = [(f"{p.stem} {width}", wrap(p.read_text(), width)) for p in files for width in (30, 66, 67, 72, 79, 100)]
+    assert {"Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= {p.stem for p in files}
+    isc = next(p for p in files if p.stem == "ISC").read_text().replace("that the above copyright", "that the above\ncopyright").replace("<year> <copyright holders>", "2001 Someone")
+    rows += [("ISC usual", isc), ("ISC untitled", isc.partition("\n\n")[2])]
+    got = find_licenses(spark.createDataFrame(rows, "doc_id string, text string"), known_licenses(spark)).where("line = 0").collect()
+    assert {(r.doc_id, r.license_id) for r in got} == {(name, re.split("[ ~]", name)[0]) for name, _ in rows}
