@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.llm.best_fit import pack_whole
 from paysieve.llm.licenses import find_licenses, known_licenses
 from paysieve.llm.main_text import extract_main_text
 from paysieve.llm.nearest_vectors import nearest_vectors
@@ -15,6 +16,7 @@ from paysieve.llm.repeated_text import remove_repeats
 from paysieve.llm.similar_text import similar_groups
 from paysieve.llm.similar_vectors import similar_vectors
 from paysieve.llm.toxicity import toxicity_scores
+from paysieve.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +74,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and lines of documents that are a known licence."""
     return find_licenses(_table(spark, data_dir, "documents"), known_licenses(spark))
+
+
+def whole_document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in as few training sequences as possible."""
+    return pack_whole(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading whitened components of every embedding, one row for each."""
+    one = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "one")
+    rows = whiten(_table(spark, data_dir, "embeddings")).select("*", one)
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"), "one.*", "identity_error")
