@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,14 +35,28 @@ ADDED = "<|endoftext|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: The fast encoder fails on very long white space, so texts with so much in a row are left to a slower one.
+LONG = 1000
+
+
 @lru_cache(maxsize=1)
-def encoder(ranks: str):
-    """The byte-pair encoder of a file with a base64 token and its rank on each line."""
+def encoder(ranks: str) -> Callable[[str], list[int]]:
+    """Token ids of a text, by a file with a base64 token and its rank on each line and the JSON file of the same name beside it."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(ranks, "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={ADDED: len(merges)})
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={ADDED: len(merges)})
+    slow = Tokenizer.from_file(os.path.splitext(ranks)[0] + ".json")
+
+    def encode(text: str) -> list[int]:
+        # White space that long covers two neighbours among every so many characters.
+        if re.search(r"\s\s", text[:: LONG // 2]) and re.search(rf"\s{{{LONG}}}", text):
+            return slow.encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all") if ADDED in text else fast.encode_ordinary(text)
+
+    return encode
 
 
 def best_pattern(price: np.ndarray, size: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -110,11 +125,7 @@ def cut_stock(demand: dict[int, int], room: int) -> list[tuple[int, dict[int, in
 
 def _pieces(ranks: str, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(ranks)
-
-        def encode(text: str) -> list[int]:
-            return tokens.encode(text, allowed_special="all") if ADDED in text else tokens.encode_ordinary(text)
-
+        encode = encoder(ranks)
         for b in batches:
             for offset, texts in slices(b["text"]):
                 found = []
@@ -144,7 +155,8 @@ def pack(documents: DataFrame, ranks: str | None = None, length: int = SEQUENCE)
     packed each; other columns are ignored.
 
     ``ranks`` is the vocabulary: a file that every executor has, by default
-    byte_bpe_50k.tiktoken in the folder of the variable TOKENIZER_DIR.
+    byte_bpe_50k.tiktoken in the folder of the variable TOKENIZER_DIR, with the
+    same vocabulary as .json beside it.  Texts may be of any length.
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     id_type = documents.schema["doc_id"].dataType.simpleString()

@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from paysieve.llm.packing import cut_stock, pack
+from paysieve.llm.packing import cut_stock, encoder, pack
 
 
 def test_patterns_use_each_size_as_asked():
@@ -27,11 +27,18 @@ def test_patterns_use_each_size_as_asked():
     assert cut_stock({}, 8) == []
 
 
+def test_very_long_texts_have_the_ids_of_the_vocabulary():
+    folder = os.environ["TOKENIZER_DIR"]
+    library, encode = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json"), encoder(f"{folder}/byte_bpe_50k.tiktoken")
+    for text in ("a" + " " * 1_000_000 + "b", "a\n" + "\t " * 501 + "<|endoftext|>", " " * 999 + "a" * 300_000, "-" * 300_000 + "\u3000" * 5000, "7" * 300_000):
+        assert encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_every_token_has_one_place(spark):
     r = random.Random(2)
     rows = [(i, " ".join(r.choices(["the", "Straße", "x1", "\n", "tion"], k=r.randrange(1500)))) for i in range(300)]
-    rows += [(900, None), (901, ""), (902, "a b" * 5000), (902, "a b" * 5000), (None, "no id"), (903, "<|endoftext|>"), (904, "one. <|endoftext|>\n two<|endoftext|><|endoftext|> <|endoftext|")]
-    got = pack(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    rows += [(900, None), (901, ""), (902, "a b" * 5000), (902, "a b" * 5000), (905, "a" + " " * 1_000_000 + "b"), (None, "no id"), (903, "<|endoftext|>"), (904, "one. <|endoftext|>\n two<|endoftext|><|endoftext|> <|endoftext|")]
+    got = pack(spark.createDataFrame([(*row, 1, 2) for row in rows], "doc_id long, text string, size int, length int")).collect()
     tokens = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     want = []
     for doc, text in rows:
