@@ -26,7 +26,7 @@ SAMPLE = 3000
 
 #: Elements that never hold the article's own text.
 OUTSIDE = set(
-    "head title script style noscript template svg math iframe object nav footer aside form button select textarea dialog menu canvas audio video".split()
+    "head title script style noscript template svg iframe object nav footer aside form button select textarea dialog menu canvas audio video".split()
 )
 #: A header outside of the article is the site's own.
 ARTICLE = {"article", "main"}
@@ -37,26 +37,42 @@ OUTSIDE_NAMES = re.compile(
     re.I,
 )
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Formulas stand inside their sentences.
+INLINE |= set(
+    "math annotation semantics maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup "
+    "mtable mtd mtext mtr munder munderover".split()
+)
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end when the next one of their kind starts.
 ENDS_ITSELF = set("p li dt dd option tr td th".split())
 
+#: Attributes up to the end of a tag.  Outside quotes they hold no "<", so a tag without an end is given up at the next one.
+_ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'"<>])*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|textarea|title|noscript|template|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+|[^>]*)>"
-    r"|<[!?/][^>]*>"
+    rf"|<(?P<raw>script|style|textarea|title|noscript|template|iframe)\b{_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<attributes>{_ATTRIBUTES}|[^<>]*+)>"
+    r"|<[!?/][^<>]*+>"
     r"|(?P<text>[^<]+|<)",
     re.I | re.S,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Why text may be outside of the article: surely, or unless the element wraps the page; a nested article may be inside again.
 SURELY, WRAPPER, NESTED = 1, 2, 3
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
+def _classes(attributes: str) -> set[str]:
+    return {word for kind, *value in _NAMES.findall(attributes) if kind.lower() == "class" for word in "".join(value).lower().split()}
+
+
 def _named_outside(attributes: str) -> bool:
-    return any(OUTSIDE_NAMES.search("".join(m)) for m in _NAMES.findall(attributes))
+    """Whether a class or role holds a telling word, or the identifier is one; headings lend identifiers words of any kind."""
+    for kind, *value in _NAMES.findall(attributes):
+        search = OUTSIDE_NAMES.fullmatch if kind.lower() == "id" else OUTSIDE_NAMES.search
+        if search("".join(value)):
+            return True
+    return False
 
 
 def _outside(found: list[tuple], regions: list[tuple[int, int]]) -> list[bool]:
@@ -96,6 +112,7 @@ def blocks(page: str) -> list[tuple[str, bool, bool, list[tuple[str, bool]]]]:
     """
     # Elements and blocks have the number of their region and whether they are in a marked article.
     open_elements: list[tuple[str, int, bool]] = []
+    number_open: Counter = Counter()
     regions, found = [(0, 0)], []
     text, tags, state = [], [], (0, False)
 
@@ -121,6 +138,11 @@ def blocks(page: str) -> list[tuple[str, bool, bool, list[tuple[str, bool]]]]:
             tags.clear()
         text.clear()
 
+    def close() -> str:
+        tag = open_elements.pop()[0]
+        number_open[tag] -= 1
+        return tag
+
     for token in _TOKEN.finditer(page):
         if token["text"] is not None:
             text.append(token["text"])
@@ -130,46 +152,62 @@ def blocks(page: str) -> list[tuple[str, bool, bool, list[tuple[str, bool]]]]:
             continue
         if tag == "br":
             text.append(" ")
-        new, own, above = None, state, state
+        own, above, next_state, classes = state, state, state, ()
         if token["end"]:
-            places = [i for i, x in enumerate(open_elements) if x[0] == tag]
-            if places:
-                new, own = open_elements[: places[-1]], open_elements[places[-1]][1:]
-                above = new[-1][1:] if new else (0, False)
+            if number_open[tag]:
+                while open_elements[-1][0] != tag:
+                    close()
+                own = open_elements[-1][1:]
+                close()
+                next_state = above = open_elements[-1][1:] if open_elements else (0, False)
         elif tag not in EMPTY:
-            new = open_elements[:-1] if tag in ENDS_ITSELF and open_elements and open_elements[-1][0] == tag else open_elements[:]
-            above = new[-1][1:] if new else (0, False)
-            own = (region(tag, token["attributes"] or "", *above), above[1] or tag in ARTICLE)
-            new.append((tag, *own))
-        next_state = new[-1][1:] if new else state if new is None else (0, False)
+            if tag in ENDS_ITSELF and open_elements and open_elements[-1][0] == tag:
+                close()
+            above = open_elements[-1][1:] if open_elements else (0, False)
+            own = next_state = (region(tag, token["attributes"] or "", *above), above[1] or tag in ARTICLE)
+            open_elements.append((tag, *own))
+            number_open[tag] += 1
+            classes = sorted(_classes(token["attributes"])) if token["attributes"] else ()
         if tag not in INLINE and tag != "br" or next_state[0] != state[0]:
             end_block()
-        tags.append((tag, own[0], above[1]))
-        if new is not None:
-            open_elements, state = new, next_state
+        tags.extend((t, own[0], above[1]) for t in (tag, *(f".{c}" for c in classes)))
+        state = next_state
     end_block()
     outside = _outside(found, regions)
     return [(text, outside[at], article, [(t, not (outside[own] or inside)) for t, own, inside in tags]) for text, at, article, tags in found]
 
 
-def main_text(page: str, cost: dict[str, float]) -> str:
-    """Text blocks of the stretch whose words outweigh its tags most, and of marked articles."""
-    found = blocks(page)
-    best, best_span, total, start = 0.0, range(0), 0.0, 0
-    for i, (text, outside, _, tags) in enumerate(found):
-        total -= sum(cost.get(t, 1.0) for t, costs in tags if costs)
+def best_stretch(scores: list[tuple[float, float]]) -> range:
+    """The stretch of (cost before, gain) pairs with the highest sum; empty if none has more than nothing.
+
+    What stands before the first pair of a stretch costs nothing.
+    """
+    best, span, total, start = 0.0, range(0), 0.0, 0
+    for i, (cost, gain) in enumerate(scores):
+        total -= cost
         if total <= 0:
             total, start = 0.0, i
-        total += 0 if outside else text.count(" ") + 1
+        total += gain
         if total > best:
-            best, best_span = total, range(start, i + 1)
-    return "\n".join(text for i, (text, outside, article, _) in enumerate(found) if not outside and (article or i in best_span))
+            best, span = total, range(start, i + 1)
+    return span
+
+
+def main_text(page: str, cost: dict[str, float]) -> str:
+    """Text blocks of the stretch whose words outweigh its tags most, and of marked articles."""
+    found = blocks(page)
+    # Tags cost 1 and classes nothing unless it was learnt.
+    scores = [(sum(cost.get(t, t[0] != ".") for t, costs in tags if costs), 0 if outside else text.count(" ") + 1) for text, outside, _, tags in found]
+    span = best_stretch(scores)
+    return "\n".join(text for i, (text, outside, article, _) in enumerate(found) if not outside and (article or i in span))
 
 
 def tag_costs(pages: DataFrame, rows: int = SAMPLE) -> dict[str, float]:
-    """What each tag costs, from at most ``rows`` pages that mark their article."""
-    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).select("html")
-    sample = marked.orderBy(F.xxhash64("html")).limit(rows)
+    """What each tag and class (with a dot before it) costs, from ``rows`` pages that mark their article."""
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).select("html", F.xxhash64("page_id", "url").alias("order"))
+    # Pages stay where they are stored: only the limit of the smallest hashes is looked for in one place.
+    last = marked.select("order").orderBy("order").limit(rows).agg(F.max("order")).first()[0]
+    sample = marked.where(F.col("order") <= F.lit(last)).select("html")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -192,8 +230,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Returns one row for each input row: page_id, url and text, the blocks of
     the article in page order, joined by line feeds, with character references
     decoded and white space inside a block as single spaces.  Text is empty
-    for a page that is NULL or has no words outside menus and the like.  Other
-    columns are ignored.
+    for a page that is NULL or has no words outside menus and the like.  Pages
+    are read as a whole, in time that grows with their length.  Repeated rows
+    are kept, and other columns are ignored.
     """
     cost = tag_costs(pages)
 

@@ -23,7 +23,10 @@ def sample_vectors(vectors: DataFrame, rows: int) -> np.ndarray:
     length = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if length is None:
         return np.zeros((0, 1))
-    found = vectors.where(F.size("vector") == length["n"]).orderBy(F.xxhash64("node", F.lit(5))).limit(rows)
+    keyed = vectors.where(F.size("vector") == length["n"]).withColumn("order", F.xxhash64("node", F.lit(5)))
+    # Only hashes are sorted in one place; the vectors below their limit come straight from where they are stored.
+    last = keyed.select("order").orderBy("order").limit(rows).agg(F.max("order")).first()[0]
+    found = keyed.where(F.col("order") <= F.lit(last)).orderBy("order").limit(rows)
     return np.array([r[0] for r in found.select("vector").collect()], float)
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import re
 import textwrap
+import time
 from pathlib import Path
 
 import paysieve.llm
 from paysieve.llm.licenses import find_licenses, known_licenses
-from paysieve.llm.main_text import extract_main_text, main_text
+from paysieve.llm.main_text import best_stretch, extract_main_text, main_text
 
 # Invented pages.
 ARTICLE = "<h1>On  rivers</h1><p><b>Rivers run &amp; run<br><p>They carry<i>&nbsp;sand</i>,\n stone and leaf<b>s</b> to the sea every day of the year.</p><ul><li>One <a href='x>y'>link</a></li></ul><p>End.</p>"
@@ -54,6 +56,37 @@ def test_wrapped_articles_are_found():
         assert main_text(page, {}) == f"{head}\n{text}", page[:60]
 
 
+def test_best_stretch_equals_trying_all():
+    draw = random.Random(3)
+    for _ in range(300):
+        scores = [(draw.choice([0, 1, 2, 5]), draw.choice([0, 0, 1, 3, 9])) for _ in range(draw.randint(0, 9))]
+        total = {(i, j): sum(g for _, g in scores[i:j]) - sum(c for c, _ in scores[i + 1 : j]) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)}
+        span = best_stretch(scores)
+        assert total.get((span.start, span.stop), 0) == max([0, *total.values()])
+
+
+def test_the_scan_leaves_out_menus_without_telling_names():
+    # Invented page without a marked article: link lists and a notice that only their tags give away.
+    links = "<ul class='x1'>" + "".join(f"<li><a href='/{i}'>Page {i}</a></li>" for i in range(9)) + "</ul>"
+    page = f"<div>{links}</div><div><h1>On rivers</h1><p>{words(80, 'river')}</p><p>{words(40, 'sea')}</p></div><div>{links}<span>All rights</span></div>"
+    cost = {"h1": 0.02, "p": 0.02}
+    assert main_text(page, cost) == f"On rivers\n{words(80, 'river')}\n{words(40, 'sea')}"
+
+
+def test_identifiers_from_headings_and_formulas_stay():
+    # Invented article.
+    page = "<article><h2 id='related-work'>Related work</h2><section id='search-algorithms'><p>So <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds.</p></section><div id='comments'>Nice!</div></article>"
+    assert main_text(page, {}) == "Related work\nSo x=1 holds."
+
+
+def test_long_broken_pages_take_little_time():
+    # Deliberately broken markup of about a megabyte each.
+    for part in ("x <b ", "<b>x", "<b 'x", "<b \"' ", "<script ", "<!-- ", "<! ", "</p ", "<p><i>", "<div class='ad'>", "<a \"<a\"", "</b>x<i>", "<b '\" <b \"'"):
+        began = time.process_time()
+        main_text(part * (1_000_000 // len(part)), {})
+        assert time.process_time() - began < 20, part
+
+
 def test_licences_in_other_spellings(spark):
     mit = (Path(paysieve.llm.__file__).parent / "license_texts" / "MIT.txt").read_text()
     rows = [
