@@ -42,9 +42,8 @@ def _settings_for(settings: DataFrame, rule: str) -> DataFrame:
 
 
 def _alerting(activity: DataFrame, settings: DataFrame, rule: str) -> DataFrame:
-    # Settings are configuration rows, so the broadcast side has a fixed size.
     tagged = activity.withColumn("rule_name", F.lit(rule))
-    joined = tagged.join(F.broadcast(_settings_for(settings, rule)), "rule_name")
+    joined = tagged.join(_settings_for(settings, rule), "rule_name")
     if rule == STRUCTURING:
         joined = joined.withColumn("active_days", F.lit(None).cast("bigint")).withColumn(
             "activity_span_hours", F.lit(None).cast("bigint")
@@ -54,8 +53,12 @@ def _alerting(activity: DataFrame, settings: DataFrame, rule: str) -> DataFrame:
     return joined.where(threshold_columns_condition("b_"))
 
 
-def sweep(tx: DataFrame, settings: DataFrame) -> DataFrame:
-    """Per setting: alerts, confusion counts, precision, recall and F1."""
+def setting_hits(tx: DataFrame, settings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The week of every alert under every setting, and the payments these cover.
+
+    Returns (setting_id, period_start) and (setting_id, period_start,
+    is_laundering, payments).
+    """
     s_alerts = _alerting(receiver_activity(tx), settings, STRUCTURING)
     m_alerts = _alerting(pair_activity(tx), settings, SMURFING)
 
@@ -75,9 +78,14 @@ def sweep(tx: DataFrame, settings: DataFrame) -> DataFrame:
         m_alerts.select("setting_id", "sender_account", "receiver_account", "period_start", "payment_currency"),
         ["sender_account", "receiver_account", "period_start", "payment_currency"],
     )
-    hits = s_hits.select("setting_id", "is_laundering", "payments").unionByName(
-        m_hits.select("setting_id", "is_laundering", "payments")
-    )
+    alerts = s_alerts.select("setting_id", "period_start").unionByName(m_alerts.select("setting_id", "period_start"))
+    columns = ["setting_id", "period_start", "is_laundering", "payments"]
+    return alerts, s_hits.select(*columns).unionByName(m_hits.select(*columns))
+
+
+def sweep(tx: DataFrame, settings: DataFrame) -> DataFrame:
+    """Per setting: alerts, confusion counts, precision, recall and F1."""
+    alerts, hits = setting_hits(tx, settings)
     flagged = hits.groupBy("setting_id").agg(
         F.sum("payments").alias("alerted"),
         F.sum(F.when(F.col("is_laundering") == 1, F.col("payments"))).alias("tp"),
@@ -87,9 +95,7 @@ def sweep(tx: DataFrame, settings: DataFrame) -> DataFrame:
         F.count_if(F.col("is_laundering") == 1).alias("pos"),
         F.count_if(F.col("is_laundering") == 0).alias("neg"),
     )
-    alert_counts = s_alerts.select("setting_id").unionByName(m_alerts.select("setting_id")).groupBy("setting_id").agg(
-        F.count(F.lit(1)).alias("alerts")
-    )
+    alert_counts = alerts.groupBy("setting_id").agg(F.count(F.lit(1)).alias("alerts"))
     base = settings.select("setting_id", "rule_name")
     out = (
         base.join(alert_counts, "setting_id", "left")

@@ -14,22 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.operators import approx as ap
+from paysieve.operators import backtest as bt
 from paysieve.operators import baseline as bl
+from paysieve.operators import broken_lines as br
+from paysieve.operators import cores as co
 from paysieve.operators import evaluation as ev
 from paysieve.operators import feed as fd
 from paysieve.operators import fx as fxo
+from paysieve.operators import missed as ms
 from paysieve.operators import network as nw
 from paysieve.operators import patterns as pt
+from paysieve.operators import priority as pi
 from paysieve.operators import profiling as pr
 from paysieve.operators import reporting as rp
 from paysieve.operators import risk_model as rm
+from paysieve.operators import risk_spread as rs
 from paysieve.operators import rules as ru
 from paysieve.operators import sampling as sa
 from paysieve.operators import staging as st
 from paysieve.operators import thresholds as th
 from paysieve.plans.published import publish_alerts, publish_evaluation, publish_staged, publish_summary
+from paysieve.schemas import RAW_SCHEMA
 from paysieve.sources.tables import read_batch_manifest, read_fx_rates, read_raw_payments, read_rule_thresholds
-from paysieve.storage import publish
+from paysieve.storage import checkpoint, publish
 
 
 # ---------------------------------------------------------------- inputs
@@ -98,6 +105,18 @@ def quarantine_invalid_payments(spark: SparkSession, data_dir: str) -> DataFrame
     return publish(quarantine, "quarantined_payments")
 
 
+def broken_line_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of broken deliveries, with the fields of those that hold a whole payment.
+
+    These are published as ``recovered_payments``, ready for staging, and the others
+    as ``unrecovered_lines``.
+    """
+    lines = publish(br.recover_lines(read_raw_payments(spark, data_dir)), "broken_lines")
+    publish(lines.where("recovered").select(*RAW_SCHEMA.names), "recovered_payments")
+    publish(lines.where("not recovered").select("source_file", "ingested_at", "line", "field_count"), "unrecovered_lines")
+    return lines.drop("ingested_at")
+
+
 # ---------------------------------------------------------------- profiling
 
 
@@ -281,6 +300,11 @@ def queue_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.precision_at_k(tx, _alerts(tx))
 
 
+def missed_laundering_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The limits that kept each rule from flagging illicit payments."""
+    return ms.missed_reasons(staged(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reporting
 
 
@@ -403,6 +427,11 @@ def threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return th.best_settings(threshold_sweep(spark, data_dir))
 
 
+def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's score of the setting that was best before it."""
+    return bt.backtest(staged(spark, data_dir), read_rule_thresholds(spark, data_dir))
+
+
 # ---------------------------------------------------------------- patterns and networks
 
 
@@ -443,6 +472,24 @@ def account_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return nw.connected_components(nw.undirected_edges(drill, "sender_account", "alerted_account"))
 
 
+def account_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely every account's payments tie it to alerted accounts."""
+    tx = staged(spark, data_dir)
+    return rs.risk_spread(tx, _alerts(tx).select(F.col("alerted_account").alias("account")))
+
+
+def account_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly knit the group is that each account deals with."""
+    return co.core_numbers(staged(spark, data_dir))
+
+
+def alert_priority_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The investigation queue in one order across rules and currencies."""
+    alerts = checkpoint(_alerts(staged(spark, data_dir)))
+    links = nw.undirected_edges(pt.alert_payments(alerts, staged(spark, data_dir)), "sender_account", "alerted_account")
+    return pi.prioritise(alerts, payments_in_eur(spark, data_dir), nw.connected_components(links))
+
+
 # ---------------------------------------------------------------- estimates, samples and models
 
 

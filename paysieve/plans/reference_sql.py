@@ -718,3 +718,80 @@ STREAMING_ALERTS = (
     "    AND transaction_date IS NOT NULL AND CAST(ingested_at AT TIME ZONE 'UTC' AS DATE)\n"
     "      <= CAST(date_trunc('week', transaction_date) AS DATE) + INTERVAL 20 DAY",
 )
+
+THRESHOLD_BACKTEST = _BASE.rstrip("\n") + ",\n" + _SWEEP + """,
+weeks AS (SELECT wk, count(*) FILTER (WHERE is_laundering = 1) AS pos FROM pay WHERE wk IS NOT NULL GROUP BY wk),
+hit AS (SELECT setting_id, period_start AS wk, NULL AS sender_account, receiver_account, payment_currency FROM s_hit
+  UNION ALL SELECT setting_id, period_start, sender_account, receiver_account, payment_currency FROM m_hit),
+raised AS (SELECT setting_id, wk, count(*) AS alerts FROM hit GROUP BY ALL),
+covered AS (SELECT h.setting_id, h.wk, count(*) AS alerted, count(*) FILTER (WHERE is_laundering = 1) AS tp,
+    count(*) FILTER (WHERE is_laundering = 0) AS fp
+  FROM hit h JOIN settings s USING (setting_id) JOIN pay p ON p.receiver_account = h.receiver_account AND p.wk = h.wk
+    AND p.payment_currency = h.payment_currency AND (s.rule_name = 'STRUCTURING' OR p.sender_account = h.sender_account)
+  GROUP BY ALL),
+grid AS (SELECT s.rule_name, s.setting_id, w.wk, w.pos, coalesce(r.alerts, 0) AS alerts, coalesce(c.alerted, 0) AS alerted,
+    coalesce(c.tp, 0) AS tp, coalesce(c.fp, 0) AS fp
+  FROM settings s CROSS JOIN weeks w LEFT JOIN raised r ON r.setting_id = s.setting_id AND r.wk = w.wk
+    LEFT JOIN covered c ON c.setting_id = s.setting_id AND c.wk = w.wk
+  WHERE s.rule_name IN ('STRUCTURING', 'SMURFING')),
+past AS (SELECT g.rule_name, g.setting_id, g.wk, 2.0 * sum(e.tp) / nullif(sum(e.tp) + sum(e.fp) + sum(e.pos), 0) AS f1
+  FROM grid g JOIN grid e ON e.setting_id = g.setting_id AND e.wk < g.wk GROUP BY ALL),
+best AS (SELECT *, row_number() OVER (PARTITION BY rule_name, wk ORDER BY f1 DESC NULLS LAST, setting_id) AS place FROM past)
+SELECT g.rule_name, g.wk AS period_start, g.setting_id, g.alerts::BIGINT AS alerts, g.alerted::BIGINT AS alerted_transactions,
+  g.tp::BIGINT AS true_positives, g.fp::BIGINT AS false_positives, (g.pos - g.tp)::BIGINT AS false_negatives,
+  g.tp::DOUBLE / nullif(g.tp + g.fp, 0) AS precision, g.tp::DOUBLE / nullif(g.pos, 0) AS recall,
+  2.0 * g.tp / nullif(g.tp + g.fp + g.pos, 0) AS f1_score
+FROM grid g JOIN best b ON b.setting_id = g.setting_id AND b.wk = g.wk AND b.place = 1"""
+
+
+def _failed(*limits: str) -> str:
+    """The names of the measures that fail their limits; a missing measure fails."""
+    return "concat_ws(',', " + ", ".join(f"CASE WHEN ({limit}) IS NOT TRUE THEN '{limit.split()[0]}' END" for limit in limits) + ")"
+
+
+MISSED_LAUNDERING_REASONS = _BASE.rstrip("\n") + f""",
+illicit AS (SELECT *, CAST(date_trunc('week', transaction_date) AS DATE) AS wk FROM stg WHERE is_laundering = 1),
+reasons AS (
+  SELECT 'STRUCTURING' AS rule_name, i.transaction_pattern, CASE WHEN a.receiver_account IS NULL THEN 'no_group'
+    ELSE {_failed("transaction_count >= 3", "distinct_senders >= 3", "total_amount >= 10000", "max_individual_amount <= 10000")} END AS failed_conditions
+  FROM illicit i LEFT JOIN receiver_activity a ON a.receiver_account = i.receiver_account AND a.period_start = i.wk
+    AND a.payment_currency = i.payment_currency
+  UNION ALL
+  SELECT 'SMURFING', i.transaction_pattern, CASE WHEN a.receiver_account IS NULL THEN 'no_group'
+    ELSE {_failed("transaction_count BETWEEN 3 AND 8", "active_days >= 3", "total_amount BETWEEN 6000 AND 25000", "average_amount <= 4000",
+                  "max_individual_amount <= 5000", "activity_span_hours >= 48")} END
+  FROM illicit i LEFT JOIN pair_activity a ON a.receiver_account = i.receiver_account AND a.sender_account = i.sender_account
+    AND a.period_start = i.wk AND a.payment_currency = i.payment_currency)
+SELECT rule_name, transaction_pattern, failed_conditions, count(*)::BIGINT AS missed_payments
+FROM reasons WHERE failed_conditions <> '' GROUP BY ALL"""
+
+BROKEN_LINE_RECOVERY = f"""WITH lines AS (
+  SELECT source_file, unnest(list_distinct(list_filter(string_split(date_raw, ';'), lambda l: l <> ''))) AS line FROM raw_payments
+  WHERE contains(date_raw, ',') AND {" AND ".join(f"{c} IS NULL" for c in _RAW[1:])}),
+fields AS (SELECT *, string_split(line, ',') AS f FROM lines)
+SELECT source_file, line, len(f)::BIGINT AS field_count, len(f) = 12 AS recovered,
+  {", ".join(f"CASE WHEN len(f) = 12 THEN nullif(f[{i}], '') END AS {c}" for i, c in enumerate(_RAW, 1))}
+FROM fields"""
+
+ALERT_PRIORITY_SCORE = _BASE.replace("WITH ", "WITH RECURSIVE ", 1).rstrip("\n") + f""",
+{_LATEST},
+alert_keys AS (SELECT row_number() OVER () AS n, rule_name, alerted_account, related_account, period_start, payment_currency FROM alerts),
+paid AS (SELECT k.n, e.sender_account, e.amount_eur FROM alert_keys k JOIN eur e ON e.amount > 0
+    AND k.alerted_account IS NOT DISTINCT FROM e.receiver_account AND k.payment_currency IS NOT DISTINCT FROM e.payment_currency
+    AND k.period_start IS NOT DISTINCT FROM CAST(date_trunc('week', e.transaction_date) AS DATE)
+    AND (k.rule_name = 'STRUCTURING' OR k.related_account IS NOT DISTINCT FROM e.sender_account)),
+edge AS (SELECT DISTINCT k.alerted_account AS a, p.sender_account AS b FROM alert_keys k JOIN paid p USING (n)
+  WHERE k.alerted_account <> p.sender_account),
+edges AS (SELECT a, b FROM edge UNION SELECT b, a FROM edge),
+reach AS (SELECT DISTINCT a, a AS b FROM edges UNION SELECT r.a, e.b FROM reach r JOIN edges e ON e.a = r.b),
+sizes AS (SELECT a, count(*) AS network_size FROM reach GROUP BY a),
+euros AS (SELECT n, coalesce(sum(amount_eur), 0)::DECIMAL(38,9) AS total_eur, count(*) FILTER (WHERE amount_eur IS NULL) AS missing FROM paid GROUP BY n),
+weeks AS (SELECT alerted_account, greatest(count(DISTINCT period_start), 1) AS repeat_weeks FROM alerts GROUP BY alerted_account),
+scored AS (SELECT k.* EXCLUDE (n), total_eur, missing::BIGINT AS unconverted_payments, repeat_weeks::BIGINT AS repeat_weeks,
+    coalesce(network_size, 1)::BIGINT AS network_size,
+    round(CASE rule_name WHEN 'STRUCTURING' THEN 12.62 ELSE 10.90 END::DOUBLE * (log10(1 + greatest(total_eur::DOUBLE, 0))
+      + log10(repeat_weeks) + log10(coalesce(network_size, 1))), 6) AS priority_score
+  FROM alert_keys k JOIN euros USING (n) JOIN weeks w ON w.alerted_account IS NOT DISTINCT FROM k.alerted_account
+    LEFT JOIN sizes s ON s.a = k.alerted_account)
+SELECT row_number() OVER (ORDER BY priority_score DESC, rule_name, alerted_account NULLS LAST, related_account NULLS LAST,
+  period_start NULLS LAST, payment_currency NULLS LAST)::BIGINT AS queue_position, * FROM scored"""

@@ -76,6 +76,10 @@ CASES = [
     (jobs.recurring_pair_alerts, sql.RECURRING_PAIR_ALERTS),
     (jobs.rolling_window_structuring, sql.ROLLING_WINDOW_STRUCTURING),
     (jobs.alert_payments_drilldown, sql.ALERT_PAYMENTS_DRILLDOWN),
+    (jobs.threshold_backtest, sql.THRESHOLD_BACKTEST),
+    (jobs.missed_laundering_reasons, sql.MISSED_LAUNDERING_REASONS),
+    (jobs.broken_line_recovery, sql.BROKEN_LINE_RECOVERY),
+    (jobs.alert_priority_score, sql.ALERT_PRIORITY_SCORE),
 ]
 
 
