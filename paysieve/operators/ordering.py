@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,3 +70,27 @@ def with_cumulative(df: DataFrame, order: list[Column], weight: str, name: str =
     )
     out = with_local.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + F.col("_local"))
     return out.drop("_part", "_local", "_offset")
+
+
+def in_order(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Store ``df`` in ranges of ``columns``, numbered by ``_part``, as ``earlier`` needs it."""
+    return checkpoint(df.repartitionByRange(*columns).withColumn("_part", F.spark_partition_id()))
+
+
+def earlier(df: DataFrame, keys: list[str], order: list[str], function: Callable[[Column], Column], value: Column, name: str) -> DataFrame:
+    """Add ``function`` (a sum or maximum) of ``value`` over all earlier rows with the same keys; NULL for the first.
+
+    ``df`` comes from ``in_order`` with the keys and ``order``, which has no
+    ties.  A key with very many rows has one window for each of its ranges, and
+    only one row for each range is needed to carry totals from one to the next.
+    """
+    valued = df.withColumn("_value", value)
+    # Totals keep the type of their values, so that sums of decimals don't lose places.
+    kind = valued.schema["_value"].dataType
+    local = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = valued.groupBy(*keys, "_part").agg(function(F.col("_value")).cast(kind).alias("_total"))
+    carried = totals.select(*keys, "_part", function(F.col("_total")).over(ranges).cast(kind).alias("_carried"))
+    both = valued.withColumn("_local", function(F.col("_value")).over(local).cast(kind)).join(carried, [*keys, "_part"])
+    together = F.coalesce(F.col("_carried") + F.col("_local"), "_carried", "_local") if function is F.sum else F.greatest("_carried", "_local")
+    return both.withColumn(name, together.cast(kind)).drop("_value", "_local", "_carried")

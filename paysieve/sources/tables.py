@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.schemas import RAW_SCHEMA
+from paysieve.schemas import RAW_COLUMNS, RAW_SCHEMA
 
 RAW_PAYMENTS = "raw_payments"
 BATCH_MANIFEST = "batch_manifest"
 FX_RATES = "fx_rates"
 RULE_THRESHOLDS = "rule_thresholds"
+TRANSFER_LINES = "transfer_lines"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,6 +47,13 @@ def read_raw_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(_typed(df, RAW_SCHEMA.fields))
 
 
+def read_transfer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed feed of transfers: the fields of a payment without labels, line_id, source_file, line_no and ingested_at."""
+    df = spark.read.parquet(table_path(data_dir, TRANSFER_LINES))
+    fields = [F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[:10]]
+    return spread(df.select(F.col("line_id").cast("bigint"), *fields, "source_file", F.col("line_no").cast("bigint"), "ingested_at"))
+
+
 def read_batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files announced by the sending bank with their expected row counts."""
     df = spark.read.parquet(table_path(data_dir, BATCH_MANIFEST))
