@@ -1,7 +1,6 @@
 """Chains, loops and sources of money against plain searches and queues in Python."""
 
 import datetime as dt
-import os
 import random
 from collections import defaultdict, deque
 from decimal import Decimal
@@ -9,7 +8,9 @@ from decimal import Decimal
 import pytest
 
 from paysieve.operators import transfers as tr
+from paysieve.plans.transfers import screen_transfers
 from paysieve.sources.tables import read_transfer_lines
+from paysieve.streaming.forwarding import stream_forwarding, transfer_stream
 
 SCHEMA = "line_id long, sender_account string, receiver_account string, payment_currency string, transaction_datetime timestamp_ntz, amount decimal(38,9)"
 START = dt.datetime(2025, 3, 3)
@@ -132,3 +133,39 @@ def test_funds_of_landed_lines(spark, odd_dir):
 def test_no_transfers(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert [f(none).count() for f in (tr.layering_chains, tr.circular_flows, tr.trace_funds)] == [0, 0, 0]
+
+
+def test_screening_run_keeps_every_line(spark, small_dir):
+    for _ in range(2):
+        accounts = screen_transfers(read_transfer_lines(spark, small_dir))
+    lines = read_transfer_lines(spark, small_dir).count()
+    staged, aside, chains, loops = (spark.table(t) for t in ("stg_transfers", "quarantined_transfers", "transfer_chains", "transfer_loops"))
+    assert staged.count() + aside.count() == lines and aside.count() > 0
+    assert tr.usable(staged).count() == staged.count() and tr.usable(aside).count() == 0
+    by_id, rows = {r.line_id: r for r in staged.collect()}, {}
+    for chain in chains.collect():
+        path = [by_id[i] for i in chain.line_ids]
+        roles = {("started", path[0].sender_account), ("ended", path[-1].receiver_account)} | {("forwarded", p.receiver_account) for p in path[:-1]}
+        for role, account in roles:
+            rows.setdefault(account, defaultdict(int))[role] += 1
+    for loop in loops.collect():
+        rows.setdefault(loop.account, defaultdict(int))["loops"] += 1
+    assert {tuple(r) for r in accounts.collect()} == {(a, n["started"], n["forwarded"], n["ended"], n["loops"]) for a, n in rows.items()}
+    assert sum(n["started"] for n in rows.values()) == chains.count() > 0
+
+
+def test_forwarding_alerts_survive_a_stop(spark, small_dir, tmp_path):
+    lines = read_transfer_lines(spark, small_dir)
+    middle = lines.selectExpr("percentile_approx(ingested_at, 0.5)").first()[0]
+    for i, part in enumerate((lines.where(lines.ingested_at <= middle), lines.where(lines.ingested_at > middle))):
+        part.repartitionByRange(3, "ingested_at").write.mode("append").parquet(f"{tmp_path}/landed")
+        found = stream_forwarding(transfer_stream(spark, f"{tmp_path}/landed", 2), f"{tmp_path}/out", f"{tmp_path}/progress").collect()
+    staged = tr.stage_transfers(lines, keep=("ingested_at",))
+    taken = [r for r in tr.usable(staged).select(*tr.PAYMENT, "ingested_at").collect() if (r.ingested_at.date() - r.transaction_datetime.date()).days <= 14]
+    by_id = {r.line_id: r for r in taken}
+    expected = set()
+    for line, after in followers([tuple(r)[:6] for r in taken]).items():
+        p, q = by_id[line], min(after, key=lambda r: (r[4], r[0]))
+        expected.add((line, p.receiver_account, q[0], p.payment_currency, p.transaction_datetime, q[4], p.amount, q[5]))
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected) > 0
+    assert spark.read.parquet(f"{tmp_path}/out/late").count() == tr.usable(staged).count() - len(taken)
