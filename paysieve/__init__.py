@@ -9,4 +9,4 @@ transformation, so Catalyst plans the whole chain and nothing passes through
 the Spark driver.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

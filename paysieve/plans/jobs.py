@@ -3,9 +3,11 @@
 Every job takes ``(spark, data_dir)``: the data folder holds the stored
 Parquet tables (``raw_payments``, ``batch_manifest``, ``fx_rates`` and
 ``rule_thresholds``).  Jobs that go through the payments once return a lazy
-plan.  Jobs that need them several times first store and publish the staged
-payments under the session's shared checkpoint folder, so that the raw text
-is read and parsed once.
+plan.  Jobs that need them several times share one stored copy of the staged
+payments under the session's shared checkpoint folder, so that the raw text is
+parsed once for each state of the input.  Reports change no published name;
+``stage_payments``, ``combined_alerts``, ``rule_evaluation`` and
+``dashboard_summary`` publish their results.
 """
 
 from __future__ import annotations
@@ -33,10 +35,10 @@ from paysieve.operators import rules as ru
 from paysieve.operators import sampling as sa
 from paysieve.operators import staging as st
 from paysieve.operators import thresholds as th
-from paysieve.plans.published import publish_alerts, publish_evaluation, publish_staged, publish_summary
+from paysieve.plans.published import publish_alerts, publish_evaluation, publish_summary
 from paysieve.schemas import RAW_SCHEMA
-from paysieve.sources.tables import read_batch_manifest, read_fx_rates, read_raw_payments, read_rule_thresholds
-from paysieve.storage import checkpoint, publish
+from paysieve.sources.tables import RAW_PAYMENTS, read_batch_manifest, read_fx_rates, read_raw_payments, read_rule_thresholds, table_path
+from paysieve.storage import checkpoint, publish, publish_folder, stored_once
 
 
 # ---------------------------------------------------------------- inputs
@@ -62,14 +64,23 @@ def _flag_counts(tx: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return ev.flagged_counts(tx, _structuring(tx), _smurfing(tx), by)
 
 
+def _stored(spark: SparkSession, data_dir: str) -> str:
+    return stored_once(spark, "payments", table_path(data_dir, RAW_PAYMENTS), lambda: staged(spark, data_dir))
+
+
+def payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed payments from the stored copy that all reports over the same files share."""
+    return spark.read.parquet(_stored(spark, data_dir))
+
+
 def _evaluation(tx: DataFrame) -> DataFrame:
-    structuring, smurfing, _ = publish_alerts(tx)
-    return publish_evaluation(tx, structuring, smurfing)
+    return ev.evaluate(ev.confusion(_flag_counts(tx)))
 
 
 def _summary(tx: DataFrame) -> DataFrame:
-    structuring, smurfing, alerts = publish_alerts(tx)
-    return publish_summary(publish_evaluation(tx, structuring, smurfing), alerts)
+    structuring, smurfing = checkpoint(_structuring(tx)), checkpoint(_smurfing(tx))
+    evaluation = ev.evaluate(ev.confusion(ev.flagged_counts(tx, structuring, smurfing)))
+    return rp.summary(evaluation, ru.combine_alerts(structuring, smurfing))
 
 
 # ---------------------------------------------------------------- staging and checks
@@ -82,7 +93,7 @@ def raw_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, trimmed payments, one per raw row, stored and published as ``stg_transactions``."""
-    return publish_staged(read_raw_payments(spark, data_dir))
+    return publish_folder(spark, _stored(spark, data_dir), "stg_transactions")
 
 
 def staging_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,17 +246,17 @@ def smurfing_alert_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combined_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rules' alerts in the common layout, published as ``alerts``."""
-    return publish_alerts(stage_payments(spark, data_dir))[2]
+    return publish_alerts(payments(spark, data_dir))[2]
 
 
 def alerts_per_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert rows per rule."""
-    return ru.alerts_per_rule(_alerts(stage_payments(spark, data_dir)))
+    return ru.alerts_per_rule(_alerts(payments(spark, data_dir)))
 
 
 def alert_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert identifiers shared by several alerts."""
-    return ru.alert_id_collisions(_alerts(stage_payments(spark, data_dir)))
+    return ru.alert_id_collisions(_alerts(payments(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- evaluation
@@ -253,7 +264,7 @@ def alert_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged payment with its rule flags and labels."""
-    tx = stage_payments(spark, data_dir)
+    tx = payments(spark, data_dir)
     return ev.flag(tx, _structuring(tx), _smurfing(tx))
 
 
@@ -264,39 +275,41 @@ def rule_flags_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerted payments against labels, per rule."""
-    return ev.confusion(_flag_counts(stage_payments(spark, data_dir)))
+    return ev.confusion(_flag_counts(payments(spark, data_dir)))
 
 
 def rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts with precision, recall, F1 and alert rate."""
-    return _evaluation(stage_payments(spark, data_dir))
+    """Confusion counts with precision, recall, F1 and alert rate, published as ``rule_evaluation``."""
+    tx = payments(spark, data_dir)
+    structuring, smurfing, _ = publish_alerts(tx)
+    return publish_evaluation(tx, structuring, smurfing)
 
 
 def rule_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule evaluation with ratios as percentages."""
-    return ev.evaluation_report(_evaluation(stage_payments(spark, data_dir)))
+    return ev.evaluation_report(_evaluation(payments(spark, data_dir)))
 
 
 def pattern_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Illicit payments caught per rule and pattern."""
-    tx = stage_payments(spark, data_dir)
+    tx = payments(spark, data_dir)
     return ev.pattern_recall(tx, _structuring(tx), _smurfing(tx))
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments flagged by one, both, either or neither rule."""
-    return ev.overlap(_flag_counts(stage_payments(spark, data_dir)))
+    return ev.overlap(_flag_counts(payments(spark, data_dir)))
 
 
 def weekly_rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule quality per week."""
-    tx = stage_payments(spark, data_dir)
+    tx = payments(spark, data_dir)
     return ev.weekly_performance(tx, _structuring(tx), _smurfing(tx))
 
 
 def queue_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Illicit share of payments covered by the top 10, 100 and 1000 queue alerts."""
-    tx = stage_payments(spark, data_dir)
+    tx = payments(spark, data_dir)
     return ev.precision_at_k(tx, _alerts(tx))
 
 
@@ -310,52 +323,54 @@ def missed_laundering_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per rule plus an all-rules total."""
-    return rp.alert_counts(_alerts(stage_payments(spark, data_dir)))
+    return rp.alert_counts(_alerts(payments(spark, data_dir)))
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard summary: alerts, confusion counts, ratios, prevalence and lift."""
-    return _summary(stage_payments(spark, data_dir))
+    """The dashboard summary: alerts, confusion counts, ratios, prevalence and lift, published as ``dashboard_summary``."""
+    tx = payments(spark, data_dir)
+    structuring, smurfing, alerts = publish_alerts(tx)
+    return publish_summary(publish_evaluation(tx, structuring, smurfing), alerts)
 
 
 def dashboard_summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-rules summary line."""
-    return rp.totals(_summary(stage_payments(spark, data_dir)))
+    return rp.totals(_summary(payments(spark, data_dir)))
 
 
 def dashboard_summary_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-rule summary lines."""
-    return rp.by_rule(_summary(stage_payments(spark, data_dir)))
+    return rp.by_rule(_summary(payments(spark, data_dir)))
 
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report-ready summary with percentages."""
-    return rp.summary_report(_summary(stage_payments(spark, data_dir)))
+    return rp.summary_report(_summary(payments(spark, data_dir)))
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine headline figures."""
-    return rp.kpis(_summary(stage_payments(spark, data_dir)))
+    return rp.kpis(_summary(payments(spark, data_dir)))
 
 
 def distinct_alerts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct alert ids per rule."""
-    return rp.distinct_alerts(_alerts(stage_payments(spark, data_dir)))
+    return rp.distinct_alerts(_alerts(payments(spark, data_dir)))
 
 
 def top_alerted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten accounts with most distinct alerts."""
-    return rp.top_accounts(_alerts(stage_payments(spark, data_dir)), 10)
+    return rp.top_accounts(_alerts(payments(spark, data_dir)), 10)
 
 
 def alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The investigation queue."""
-    return rp.queue(_alerts(stage_payments(spark, data_dir)))
+    return rp.queue(_alerts(payments(spark, data_dir)))
 
 
 def alerts_for_rules(spark: SparkSession, data_dir: str, rule_names: list[str] | None = None) -> DataFrame:
     """Alerts of selected rules (all by default)."""
-    return rp.for_rules(_alerts(stage_payments(spark, data_dir)), rule_names)
+    return rp.for_rules(_alerts(payments(spark, data_dir)), rule_names)
 
 
 def smurfing_alerts_selected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,12 +380,12 @@ def smurfing_alerts_selected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_alert_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts and alerted accounts per rule and week."""
-    return rp.weekly_alert_trend(_alerts(stage_payments(spark, data_dir)))
+    return rp.weekly_alert_trend(_alerts(payments(spark, data_dir)))
 
 
 def account_alert_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per alerted account: alert counts, weeks and currencies."""
-    return rp.account_alert_profile(_alerts(stage_payments(spark, data_dir)))
+    return rp.account_alert_profile(_alerts(payments(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- feed and currencies
@@ -419,7 +434,7 @@ def baseline_deviation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert volume and detection quality for every stored rule setting."""
-    return th.sweep(stage_payments(spark, data_dir), read_rule_thresholds(spark, data_dir))
+    return th.sweep(payments(spark, data_dir), read_rule_thresholds(spark, data_dir))
 
 
 def threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,7 +477,7 @@ def rolling_window_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_payments_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert with the payments it was built from."""
-    tx = stage_payments(spark, data_dir)
+    tx = payments(spark, data_dir)
     return pt.alert_payments(_alerts(tx), tx)
 
 
@@ -510,7 +525,7 @@ def approx_top_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def below_threshold_review_sample(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     """A per-payment-type sample of payments no rule flagged."""
-    tx = stage_payments(spark, data_dir)
+    tx = payments(spark, data_dir)
     flags = ev.flag(tx, _structuring(tx), _smurfing(tx), extra=("payment_type",))
     population = flags.where((F.col("structuring_alerted") == 0) & (F.col("smurfing_alerted") == 0))
     return sa.stratified_sample(population, "payment_type", seed=seed).select(*sa.REVIEW_COLUMNS)
@@ -518,4 +533,4 @@ def below_threshold_review_sample(spark: SparkSession, data_dir: str, seed: int
 
 def laundering_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk scores for later weeks' receiver groups from a model trained on earlier weeks."""
-    return rm.train_and_score(stage_payments(spark, data_dir))
+    return rm.train_and_score(payments(spark, data_dir))

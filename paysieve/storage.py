@@ -13,7 +13,12 @@ import logging
 import tempfile
 import uuid
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from paysieve import __version__
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +58,38 @@ def save_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
+def _input_state(spark: SparkSession, source: str) -> str:
+    """A mark that changes when any file under ``source`` is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    # Only the listing is read, not the files.
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    found = files.select(one.alias("one")).agg(F.count("*").alias("n"), F.coalesce(F.sum("one"), F.lit(0)).alias("sum")).first()
+    return f"{found['n']}_{found['sum']}"
+
+
+def stored_once(spark: SparkSession, name: str, source: str, build: Callable[[], DataFrame]) -> str:
+    """The folder with the result of ``build`` over the files of ``source``.
+
+    It is built only if no complete copy exists for their present state, so
+    reports over the same input share one.  A copy is never changed or removed;
+    those of earlier inputs may go when nobody reads them any more.
+    """
+    folder = f"{shared_root(spark)}/paysieve/stored/{name}/{__version__}/{_input_state(spark, source)}"
+    complete = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = complete.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(complete)
+    if found:
+        return found[0].getPath().getParent().toString()
+    path = f"{folder}/{uuid.uuid4().hex}"
+    build().write.parquet(path)
+    return path
+
+
+def publish_folder(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Make the table stored at ``path`` readable in SQL as ``name``."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return spark.read.parquet(path)
+
+
 def publish(df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` and make it readable in SQL as ``name``; returns the stored table.
 
@@ -60,6 +97,5 @@ def publish(df: DataFrame, name: str) -> DataFrame:
     replaces the result without disturbing those who still read the old one.
     """
     path = run_folder(df.sparkSession, name)
-    stored = save_table(df, path)
-    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
-    return stored
+    save_table(df, path)
+    return publish_folder(df.sparkSession, path, name)
