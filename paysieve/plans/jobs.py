@@ -315,7 +315,7 @@ def queue_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_laundering_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The limits that kept each rule from flagging illicit payments."""
-    return ms.missed_reasons(staged(spark, data_dir))
+    return ms.missed_reasons(payments(spark, data_dir))
 
 
 # ---------------------------------------------------------------- reporting
@@ -444,7 +444,7 @@ def threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's score of the setting that was best before it."""
-    return bt.backtest(staged(spark, data_dir), read_rule_thresholds(spark, data_dir))
+    return bt.backtest(payments(spark, data_dir), read_rule_thresholds(spark, data_dir))
 
 
 # ---------------------------------------------------------------- patterns and networks
@@ -489,7 +489,7 @@ def account_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely every account's payments tie it to alerted accounts."""
-    tx = staged(spark, data_dir)
+    tx = payments(spark, data_dir)
     return rs.risk_spread(tx, _alerts(tx).select(F.col("alerted_account").alias("account")))
 
 
@@ -500,8 +500,8 @@ def account_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_priority_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The investigation queue in one order across rules and currencies."""
-    alerts = checkpoint(_alerts(staged(spark, data_dir)))
-    links = nw.undirected_edges(pt.alert_payments(alerts, staged(spark, data_dir)), "sender_account", "alerted_account")
+    alerts = checkpoint(_alerts(payments(spark, data_dir)))
+    links = nw.undirected_edges(pt.alert_payments(alerts, payments(spark, data_dir)), "sender_account", "alerted_account")
     return pi.prioritise(alerts, payments_in_eur(spark, data_dir), nw.connected_components(links))
 
 
