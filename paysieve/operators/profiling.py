@@ -24,7 +24,10 @@ def row_count(df: DataFrame) -> DataFrame:
 def preview(raw: DataFrame, n: int = 10_000) -> DataFrame:
     """The first n landed rows in a repeatable order (a distributed top-n)."""
     order = [F.col(c).asc_nulls_first() for c in ("ingested_at", "source_file", *RAW_COLUMNS)]
-    return raw.orderBy(*order).limit(n)
+    # Tasks first agree on the landing time of the last row, then only send rows up to it.
+    last = raw.select("ingested_at").orderBy(order[0]).limit(n).agg(F.max("ingested_at")).first()[0]
+    early = F.col("ingested_at").isNull() | (F.col("ingested_at") <= F.lit(last))
+    return raw.where(early).orderBy(*order).limit(n)
 
 
 def column_profile(df: DataFrame) -> DataFrame:

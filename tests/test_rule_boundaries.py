@@ -6,9 +6,14 @@ thresholds in the README and were worked out by hand.
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+from decimal import Decimal
+
 import pytest
 
 from paysieve.operators.evaluation import confusion, evaluate, flagged_counts
+from paysieve.operators.patterns import rolling_structuring
 from paysieve.operators.rules import smurfing, structuring
 from paysieve.operators.staging import stage
 from paysieve.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -83,3 +88,18 @@ def test_alerts_are_scored_by_payment(staged):
     found = {r.rule_name: r for r in evaluate(confusion(flagged_counts(staged, *alerts))).collect()}
     got = {name: tuple(r[c] for c in ("true_positives", "false_positives", "false_negatives", "true_negatives")) for name, r in found.items()}
     assert got == {"STRUCTURING": (6, 14, 3, 69), "SMURFING": (3, 16, 6, 67), "ALL_RULES": (6, 30, 3, 53)}
+
+
+def test_sliding_windows_equal_counting_each(spark):
+    # Invented payments of one account, many at the same time and exactly seven days apart.
+    draw = random.Random(8)
+    rows = [(draw.choice(["s1", "s2", "s3", "s4", None]), "r", "Euro", dt.datetime(2025, 3, 3) + dt.timedelta(days=draw.randrange(40), hours=12 * draw.randrange(2)), Decimal(draw.randrange(1, 10100))) for _ in range(120)]
+    schema = "sender_account string, receiver_account string, payment_currency string, transaction_datetime timestamp_ntz, amount decimal(38,9)"
+    expected = set()
+    for start in {r[3] for r in rows}:
+        inside = [r for r in rows if start <= r[3] < start + dt.timedelta(days=7)]
+        senders, total, most = len({r[0] for r in inside} - {None}), sum(r[4] for r in inside), max(r[4] for r in inside)
+        if len(inside) >= 3 and senders >= 3 and total >= 10000 and most <= 10000:
+            expected.add(("r", "Euro", start, len(inside), senders, total, most))
+    found = [tuple(r) for r in rolling_structuring(spark.createDataFrame(rows, schema)).collect()]
+    assert set(found) == expected and len(found) == len(expected) > 3
