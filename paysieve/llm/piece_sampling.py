@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 
 from paysieve.llm.text_hash import _powers, mix, slices
 
-#: Words are cut into lattices of at most so many bytes.
-LATTICE = 48
+#: Sums over the paths of a word of more bytes may be too small for a number.
+LONG = 48
 #: Bytes of text handled at once.
 SLICE = 1_000_000
 #: Probability of a piece by its rank r in the vocabulary, up to a factor: 1 / (r + FLATTEN).
@@ -96,17 +96,12 @@ def vocabulary(model: str) -> Vocabulary:
 
 
 def _chunks(buffer: np.ndarray, text_start: np.ndarray) -> np.ndarray:
-    """Borders of the lattices: before the spaces of each word, between texts, and within long words."""
+    """Borders of the lattices: before the spaces of each word and between texts."""
     space = buffer == 32
     border = np.zeros(len(buffer) + 1, bool)
     border[1:-1] = space[1:] & ~space[:-1]
     border[text_start] = border[-1] = True
-    at = np.flatnonzero(border)
-    extra = np.maximum(np.diff(at) - 1, 0) // LATTICE
-    if extra.any():
-        more = np.repeat(at[:-1], extra) + (np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1) * LATTICE
-        at = np.union1d(at, more)
-    return at
+    return np.flatnonzero(border)
 
 
 def sample_pieces(texts: list[bytes], seeds: np.ndarray, v: Vocabulary, sharpness: float) -> tuple[np.ndarray, np.ndarray]:
@@ -161,10 +156,19 @@ def sample_pieces(texts: list[bytes], seeds: np.ndarray, v: Vocabulary, sharpnes
     paths = np.zeros(len(depth_of))
     paths[node] = 1
     cut = np.searchsorted(depth_of[reached], np.arange(1, int(length.max()) + 2))
+    # With long words, logarithms are kept, and each sum is taken from the greatest of those that it adds.
+    scale = np.zeros(len(depth_of)) if length.max() > LONG else None
     for a, b in zip(cut[:-1], cut[1:]):
         lo, hi = stop[a], stop[b]
-        arc_weight[lo:hi] *= paths[arc_begin[lo:hi]]
+        if scale is None:
+            arc_weight[lo:hi] *= paths[arc_begin[lo:hi]]
+        else:
+            so_far = scale[arc_begin[lo:hi]]
+            greatest = np.maximum.reduceat(so_far, new[a:b] - lo)
+            arc_weight[lo:hi] *= np.exp(so_far - np.repeat(greatest, np.diff(stop[a : b + 1])))
         paths[reached[a:b]] = np.add.reduceat(arc_weight[lo:hi], new[a:b] - lo)
+        if scale is not None:
+            scale[reached[a:b]] = greatest + np.log(paths[reached[a:b]])
     arc_weight /= np.repeat(paths[reached], np.diff(stop))
 
     # Backward: all words of all texts step to the piece before at once.
@@ -197,8 +201,8 @@ def encode_sampled(documents: DataFrame, key: Column, model: str | None = None,
 
     ``key`` seeds each row; rows of equal key and text get equal pieces.
     ``sharpness`` above 1 favours probable segmentations, below 1 levels them.
-    A NULL text has NULL pieces, an empty one none.  Other columns are
-    ignored.  ``model`` is a SentencePiece file that every executor has, by
+    A NULL text has NULL pieces, an empty one none.  Texts and words may be of
+    any length and are never cut before sampling.  Other columns are ignored.  ``model`` is a SentencePiece file that every executor has, by
     default piece_bpe_32k.model in the folder of the variable TOKENIZER_DIR.
     """
     path = _model(model)

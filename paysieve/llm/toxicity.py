@@ -115,8 +115,8 @@ def restore(word: str, model: CharacterModel) -> str:
                 step((context, last), score + (0.0 if c == " " else FILLED), text)
                 if context:
                     step((0, ""), score + model.log(context, 0), (text, " "))
-        # A few best readings are enough and bound the work for a word of any length.
-        paths = after if len(after) <= 40 else dict(sorted(after.items(), key=lambda x: -x[1][0])[:40])
+        # Only the best path to each ending can win, and there are no more endings than contexts, however long the word.
+        paths = after
     text = max(((score + (model.log(context, 0) if context else 0.0), text) for (context, _), (score, text) in paths.items()), key=lambda x: x[0])[1]
     found = []
     while text:

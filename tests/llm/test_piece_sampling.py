@@ -46,3 +46,25 @@ def test_distribution_of_segmentations():
     got = Counter(tuple(x.tolist()) for x in np.split(ids, np.cumsum(count)[:-1]))
     for pieces, p in want.items():
         assert got[pieces] / n == pytest.approx(p / sum(want.values()), abs=0.012)
+
+
+def test_pieces_of_long_words_are_drawn_from_the_whole_word():
+    v = vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    # " the" follows a very long or a short part without spaces; at a fixed distance it is cut in the same proportions.
+    n = 3000
+    shares = []
+    for before in (b"\xe6\x9d\xb1" * 15 + b"ab", b"\xe6\x9d\xb1" * 400 + b"ab"):
+        ids, count = sample_pieces([before + b"information"] * n, np.arange(n).astype(np.uint64) << np.uint64(20), v, 0.5)
+        size = v.length[ids]
+        end = np.cumsum(size) - np.repeat(np.concatenate([[0], np.cumsum(np.add.reduceat(size, np.cumsum(count) - count))[:-1]]), count)
+        last = len(before) + 11
+        shares.append([np.mean(np.bincount(np.repeat(np.arange(n), count), end == last - k, n) > 0) for k in range(1, 12)])
+        assert max(size) > 3 and (np.add.reduceat(size, np.cumsum(count) - count) == last).all()
+    assert shares[0] == pytest.approx(shares[1], abs=0.05)
+    assert max(shares[0]) > 0.05
+
+
+def test_a_long_word_takes_little_memory_and_time(spark):
+    text = "\u6771\u4eac" * 30_000
+    row = decode(encode_sampled(spark.createDataFrame([(1, text)], "doc_id long, text string"), F.col("doc_id"))).first()
+    assert row.decoded == text
