@@ -156,9 +156,11 @@ def sample_pieces(texts: list[bytes], seeds: np.ndarray, v: Vocabulary, sharpnes
     paths = np.zeros(len(depth_of))
     paths[node] = 1
     cut = np.searchsorted(depth_of[reached], np.arange(1, int(length.max()) + 2))
-    # With long words, logarithms are kept, and each sum is taken from the greatest of those that it adds.
-    scale = np.zeros(len(depth_of)) if length.max() > LONG else None
-    for a, b in zip(cut[:-1], cut[1:]):
+    scale = None
+    for at_depth, (a, b) in enumerate(zip(cut[:-1], cut[1:]), 1):
+        if at_depth == LONG + 1:
+            # From here on logarithms are kept, and each sum is taken from the greatest of those that it adds.
+            scale = np.log(np.maximum(paths, np.finfo(float).tiny))
         lo, hi = stop[a], stop[b]
         if scale is None:
             arc_weight[lo:hi] *= paths[arc_begin[lo:hi]]
