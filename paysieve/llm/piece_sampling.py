@@ -52,6 +52,15 @@ class Vocabulary:
     weight: np.ndarray
     kind: np.ndarray
     byte_ids: np.ndarray
+    shelf: np.ndarray
+    widest: int
+
+    def find(self, key: np.ndarray) -> np.ndarray:
+        """Where each hash stands in ``keys``, if it does: looks through those with the same first 18 bits."""
+        at = self.shelf[key >> np.uint64(46)]
+        for _ in range(self.widest):
+            at += self.keys[at] < key
+        return at
 
 
 def _hash(total: np.ndarray, down: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -92,7 +101,11 @@ def vocabulary(model: str) -> Vocabulary:
         longer = start[ids[length[ids] > n]]
         kind[_hash(*sums, longer, longer + n) & np.uint64(len(kind) - 1)] |= 2
     weight = 1 / (rank + FLATTEN)
-    return Vocabulary(table, start, length, keys[order], ids[order], (weight / weight.sum())[order], kind, byte_ids)
+    on_shelf = np.bincount((keys >> np.uint64(46)).astype(np.int64), minlength=1 << 18)
+    # One more key, greater than any, stands for the unknown piece, which is empty and hence never found.
+    keys, ids = np.append(keys[order], np.uint64(2**64 - 1)), np.append(ids[order], pieces.unk_id())
+    weight = np.append((weight / weight.sum())[order], 0)
+    return Vocabulary(table, start, length, keys, ids, weight, kind, byte_ids, np.cumsum(on_shelf) - on_shelf, int(on_shelf.max()))
 
 
 def _chunks(buffer: np.ndarray, text_start: np.ndarray) -> np.ndarray:
@@ -117,78 +130,79 @@ def sample_pieces(texts: list[bytes], seeds: np.ndarray, v: Vocabulary, sharpnes
     # Equal words have equal lattices: one is enough.
     _, first, lattice = np.unique(_hash(total, down, begin, end) + (end - begin).astype(np.uint64), return_index=True, return_inverse=True)
     length = (end - begin)[first]
-    node = np.cumsum(length + 1) - (length + 1)
-    depth = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length) + 1
-    place = np.repeat(begin[first], length) + depth
-    state = np.repeat(node, length) + depth
-    left_after = np.repeat(length, length) - depth + 1
-
-    arc_end, arc_id, arc_weight, found_of = [state], [v.byte_ids[buffer[place - 1]]], [np.full(len(state), BYTE)], []
-    on, n, origin = np.arange(len(state)), 0, place - 1
+    # A node is a place in a word.  Nodes are numbered by depth, so that one step forward is one stretch of numbers.
+    active = np.bincount(length)[::-1].cumsum()[::-1]
+    level = np.concatenate([[0], np.cumsum(active)])
+    rank = np.empty(len(length), np.int64)
+    rank[np.argsort(-length, kind="stable")] = np.arange(len(length))
+    depth = np.arange(level[-1]) - np.repeat(np.cumsum(length + 1) - (length + 1), length + 1)
+    number = level[depth] + np.repeat(rank, length + 1)
+    place = np.repeat(begin[first], length + 1) + depth
+    left_after = np.repeat(length, length + 1) - depth
+
+    on, n = np.flatnonzero(left_after), 0
+    arcs = [(number[on], number[on + 1], 1, v.byte_ids[buffer[place[on]]], BYTE)]
     while len(on):
         # ``on`` are the places whose next n bytes begin some longer piece.
         n += 1
         on = on[left_after[on] >= n]
-        start = origin[on]
-        key = _hash(total, down, start, start + n)
+        key = _hash(total, down, place[on], place[on] + n)
         kind = v.kind[key & np.uint64(len(v.kind) - 1)]
         likely = np.flatnonzero(kind & 1)
-        found = np.minimum(np.searchsorted(v.keys, key[likely]), len(v.keys) - 1)
+        found = v.find(key[likely])
         same = (v.keys[found] == key[likely]) & (v.length[v.ids[found]] == n)
-        found = found[same]
-        arc_end.append(state[on[likely[same]]] - 1 + n)
-        arc_id.append(v.ids[found])
-        arc_weight.append(v.weight[found])
-        found_of.append(len(found))
+        found, at = found[same], on[likely[same]]
+        arcs.append((number[at], number[at + n], n, v.ids[found], v.weight[found]))
         on = on[kind > 1]
-    arc_back = np.repeat(np.arange(n + 1), [len(state), *found_of])
-    arc_back[: len(state)] = 1
-    arc_end, arc_id, arc_weight = map(np.concatenate, (arc_end, arc_id, arc_weight))
+
+    # Arcs are stored by the node they end at; no two of one length end at the same.
+    count = np.zeros(level[-1], np.int64)
+    for _, to, *_ in arcs:
+        count[to] += 1
+    stop = np.cumsum(count)
+    first_arc = stop - count
+    free = first_arc.copy()
+    arc_begin, arc_back, arc_id, arc_weight = np.empty(stop[-1], np.int64), np.empty(stop[-1], np.int64), np.empty(stop[-1], np.int64), np.empty(stop[-1])
+    for source, to, back, piece, weight in arcs:
+        slot = free[to]
+        free[to] += 1
+        arc_begin[slot], arc_back[slot], arc_id[slot], arc_weight[slot] = source, back, piece, weight**sharpness
 
     # Forward: sums of path probabilities, one depth after another.
-    depth_of = np.zeros(int(length.sum() + len(length)), np.int64)
-    depth_of[state] = depth
-    order = np.lexsort((arc_end, depth_of[arc_end]))
-    arc_end, arc_back, arc_id, arc_weight = arc_end[order], arc_back[order], arc_id[order], arc_weight[order] ** sharpness
-    arc_begin = arc_end - arc_back
-    new = np.flatnonzero(np.diff(arc_end, prepend=-1))
-    reached, stop = arc_end[new], np.append(new, len(arc_end))
-    paths = np.zeros(len(depth_of))
-    paths[node] = 1
-    cut = np.searchsorted(depth_of[reached], np.arange(1, int(length.max()) + 2))
+    paths = np.ones(level[-1])
     scale = None
-    for at_depth, (a, b) in enumerate(zip(cut[:-1], cut[1:]), 1):
+    for at_depth, (a, b) in enumerate(zip(level[1:-1], level[2:]), 1):
         if at_depth == LONG + 1:
             # From here on logarithms are kept, and each sum is taken from the greatest of those that it adds.
             scale = np.log(np.maximum(paths, np.finfo(float).tiny))
-        lo, hi = stop[a], stop[b]
+        lo, hi = first_arc[a], stop[b - 1]
         if scale is None:
             arc_weight[lo:hi] *= paths[arc_begin[lo:hi]]
         else:
             so_far = scale[arc_begin[lo:hi]]
-            greatest = np.maximum.reduceat(so_far, new[a:b] - lo)
-            arc_weight[lo:hi] *= np.exp(so_far - np.repeat(greatest, np.diff(stop[a : b + 1])))
-        paths[reached[a:b]] = np.add.reduceat(arc_weight[lo:hi], new[a:b] - lo)
+            greatest = np.maximum.reduceat(so_far, first_arc[a:b] - lo)
+            arc_weight[lo:hi] *= np.exp(so_far - np.repeat(greatest, count[a:b]))
+        paths[a:b] = np.add.reduceat(arc_weight[lo:hi], first_arc[a:b] - lo)
         if scale is not None:
-            scale[reached[a:b]] = greatest + np.log(paths[reached[a:b]])
-    arc_weight /= np.repeat(paths[reached], np.diff(stop))
+            scale[a:b] = greatest + np.log(paths[a:b])
 
     # Backward: all words of all texts step to the piece before at once.
-    share = np.cumsum(arc_weight)
-    first_arc, last_arc = np.zeros(len(depth_of), np.int64), np.zeros(len(depth_of), np.int64)
-    first_arc[reached], last_arc[reached] = new, stop[1:] - 1
     text = np.searchsorted(text_start, begin, "right") - 1
     text_seed, offset = seeds[text], text_start[text]
     chosen = np.full(len(buffer), -1)
-    here, left = node[lattice] + end - begin, end.copy()
+    here, left = number[(np.cumsum(length + 1) - 1)[lattice]], end.copy()
     while len(here):
         draw = (mix(text_seed + (left - offset).astype(np.uint64), 43) >> np.uint64(11)) * 2.0**-53
-        lo, hi = first_arc[here], last_arc[here]
-        below = share[lo] - arc_weight[lo]
-        arc = np.clip(np.searchsorted(share, below + draw * (share[hi] - below), "right"), lo, hi)
+        arc, last = first_arc[here], stop[here] - 1
+        rest = draw * paths[here] - arc_weight[arc]
+        on = np.flatnonzero((rest >= 0) & (arc < last))
+        while len(on):
+            arc[on] += 1
+            rest[on] -= arc_weight[arc[on]]
+            on = on[(rest[on] >= 0) & (arc[on] < last[on])]
         chosen[left - 1] = arc_id[arc]
-        here, left = here - arc_back[arc], left - arc_back[arc]
-        on = depth_of[here] > 0
+        here, left = arc_begin[arc], left - arc_back[arc]
+        on = here >= len(length)
         here, left, text_seed, offset = here[on], left[on], text_seed[on], offset[on]
     count = np.concatenate([[0], np.cumsum(chosen >= 0)])
     return chosen[chosen >= 0], count[text_start + size] - count[text_start]
