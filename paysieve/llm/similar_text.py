@@ -31,7 +31,7 @@ CLASSES = 24
 #: Texts that share a class are compared in blocks of about so many texts and shingles.
 BLOCK = 2048
 BLOCK_SHINGLES = 1 << 21
-#: Rows of needed document ids that may be broadcast (8 bytes each).
+#: Hashes of needed document ids that may be broadcast (8 bytes each); beyond that the texts are shuffled.
 BROADCAST_ROWS = 4_000_000
 
 
@@ -61,8 +61,11 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     return found
 
 
-def class_keys(members: np.ndarray) -> np.ndarray:
-    """Keys of the parity classes of a set, for its own size band and the next one."""
+def class_keys(members: np.ndarray, every_class: bool = False) -> np.ndarray:
+    """Keys of the parity classes of a set, for its own size band and the next one.
+
+    There is one class more than linked sets can differ in, so one is the same in both.
+    """
     own = int(np.searchsorted(_BAND_START, len(members), "right")) - 1
     keys = []
     for band in (own, own + 1):
@@ -76,7 +79,7 @@ def class_keys(members: np.ndarray) -> np.ndarray:
         number = (value >> np.uint64(32)) % np.uint64(classes)
         if rounds > 1:
             number += np.repeat(np.arange(rounds, dtype=np.uint64) * np.uint64(classes), len(members))
-        used = number < max(CLASSES, rounds * classes if rounds > 1 else 0)
+        used = number < (rounds * classes if rounds > 1 or every_class else CLASSES)
         order = np.argsort(number[used], kind="stable")
         number, value = number[used][order], value[used][order]
         if len(number):
@@ -178,20 +181,23 @@ def set_number(members: np.ndarray) -> int | None:
     return int(mix(mix(members, 9).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(members))).astype(np.int64)[0])
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        for start, texts in slices(b["text"]):
-            sets = shingle_sets(texts)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *(b[c][start : start + len(texts)] for c in ("doc_id", "text_hash")),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([set_number(s) for s in sets], pa.int64()),
-                    pa.array([class_keys(s).astype(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
-                    pa.array([sketch(s) for s in sets], pa.binary()),
-                ],
-                ["doc_id", "text_hash", "n_shingles", "node", "keys", "sketch"],
-            )
+def _describe(every_class: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for start, texts in slices(b["text"]):
+                sets = shingle_sets(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(b[c][start : start + len(texts)] for c in ("doc_id", "text_hash")),
+                        pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array([set_number(s) for s in sets], pa.int64()),
+                        pa.array([class_keys(s, every_class).astype(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                        pa.array([sketch(s) for s in sets], pa.binary()),
+                    ],
+                    ["doc_id", "text_hash", "n_shingles", "node", "keys", "sketch"],
+                )
+
+    return run
 
 
 def _own_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,27 +268,36 @@ def candidates(sets: DataFrame) -> DataFrame:
     return shared.where("size = 2").select("a", "b", F.lit(None).cast("long").alias("cell")).union(compared).distinct()
 
 
-def similar_groups(documents: DataFrame) -> DataFrame:
+def similar_groups(documents: DataFrame, every_class: bool = False) -> DataFrame:
     """Groups of texts linked by a shingle similarity of at least 0.8, directly or through others.
 
     Returns one row for each input row: doc_id, n_shingles (distinct runs of
     five lower-cased words; a shorter text is one run), component_id, the
     smallest doc_id of the group, and text_hash, xxhash64 of the text.  Exact copies are in one group.  Texts that
     are NULL or hold no words have no shingles and stand alone, and so do rows
-    of equal doc_id with unlike texts.  Other columns are ignored.
+    of equal doc_id with unlike texts.  Texts may be of any length.  Other
+    columns are ignored.
+
+    By default 24 classes of each set are looked up, and a pair at the very
+    threshold stays unfound with a probability of 0.00002 unless other texts
+    connect it.  ``every_class`` looks up all, for about one key for every two
+    words of text; then a link is as unlikely to be missed as two hashes are to be alike.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    described = checkpoint(hashed.mapInArrow(_describe, f"doc_id {id_type}, text_hash long, n_shingles long, node long, keys array<long>, sketch binary"))
+    described = checkpoint(hashed.mapInArrow(_describe(every_class), f"doc_id {id_type}, text_hash long, n_shingles long, node long, keys array<long>, sketch binary"))
     found = checkpoint(candidates(described.where("node is not null").drop("doc_id", "text_hash").dropDuplicates(["node"])))
 
     needed = found.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct()
-    sources = checkpoint(described.join(needed, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    # Ids of any type are told apart by 8 bytes; if two are alike, one more set is read in vain.
+    sources = described.join(needed, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    sources = checkpoint(sources.select(F.xxhash64("doc_id").alias("source")).distinct())
     if sources.count() <= BROADCAST_ROWS:
         sources = F.broadcast(sources)
     # A doc_id may occur with several texts; each of them then brings its own set.
-    members = texts.join(sources.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_own_sets, "node long, members binary")
+    wanted = texts.withColumn("source", F.xxhash64("doc_id")).join(sources, "source", "left_semi")
+    members = wanted.mapInArrow(_own_sets, "node long, members binary")
     members = checkpoint(members.dropDuplicates(["node"]))
     of_pairs = (
         found.where("b is not null")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from paysieve.llm.similar_text import similar_groups
+import numpy as np
+
+from paysieve.llm.similar_text import class_keys, linked, similar_groups
 
 
 def shingles(text):
@@ -60,6 +62,22 @@ def test_equals_brute_force(spark):
     assert sorted(tuple(x)[:3] for x in got.collect()) == brute_force(rows)
 
 
+def test_every_class_finds_all_pairs_at_the_threshold():
+    draw = np.random.default_rng(3)
+    for size in [5, 9, 14, 45, 90, 198, 450, 2700] * 40:
+        both, only = 8 * size // 9, size - 8 * size // 9
+        members = draw.integers(0, 2**64, both + 2 * only, np.uint64, endpoint=False)
+        x, y = np.sort(members[: both + only]), np.sort(np.delete(members, np.s_[both : both + only]))
+        if linked(x, y):
+            assert np.intersect1d(class_keys(x, True), class_keys(y, True)).size
+
+
+def test_every_class_gives_the_same_groups(spark):
+    rows = made_up_rows()[::2]
+    got = similar_groups(spark.createDataFrame([(str(d), t) for d, t in rows], "doc_id string, text string"), every_class=True)
+    assert sorted(tuple(x)[:3] for x in got.collect()) == brute_force([(str(d), t) for d, t in rows])
+
+
 def test_repeated_ids_and_empty_table(spark):
     rows = [(1, "a b c d e f g"), (1, "p q r s t u v"), (0, "a b c d e f g"), (None, "p q r s t u v")]
     got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
