@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 DATE_LAYOUT = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 TIME_LAYOUT = r"^\d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?\z"
 DECIMAL_LAYOUT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+# A valid time of day that is written in full already.
+FULL_TIME = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 INTEGER_LAYOUT = r"^[+-]?\d+\z"
 
 # A fixed day used to validate a time of day on its own.
@@ -38,8 +40,8 @@ def _time_of_day(t: Column) -> Column:
 
 def parse_time(text: Column | str) -> Column:
     """``H:M:S`` (hour 0-23, minute and second 0-59, optional fraction) as ``HH:mm:ss``."""
-    ts = _time_of_day(_col(text))
-    return F.substring(ts.cast("string"), 12, 8)
+    t = _col(text)
+    return F.when(t.rlike(FULL_TIME), t).otherwise(F.substring(_time_of_day(t).cast("string"), 12, 8))
 
 
 def parse_datetime(date_text: Column | str, time_text: Column | str) -> Column:

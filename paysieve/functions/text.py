@@ -22,6 +22,11 @@ def strip_ws(col: Column | str) -> Column:
 
     ``F.trim`` without a character set removes only ASCII spaces, which
     leaves tabs and no-break spaces around account numbers.
+
+    Trimming with a character set looks at every character of the text.  Most
+    texts begin and end with a visible ASCII character and are returned as they are.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.btrim(c, F.lit(WHITE_SPACE))
+    last = F.substring(c, -1, 1)
+    bare = (c >= "!") & (c < "\x7f") & (last >= "!") & (last < "\x7f")
+    return F.when(bare, c).otherwise(F.btrim(c, F.lit(WHITE_SPACE)))
