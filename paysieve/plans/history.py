@@ -3,11 +3,10 @@
 A payment's load day is the UTC date it was landed.  The history state of an
 alert key after load day D is a function of the rows loaded on or before D:
 when it first qualified, whether it qualifies now, its measures, and the
-last day any of those changed.  Each merge recomputes that state only for
-the keys touched by the newly loaded days, using cumulative per-day
-aggregates (partitioned by alert key, so a window holds one row per load day
-of one weekly group), and writes a new history version in which untouched
-keys are carried over.  Alerts are never deleted: a key that stops
+last day any of those changed.  Payments are parsed once.  Each merge reads the
+weeks touched by the newly loaded days, shuffles their payments once for each
+rule, by weekly group, and adds them up by load day there.  It writes a new
+history version in which keys without new payments are carried over.  Alerts are never deleted: a key that stops
 qualifying is kept as withdrawn.  Merging a day that is already merged does
 nothing.
 """
@@ -21,7 +20,7 @@ from paysieve.functions import hour_span, utc_date, week_start
 from paysieve.operators import rules as ru
 from paysieve.operators import staging as st
 from paysieve.sources.tables import read_raw_payments
-from paysieve.storage import run_folder
+from paysieve.storage import run_folder, save_table
 
 HISTORY_KEY = ["rule_name", "alerted_account", "related_account", "period_start", "payment_currency"]
 HISTORY_COLUMNS = HISTORY_KEY + [
@@ -46,10 +45,6 @@ def loaded_rule_input(raw: DataFrame) -> DataFrame:
     )
 
 
-def _first_seen(keys: list[str], col: str) -> Column:
-    return F.min("load_day").over(Window.partitionBy(*keys, col))
-
-
 def _state(rows: DataFrame, rule: str) -> DataFrame:
     """Final history state per alert key of one rule, from the rows given."""
     if rule == ru.STRUCTURING:
@@ -58,14 +53,17 @@ def _state(rows: DataFrame, rule: str) -> DataFrame:
     else:
         keys = ["sender_account", "receiver_account", "period_start", "payment_currency"]
         distinct_col, distinct_name, thresholds = "transaction_date", "active_days", ru.SMURFING_DEFAULTS
-    marked = rows.withColumn("_first", _first_seen(keys, distinct_col))
+    # All later steps work within a weekly group, so they need no further shuffle.
+    placed = rows.select(*dict.fromkeys([*keys, distinct_col, "load_day", "amount", "transaction_datetime"])).repartition(*keys)
+    first_seen = F.row_number().over(Window.partitionBy(*keys, distinct_col).orderBy("load_day")) == 1
+    marked = placed.withColumn("_new", (first_seen & F.col(distinct_col).isNotNull()).cast("int"))
     daily = marked.groupBy(*keys, "load_day").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("amount").alias("s"),
         F.max("amount").alias("mx"),
         F.min("transaction_datetime").alias("t0"),
         F.max("transaction_datetime").alias("t1"),
-        F.count_distinct(F.when(F.col("_first") == F.col("load_day"), F.col(distinct_col))).alias("new_distinct"),
+        F.sum("_new").alias("new_distinct"),
     )
     upto = Window.partitionBy(*keys).orderBy("load_day").rowsBetween(Window.unboundedPreceding, 0)
     cum = daily.select(
@@ -105,14 +103,11 @@ def _state(rows: DataFrame, rule: str) -> DataFrame:
     )
 
 
-def _touched(rows: DataFrame, new_rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of every group that received a row in ``new_rows`` (NULL keys match)."""
-    touched = new_rows.select(*keys).dropDuplicates()
-    cond = None
-    for k in keys:
-        c = rows[k].eqNullSafe(touched[k])
-        cond = c if cond is None else cond & c
-    return rows.join(touched, cond, "left_semi")
+def _touched_weeks(rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Rows of every week that received a row in ``new_rows`` (NULL weeks match)."""
+    # One row per calendar week.
+    weeks = F.broadcast(new_rows.select(F.col("period_start").alias("_week")).distinct())
+    return rows.join(weeks, F.col("period_start").eqNullSafe(F.col("_week")), "left_semi")
 
 
 def current_history(spark: SparkSession, state_dir: str) -> tuple[DataFrame | None, str | None]:
@@ -125,17 +120,21 @@ def current_history(spark: SparkSession, state_dir: str) -> tuple[DataFrame | No
 
 def merge_through(raw: DataFrame, state_dir: str, through_day) -> None:
     """Merge every load day up to ``through_day`` into the stored history."""
-    spark = raw.sparkSession
+    _merge_rows(loaded_rule_input(raw), state_dir, through_day)
+
+
+def _merge_rows(loaded: DataFrame, state_dir: str, through_day) -> None:
+    spark = loaded.sparkSession
     history, last = current_history(spark, state_dir)
     if last is not None and last >= through_day.isoformat():
         return
-    rows = loaded_rule_input(raw).where(F.col("load_day") <= F.lit(through_day))
-    new_rows = rows if last is None else rows.where(F.col("load_day") > F.lit(last).cast("date"))
-    s_keys = ["receiver_account", "period_start", "payment_currency"]
-    m_keys = ["sender_account", "receiver_account", "period_start", "payment_currency"]
-    fresh = _state(_touched(rows, new_rows, s_keys), ru.STRUCTURING).unionByName(
-        _state(_touched(rows, new_rows, m_keys), ru.SMURFING)
-    )
+    rows = loaded.where(F.col("load_day") <= F.lit(through_day))
+    if last is not None:
+        rows = _touched_weeks(rows, rows.where(F.col("load_day") > F.lit(last).cast("date")))
+    fresh = _state(rows, ru.STRUCTURING).unionByName(_state(rows, ru.SMURFING))
+    if last is not None:
+        # Other groups of these weeks got no new payment and keep their state.
+        fresh = fresh.where(F.col("last_changed_on") > F.lit(last).cast("date"))
     if history is not None:
         cond = None
         for k in HISTORY_KEY:
@@ -160,9 +159,11 @@ def merge_history(raw: DataFrame, state_dir: str, days_per_merge: int = 60) -> D
         ))
     import datetime as dt
 
+    columns = ["sender_account", "receiver_account", "period_start", "payment_currency", "transaction_date", "transaction_datetime", "amount", "load_day"]
+    loaded = save_table(loaded_rule_input(raw).select(*columns), run_folder(spark, "loaded_payments"))
     day = bounds.lo + dt.timedelta(days=days_per_merge - 1)
     while True:
-        merge_through(raw, state_dir, min(day, bounds.hi))
+        _merge_rows(loaded, state_dir, min(day, bounds.hi))
         if day >= bounds.hi:
             break
         day += dt.timedelta(days=days_per_merge)
