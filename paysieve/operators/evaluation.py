@@ -100,6 +100,30 @@ def flagged_counts(
     )
 
 
+def group_counts(pairs: DataFrame, alerted_receivers: DataFrame, alerted_pairs: DataFrame) -> DataFrame:
+    """The rows of ``flagged_counts`` from the weekly groups that alerts are raised for.
+
+    ``pairs`` comes from ``rules.pair_weeks`` and the others from
+    ``rules.alerted_groups``.  Groups carry their payments by label, so only
+    alerted pairs have to meet alerted receivers.  Labels other than 0 and 1
+    are counted together as NULL.
+    """
+    labels = {"1": "illicit", "0": "normal", "NULL": "payments - illicit - normal"}
+    receivers, senders = alerted_receivers.dropna(subset=STRUCTURING_JOIN), alerted_pairs.dropna(subset=SMURFING_JOIN)
+    parts = {"a": pairs, "s": receivers, "m": senders, "b": senders.join(receivers.select(*STRUCTURING_JOIN), STRUCTURING_JOIN, "left_semi")}
+    one = None
+    for name, part in parts.items():
+        sums = part.agg(*(F.coalesce(F.sum(F.expr(value)), F.lit(0)).alias(f"{name}{i}") for i, value in enumerate(labels.values())))
+        one = sums if one is None else one.crossJoin(sums)  # every part is one row
+    cells = [
+        f"{flags}, {label}, {count.format(i=i)}"
+        for i, label in enumerate(labels)
+        for flags, count in (("1L, 1L", "b{i}"), ("1L, 0L", "s{i} - b{i}"), ("0L, 1L", "m{i} - b{i}"), ("0L, 0L", "a{i} - s{i} - m{i} + b{i}"))
+    ]
+    counts = one.select(F.expr(f"stack({len(cells)}, {', '.join(cells)}) as (structuring_alerted, smurfing_alerted, is_laundering, payments)"))
+    return counts.where("payments > 0").withColumn("is_laundering", F.col("is_laundering").cast("bigint"))
+
+
 def _per_rule(counts: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Reshape flag counts to one row per rule (plus ALL_RULES = either flag)."""
     return counts.select(

@@ -3,14 +3,13 @@
 Both rules aggregate staged payments with a positive amount per calendar week
 (Monday to Sunday) and payment currency, never adding amounts across
 currencies.  A rule is a value: a name, grouping keys, thresholds and a
-reason.  Labels are dropped before a rule sees the data, so they can never
-influence an alert.
-
-Scale notes: each activity table is one ``groupBy`` whose distinct count is
-planned by Catalyst as a two-level aggregation, first shuffled on the group
-keys plus the distinct column.  A hot receiving account is therefore spread
-over many tasks by sender, and partial aggregation collapses its rows on the
-map side before any exchange.
+reason.  Thresholds only bound measures that labels have no part in, so labels
+can never influence an alert.
+
+Scale notes: payments are shuffled once, into one row per pair, week and
+currency, and receivers are added up from these rows.  A hot receiving account
+is therefore spread over many tasks by sender, and partial aggregation
+collapses its rows on the map side before any exchange.
 """
 
 from __future__ import annotations
@@ -118,12 +117,44 @@ def threshold_columns_condition(prefix: str = "") -> Column:
     return cond
 
 
-def rule_input(tx: DataFrame) -> DataFrame:
-    """Payments a rule may see: positive amounts, week added, labels removed."""
-    return (
-        tx.where(F.col("amount") > 0)
-        .drop("is_laundering", "transaction_pattern")
-        .withColumn("period_start", week_start("transaction_date"))
+def pair_weeks(tx: DataFrame) -> DataFrame:
+    """One row per ordered pair, week and currency, which both rules and their scores start from.
+
+    ``payments``, ``illicit`` and ``normal`` count all payments by label and only
+    serve to score alerts.  Everything else is measured on positive amounts, and
+    ``transaction_count`` is 0 where there are none.  The days of a week fit into
+    seven bits, so all measures take a single shuffle of the payments.
+    """
+    paid = F.col("amount") > 0
+
+    def of_paid(value: Column | str) -> Column:
+        return F.when(paid, F.col(value) if isinstance(value, str) else value)
+
+    label = F.col("is_laundering") if "is_laundering" in tx.columns else F.lit(None).cast("bigint")
+    day = F.expr("shiftleft(1, weekday(transaction_date))")
+    return tx.groupBy("sender_account", "receiver_account", week_start("transaction_date").alias("period_start"), "payment_currency").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(label == 1).alias("illicit"),
+        F.count_if(label == 0).alias("normal"),
+        F.count_if(paid).alias("transaction_count"),
+        F.bit_count(F.coalesce(F.bit_or(of_paid(day)), F.lit(0))).cast("bigint").alias("active_days"),
+        F.sum(of_paid("amount")).cast(MONEY).alias("total_amount"),
+        F.min(of_paid("amount")).alias("min_individual_amount"),
+        F.max(of_paid("amount")).alias("max_individual_amount"),
+        F.min(of_paid("transaction_datetime")).alias("first_transaction_datetime"),
+        F.max(of_paid("transaction_datetime")).alias("last_transaction_datetime"),
+    )
+
+
+def receiver_weeks(pairs: DataFrame) -> DataFrame:
+    """The rows of ``pair_weeks`` added up per receiver, week and currency, with the number of senders."""
+    sums = ("payments", "illicit", "normal", "transaction_count")
+    return pairs.groupBy(*RECEIVER_WEEK_KEYS).agg(
+        *(F.sum(c).alias(c) for c in sums),
+        F.count_if(F.col("sender_account").isNotNull() & (F.col("transaction_count") > 0)).alias("distinct_senders"),
+        F.sum("total_amount").cast(MONEY).alias("total_amount"),
+        *(F.min(c).alias(c) for c in ("min_individual_amount", "first_transaction_datetime")),
+        *(F.max(c).alias(c) for c in ("max_individual_amount", "last_transaction_datetime")),
     )
 
 
@@ -132,29 +163,25 @@ def _average(total: str = "total_amount", count: str = "transaction_count") -> C
     return (F.col(total) / F.col(count)).cast(MONEY)
 
 
-def _shared_measures() -> list[Column]:
-    return [
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("amount").cast(MONEY).alias("total_amount"),
-        F.min("amount").alias("min_individual_amount"),
-        F.max("amount").alias("max_individual_amount"),
-        F.min("transaction_datetime").alias("first_transaction_datetime"),
-        F.max("transaction_datetime").alias("last_transaction_datetime"),
-    ]
+def receiver_measures(pairs: DataFrame) -> DataFrame:
+    """Weekly incoming activity per receiver and currency from ``pair_weeks``, with payments by label."""
+    return receiver_weeks(pairs).where(F.col("transaction_count") > 0).withColumn("average_amount", _average())
+
+
+def pair_measures(pairs: DataFrame) -> DataFrame:
+    """Weekly activity per pair and currency from ``pair_weeks``, with payments by label."""
+    span = hour_span("first_transaction_datetime", "last_transaction_datetime")
+    return pairs.where(F.col("transaction_count") > 0).withColumn("average_amount", _average()).withColumn("activity_span_hours", span)
 
 
 def receiver_activity(tx: DataFrame) -> DataFrame:
     """Weekly incoming activity per receiver and payment currency."""
-    agg = rule_input(tx).groupBy(*RECEIVER_WEEK_KEYS).agg(
-        *_shared_measures(),
-        F.count_distinct("sender_account").alias("distinct_senders"),
-    )
-    return agg.select(
+    return receiver_measures(pair_weeks(tx)).select(
         *RECEIVER_WEEK_KEYS,
-        F.col("transaction_count").cast("bigint"),
-        F.col("distinct_senders").cast("bigint"),
+        "transaction_count",
+        "distinct_senders",
         "total_amount",
-        _average().alias("average_amount"),
+        "average_amount",
         "min_individual_amount",
         "max_individual_amount",
         "first_transaction_datetime",
@@ -164,17 +191,13 @@ def receiver_activity(tx: DataFrame) -> DataFrame:
 
 def pair_activity(tx: DataFrame) -> DataFrame:
     """Weekly activity per ordered sender-receiver pair and payment currency."""
-    agg = rule_input(tx).groupBy(*PAIR_WEEK_KEYS).agg(
-        *_shared_measures(),
-        F.count_distinct("transaction_date").alias("active_days"),
-    )
-    return agg.select(
+    return pair_measures(pair_weeks(tx)).select(
         *PAIR_WEEK_KEYS,
-        F.col("transaction_count").cast("bigint"),
-        F.col("active_days").cast("bigint"),
-        hour_span("first_transaction_datetime", "last_transaction_datetime").alias("activity_span_hours"),
+        "transaction_count",
+        "active_days",
+        "activity_span_hours",
         "total_amount",
-        _average().alias("average_amount"),
+        "average_amount",
         "min_individual_amount",
         "max_individual_amount",
         "first_transaction_datetime",
@@ -182,6 +205,12 @@ def pair_activity(tx: DataFrame) -> DataFrame:
     )
 
 
+def alerted_groups(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The groups of ``pair_weeks`` that raise a structuring or a smurfing alert, with payments by label."""
+    receivers = receiver_measures(pairs).where(threshold_condition(STRUCTURING_DEFAULTS))
+    return receivers, pair_measures(pairs).where(threshold_condition(SMURFING_DEFAULTS))
+
+
 def _id_part(c: str) -> Column:
     return F.col(c)
 

@@ -14,7 +14,7 @@ from paysieve.operators import reporting as rp
 from paysieve.operators import rules as ru
 from paysieve.operators import staging as st
 from paysieve.sources.tables import read_raw_payments
-from paysieve.storage import publish
+from paysieve.storage import checkpoint, publish, run_folder, save_table
 
 RELATIONS = (
     "stg_transactions",
@@ -33,16 +33,27 @@ def publish_staged(raw: DataFrame) -> DataFrame:
     return publish(st.stage(raw), "stg_transactions")
 
 
-def publish_alerts(tx: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def store_groups(tx: DataFrame) -> DataFrame:
+    """The weekly groups that rules and scores start from, stored for one run."""
+    return save_table(ru.pair_weeks(tx), run_folder(tx.sparkSession, "pair_weeks"))
+
+
+def alerted(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The receivers and pairs that raise an alert, found once."""
+    receivers, senders = ru.alerted_groups(pairs)
+    return checkpoint(receivers), checkpoint(senders)
+
+
+def publish_alerts(receivers: DataFrame, senders: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Structuring alerts, smurfing alerts and both in one table, each under its own name."""
-    structuring = publish(ru.structuring(tx), "rule_structuring")
-    smurfing = publish(ru.smurfing(tx), "rule_smurfing")
+    structuring = publish(ru.structuring_from_activity(receivers), "rule_structuring")
+    smurfing = publish(ru.smurfing_from_activity(senders), "rule_smurfing")
     return structuring, smurfing, publish(ru.combine_alerts(structuring, smurfing), "alerts")
 
 
-def publish_evaluation(tx: DataFrame, structuring: DataFrame, smurfing: DataFrame) -> DataFrame:
+def publish_evaluation(pairs: DataFrame, receivers: DataFrame, senders: DataFrame) -> DataFrame:
     """The score of each rule against the labels, as ``rule_evaluation``."""
-    counts = ev.flagged_counts(tx, structuring, smurfing)
+    counts = ev.group_counts(pairs, receivers, senders)
     return publish(ev.evaluate(ev.confusion(counts)), "rule_evaluation")
 
 
@@ -57,8 +68,10 @@ def publish_summary(evaluation: DataFrame, alerts: DataFrame) -> DataFrame:
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every relation of the screening; returns the size of each, read back by name."""
     tx = publish_staged(read_raw_payments(spark, data_dir))
-    structuring, smurfing, alerts = publish_alerts(tx)
-    publish_summary(publish_evaluation(tx, structuring, smurfing), alerts)
+    pairs = store_groups(tx)
+    groups = alerted(pairs)
+    alerts = publish_alerts(*groups)[2]
+    publish_summary(publish_evaluation(pairs, *groups), alerts)
     sizes = None
     for name in RELATIONS:
         view = spark.table(name)
