@@ -446,7 +446,7 @@ def baseline_deviation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert volume and detection quality for every stored rule setting."""
-    return th.sweep(payments(spark, data_dir), read_rule_thresholds(spark, data_dir))
+    return th.sweep(pair_weeks(spark, data_dir), read_rule_thresholds(spark, data_dir))
 
 
 def threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,7 +456,7 @@ def threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's score of the setting that was best before it."""
-    return bt.backtest(payments(spark, data_dir), read_rule_thresholds(spark, data_dir))
+    return bt.backtest(pair_weeks(spark, data_dir), read_rule_thresholds(spark, data_dir))
 
 
 # ---------------------------------------------------------------- patterns and networks
