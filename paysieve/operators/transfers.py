@@ -35,6 +35,11 @@ def usable(transfers: DataFrame) -> DataFrame:
     return transfers.where((F.col("amount") > 0) & (F.col("sender_account") != F.col("receiver_account")) & known)
 
 
+def _few(df: DataFrame, most: int = 100_000) -> DataFrame:
+    """Stored ``df``, sent to every task if it has few rows, so that a join doesn't shuffle the other side for them."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
 def layering_chains(transfers: DataFrame, least: int = 3) -> DataFrame:
     """Money passed on through at least ``least`` payments, one row for each chain.
 
@@ -47,16 +52,20 @@ def layering_chains(transfers: DataFrame, least: int = 3) -> DataFrame:
         F.min_by("first", "first.line_id").alias("first"), F.min_by("second", F.struct("second.transaction_datetime", "second.line_id")).alias("next")
     )
     pairs = checkpoint(pairs)
+    followed = pairs.select(F.col("line_id").alias("id"), F.lit(True).alias("more"))
+    pairs = checkpoint(pairs.join(followed, F.col("next.line_id") == F.col("id"), "left").drop("id").fillna(False, ["more"]))
     starts = pairs.join(pairs.select(F.col("next.line_id").alias("line_id")), "line_id", "left_anti")
-    growing = starts.select("first", F.col("next").alias("last"), F.array("line_id", "next.line_id").alias("line_ids"))
-    steps, finished = pairs.select(F.col("line_id").alias("at"), "next"), []
+    growing = starts.select("first", F.col("next").alias("last"), F.array("line_id", "next.line_id").alias("line_ids"), "more")
+    steps, finished = pairs.select(F.col("line_id").alias("at"), "next", "more"), []
     while True:
         # Time only moves forward, so every chain ends.
-        grown = checkpoint(growing.join(steps, F.col("last.line_id") == F.col("at"), "left").drop("at"))
-        finished.append(grown.where("next is null").select("first", "last", "line_ids"))
-        growing = grown.where("next is not null").select("first", F.col("next").alias("last"), F.array_append("line_ids", F.col("next.line_id")).alias("line_ids"))
-        if growing.isEmpty():
+        growing = checkpoint(growing)
+        finished.append(growing.where("not more").drop("more"))
+        on = growing.where("more")
+        if on.isEmpty():
             break
+        grown = _few(on).drop("more").join(steps, F.col("last.line_id") == F.col("at"))
+        growing = grown.select("first", F.col("next").alias("last"), F.array_append("line_ids", F.col("next.line_id")).alias("line_ids"), "more")
     return reduce(DataFrame.unionAll, finished).where(F.size("line_ids") >= least).select(
         F.col("first.line_id").alias("first_line_id"),
         "line_ids",
@@ -84,16 +93,18 @@ def circular_flows(transfers: DataFrame) -> DataFrame:
     way = steps.select("first", F.col("next").alias("last"), F.array("next.line_id", "at").alias("back"))
     onward = steps.select("at", "next")
     seen, loops = [], []
+    way = checkpoint(way)
     while True:
-        way = checkpoint(way)
         seen.append(way.select(F.col("first.line_id").alias("start"), F.col("last.line_id").alias("end")))
         closed = F.col("last.receiver_account") == F.col("first.sender_account")
         loops.append(way.where(closed))
         found = reduce(DataFrame.unionAll, loops).groupBy(F.col("first.line_id").alias("start")).agg(F.min("last.transaction_datetime").alias("returned"))
-        open_ways = way.where(~closed).join(onward, F.col("last.line_id") == F.col("at")).select("first", F.col("next").alias("last"), F.concat(F.array("next.line_id"), "back").alias("back"))
+        open_ways = _few(way.where(~closed)).join(onward, F.col("last.line_id") == F.col("at")).select("first", F.col("next").alias("last"), F.concat(F.array("next.line_id"), "back").alias("back"))
         best = open_ways.groupBy(F.col("first.line_id").alias("start"), F.col("last.line_id").alias("end")).agg(F.min_by(F.struct("first", "last", "back"), "back").alias("way"))
         timely = best.join(found, "start", "left").where("returned is null or way.last.transaction_datetime <= returned")
-        way = timely.join(reduce(DataFrame.unionAll, seen), ["start", "end"], "left_anti").select("way.*")
+        way = checkpoint(timely)
+        known = _few(way.select("start", "end")).join(reduce(DataFrame.unionAll, seen), ["start", "end"])
+        way = checkpoint(way.join(known, ["start", "end"], "left_anti").select("way.*"))
         if way.isEmpty():
             break
     first_back = Window.partitionBy("first.line_id").orderBy("last.transaction_datetime", "last.line_id", F.size("back"), "back")

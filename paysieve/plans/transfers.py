@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paysieve.operators import transfers as tr
 from paysieve.sources.tables import read_transfer_lines
-from paysieve.storage import publish
+from paysieve.storage import publish, publish_folder, run_folder, save_table
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +53,11 @@ def screen_transfers(lines: DataFrame) -> DataFrame:
     """
     reasons = F.concat_ws(",", *(F.when(condition, F.lit(name)) for name, condition in unusable_reasons().items()))
     all_lines = tr.stage_transfers(lines, keep=("source_file", "line_no", "ingested_at")).withColumn("reasons", reasons)
-    staged = publish(all_lines.where("reasons = ''").drop("reasons"), "stg_transfers")
-    publish(all_lines.where("reasons != ''"), "quarantined_transfers")
+    # Lines are parsed once; each is in one of the two tables.
+    path = run_folder(lines.sparkSession, "checked_transfers")
+    stored = save_table(all_lines, path)
+    staged = publish_folder(lines.sparkSession, path, "stg_transfers", tuple(stored.drop("reasons").columns), "reasons = ''")
+    publish(stored.where("reasons != ''"), "quarantined_transfers")
     chains = publish(tr.layering_chains(staged), "transfer_chains")
     loops = publish(tr.circular_flows(staged), "transfer_loops")
 

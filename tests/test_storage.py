@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from paysieve.plans import jobs
 from paysieve.sources.tables import read_raw_payments
+from paysieve.storage import publish_folder
 
 
 def test_payments_are_stored_once_for_each_input(spark, small_dir, tmp_path):
@@ -23,3 +24,11 @@ def test_payments_are_stored_once_for_each_input(spark, small_dir, tmp_path):
     assert jobs.payments(spark, str(tmp_path)).count() == 107
     assert folders(jobs.payments(spark, str(tmp_path))).isdisjoint(first)
     assert jobs.payments(spark, small_dir).agg(F.count("*")).first()[0] == raw.count()
+
+
+def test_parts_of_one_stored_table_are_published(spark, tmp_path):
+    path = str(tmp_path / "checked")
+    spark.createDataFrame([(1, ""), (2, "no_sender"), (3, "")], "id long, reasons string").write.parquet(path)
+    found = publish_folder(spark, path, "valid_part", ("id",), "reasons = ''")
+    assert sorted(tuple(r) for r in found.collect()) == [(1,), (3,)]
+    assert sorted(tuple(r) for r in spark.table("valid_part").collect()) == [(1,), (3,)]

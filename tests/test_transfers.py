@@ -169,3 +169,13 @@ def test_forwarding_alerts_survive_a_stop(spark, small_dir, tmp_path):
         expected.add((line, p.receiver_account, q[0], p.payment_currency, p.transaction_datetime, q[4], p.amount, q[5]))
     assert {tuple(r) for r in found} == expected and len(found) == len(expected) > 0
     assert spark.read.parquet(f"{tmp_path}/out/late").count() == tr.usable(staged).count() - len(taken)
+
+
+def test_few_ways_do_not_shuffle_all_steps(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        steps, ways = spark.range(1000), spark.range(10)
+        plans = [tr._few(ways, most).join(steps, "id")._jdf.queryExecution().sparkPlan().toString() for most in (10, 9)]
+        assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
