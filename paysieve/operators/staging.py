@@ -110,9 +110,8 @@ def validate(raw: DataFrame) -> DataFrame:
     return staged.withColumn("reasons", F.array_join(validation_failures(), ","))
 
 
-def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw payments into (clean staged rows, quarantined raw rows with reasons)."""
-    checked = validate(raw)
-    clean = checked.where(F.col("reasons") == "").select(*STAGED_COLUMNS)
-    quarantine = checked.where(F.col("reasons") != "").select(*RAW_COLUMNS, "source_file", "reasons")
-    return clean, quarantine
+def checked(raw: DataFrame) -> DataFrame:
+    """Every payment once: staged if it is valid, else as landed, with its reasons."""
+    valid = F.col("reasons") == ""
+    staged = [F.when(valid, F.col(c)).alias(c) for c in STAGED_COLUMNS]
+    return validate(raw).select(*staged, *(F.when(~valid, F.col(c)).alias(c) for c in (*RAW_COLUMNS, "source_file")), "reasons")

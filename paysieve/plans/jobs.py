@@ -36,9 +36,9 @@ from paysieve.operators import sampling as sa
 from paysieve.operators import staging as st
 from paysieve.operators import thresholds as th
 from paysieve.plans.published import alerted, publish_alerts, publish_evaluation, publish_summary
-from paysieve.schemas import RAW_SCHEMA
+from paysieve.schemas import RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS
 from paysieve.sources.tables import RAW_PAYMENTS, read_batch_manifest, read_fx_rates, read_raw_payments, read_rule_thresholds, table_path
-from paysieve.storage import checkpoint, publish, publish_folder, stored_once
+from paysieve.storage import checkpoint, publish, publish_folder, run_folder, save_table, stored_once
 
 
 # ---------------------------------------------------------------- inputs
@@ -122,9 +122,11 @@ def quarantine_invalid_payments(spark: SparkSession, data_dir: str) -> DataFrame
 
     They are published as ``quarantined_payments``, the staged rows that pass as ``clean_payments``.
     """
-    clean, quarantine = st.split_valid(read_raw_payments(spark, data_dir))
-    publish(clean, "clean_payments")
-    return publish(quarantine, "quarantined_payments")
+    # Payments are parsed once; each is in one of the two tables.
+    path = run_folder(spark, "checked_payments")
+    rows = save_table(st.checked(read_raw_payments(spark, data_dir)), path)
+    publish_folder(spark, path, "clean_payments", STAGED_COLUMNS, "reasons = ''")
+    return publish(rows.where("reasons != ''").select(*RAW_COLUMNS, "source_file", "reasons"), "quarantined_payments")
 
 
 def broken_line_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

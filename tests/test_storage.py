@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from paysieve.operators import staging
 from paysieve.plans import jobs
+from paysieve.schemas import RAW_COLUMNS, STAGED_COLUMNS
 from paysieve.sources.tables import read_raw_payments
 from paysieve.storage import publish_folder
 
@@ -32,3 +34,15 @@ def test_parts_of_one_stored_table_are_published(spark, tmp_path):
     found = publish_folder(spark, path, "valid_part", ("id",), "reasons = ''")
     assert sorted(tuple(r) for r in found.collect()) == [(1,), (3,)]
     assert sorted(tuple(r) for r in spark.table("valid_part").collect()) == [(1,), (3,)]
+
+
+def test_each_payment_is_either_clean_or_quarantined(spark, small_dir):
+    raw = read_raw_payments(spark, small_dir)
+    checked = staging.checked(raw)
+    landed = [*RAW_COLUMNS, "source_file"]
+    valid, failed = checked.where("reasons = ''"), checked.where("reasons != ''")
+    assert valid.where(" or ".join(f"{c} is not null" for c in landed)).isEmpty()
+    assert failed.where(" or ".join(f"{c} is not null" for c in STAGED_COLUMNS)).isEmpty()
+    quarantined = jobs.quarantine_invalid_payments(spark, small_dir)
+    assert quarantined.count() == failed.count() > 0
+    assert spark.table("clean_payments").count() + quarantined.count() == raw.count()
