@@ -73,8 +73,11 @@ def stream_alerts(spark: SparkSession, folder: str, out_dir: str, checkpoint: st
         if not weeks:
             return
         stored = spark.read.parquet(f"{out}/accepted").where(F.col("week").cast("date").isin(weeks))
-        rows = stored.select(*st.STAGED_COLUMNS)
-        write(ru.combine_alerts(ru.structuring(rows), ru.smurfing(rows)), "alerts", batch_id)
+        # Both rules start from the same groups.
+        pairs = ru.pair_weeks(stored).persist()
+        receivers, senders = ru.alerted_groups(pairs)
+        write(ru.combine_alerts(ru.structuring_from_activity(receivers), ru.smurfing_from_activity(senders)), "alerts", batch_id)
+        pairs.unpersist()
         write(spark.createDataFrame([(w,) for w in weeks], "period_start date"), "weeks", batch_id)
 
     query = (
