@@ -5,7 +5,7 @@ import os
 
 from paysieve.plans.checks import checklist
 from paysieve.schemas import CSV_HEADERS, RAW_COLUMNS, RAW_SCHEMA
-from paysieve.sources.landing import land_files, land_incrementally, landed_table
+from paysieve.sources.landing import file_headers, land_files, land_incrementally, landed_table
 
 # Invented payments.
 ROW = ["2025-03-06", "09:15:00", "0012345678", "2222222222", "1250.50", "Euro", "Euro", "Spain", "Italy", "Wire", "0", "Normal"]
@@ -44,6 +44,15 @@ def test_files_are_landed_by_header(spark, tmp_path):
     assert report.landed_rows == 5 and [f.rsplit("/", 1)[-1] for f in report.rejected_files] == ["wrong.csv"]
 
 
+def test_headers_are_found_without_reading_the_rows(spark, tmp_path):
+    deliveries(tmp_path / "in")
+    (tmp_path / "in" / "empty.csv").touch()
+    spark.sparkContext.setJobGroup("headers", "headers of deliveries")
+    found = file_headers(spark, [str(tmp_path / "in" / name) for name in ("b.csv", "empty.csv", "wrong.csv")])
+    assert list(found.values()) == [[*reversed(CSV_HEADERS), "Note"], [*CSV_HEADERS[1:], "Day"]]
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+
+
 def test_each_file_is_landed_once(spark, tmp_path):
     folder, table = str(tmp_path / "in"), str(tmp_path / "raw")
     deliveries(tmp_path / "in")
