@@ -6,6 +6,8 @@ one small shuffle); nothing is sampled and nothing is collected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,24 +33,18 @@ def preview(raw: DataFrame, n: int = 10_000) -> DataFrame:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: type, non-null and null counts, distinct values with NULL counted once."""
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        # A one-field struct is never NULL, so a NULL value counts as one distinct value.
-        aggs.append(F.count_distinct(F.struct(F.col(c))).alias(f"_d{i}"))
-    one = df.agg(*aggs)
-    types = dict(df.dtypes)
-    stack = ", ".join(f"'{c}', '{types[c]}', _nn{i}, _d{i}" for i, c in enumerate(cols))
-    rows = one.select("_rows", F.expr(f"stack({len(cols)}, {stack}) as (column_name, data_type, nn, d)"))
-    return rows.select(
-        "column_name",
-        "data_type",
-        F.col("nn").cast("bigint").alias("non_null_count"),
-        (F.col("_rows") - F.col("nn")).cast("bigint").alias("null_count"),
-        F.col("d").cast("bigint").alias("distinct_count"),
-    )
+    """Per column: type, non-null and null counts, distinct values with NULL counted once.
+
+    Each column is read and grouped on its own, so a task holds the values of one column at a time.
+    """
+    rows = F.coalesce(F.sum("n"), F.lit(0))
+    filled = F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0))
+    profiles = []
+    for name, data_type in df.dtypes:
+        values = df.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        counts = values.agg(filled.alias("non_null_count"), (rows - filled).alias("null_count"), F.count(F.lit(1)).alias("distinct_count"))
+        profiles.append(counts.select(F.lit(name).alias("column_name"), F.lit(data_type).alias("data_type"), "*"))
+    return reduce(DataFrame.unionAll, profiles)
 
 
 def untrimmed_timestamp(date_raw: Column | str = "date_raw", time_raw: Column | str = "time_raw") -> Column:
