@@ -124,20 +124,24 @@ def pair_weeks(tx: DataFrame) -> DataFrame:
     serve to score alerts.  Everything else is measured on positive amounts, and
     ``transaction_count`` is 0 where there are none.  The days of a week fit into
     seven bits, so all measures take a single shuffle of the payments.
+
+    Few payments share a group.  They are shuffled as they are, since groups
+    gathered before the shuffle would take more room than the payments and spill.
     """
-    paid = F.col("amount") > 0
+    paid, label = F.col("amount") > 0, F.col("is_laundering")
 
-    def of_paid(value: Column | str) -> Column:
-        return F.when(paid, F.col(value) if isinstance(value, str) else value)
+    def of_paid(value: str) -> Column:
+        return F.when(paid, F.col(value))
 
-    label = F.col("is_laundering") if "is_laundering" in tx.columns else F.lit(None).cast("bigint")
-    day = F.expr("shiftleft(1, weekday(transaction_date))")
-    return tx.groupBy("sender_account", "receiver_account", week_start("transaction_date").alias("period_start"), "payment_currency").agg(
+    labels = label if "is_laundering" in tx.columns else F.lit(None).cast("bigint").alias("is_laundering")
+    day = F.expr("shiftleft(1, weekday(transaction_date))").alias("day")
+    rows = tx.select("sender_account", "receiver_account", week_start("transaction_date").alias("period_start"), "payment_currency", day, "transaction_datetime", "amount", labels)
+    return rows.repartition(*PAIR_WEEK_KEYS).groupBy(*PAIR_WEEK_KEYS).agg(
         F.count(F.lit(1)).alias("payments"),
         F.count_if(label == 1).alias("illicit"),
         F.count_if(label == 0).alias("normal"),
         F.count_if(paid).alias("transaction_count"),
-        F.bit_count(F.coalesce(F.bit_or(of_paid(day)), F.lit(0))).cast("bigint").alias("active_days"),
+        F.bit_count(F.coalesce(F.bit_or(of_paid("day")), F.lit(0))).cast("bigint").alias("active_days"),
         F.sum(of_paid("amount")).cast(MONEY).alias("total_amount"),
         F.min(of_paid("amount")).alias("min_individual_amount"),
         F.max(of_paid("amount")).alias("max_individual_amount"),

@@ -28,6 +28,12 @@ def test_groups_shuffle_payments_once(spark):
         assert plan.count("HashAggregate") == 2 and "Expand" not in plan
 
 
+def test_payments_are_grouped_after_the_shuffle(spark):
+    plan = ru.pair_weeks(payments(spark))._jdf.queryExecution().executedPlan().toString()
+    grouped, *before = plan.split("Exchange hashpartitioning")
+    assert "HashAggregate" in grouped and len(before) == 1 and "HashAggregate" not in before[0]
+
+
 def test_counts_of_groups_equal_counts_of_payments(spark):
     tx = payments(spark)
     counted = ev.flagged_counts(tx, ru.structuring(tx), ru.smurfing(tx))
