@@ -6,7 +6,7 @@ import os
 
 import numpy as np
 import pytest
-from conftest import data_root
+from compare import data_root
 from pyspark.sql import functions as F
 
 from paysieve.llm import toxicity

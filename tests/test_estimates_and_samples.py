@@ -73,7 +73,7 @@ def test_risk_model_ranks_later_weeks(spark):
 
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    from conftest import data_root
+    from compare import data_root
 
     scored = jobs.laundering_risk_model(spark, os.path.join(data_root(), "sf0.01"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk_score", labelCol="label").evaluate(

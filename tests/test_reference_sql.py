@@ -88,7 +88,7 @@ CASES = [
 def test_job_matches_reference_sql(spark, folder, job, query):
     import os
 
-    from conftest import data_root
+    from compare import data_root
 
     data_dir = os.path.join(data_root(), folder)
     diff = compare(job(spark, data_dir), duck(data_dir), query)
