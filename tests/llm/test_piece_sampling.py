@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from paysieve.llm import piece_sampling as ps
 from paysieve.llm.piece_sampling import BYTE, decode, encode_sampled, sample_pieces, vocabulary
 
 
@@ -68,3 +69,17 @@ def test_a_long_word_takes_little_memory_and_time(spark):
     text = "\u6771\u4eac" * 30_000
     row = decode(encode_sampled(spark.createDataFrame([(1, text)], "doc_id long, text string"), F.col("doc_id"))).first()
     assert row.decoded == text
+
+
+def test_single_bytes_are_not_hashed_one_by_one(monkeypatch):
+    lengths, hashed = [], ps._hash
+
+    def record(total, down, start, end):
+        lengths.append(set((end - start).tolist()))
+        return hashed(total, down, start, end)
+
+    v = ps.vocabulary(ps._model(None))
+    monkeypatch.setattr(ps, "_hash", record)
+    ids, count = ps.sample_pieces([b"lattice of words"], np.zeros(1, np.uint64), v, 1.0)
+    assert count.tolist() == [len(ids)] and v.length[ids].sum() == 16
+    assert {1} not in lengths and {2} in lengths
