@@ -100,10 +100,16 @@ def flagged_counts(
     )
 
 
+def label_totals(tx: DataFrame) -> DataFrame:
+    """One row: all payments, the illicit and the normal ones, which ``group_counts`` takes for the groups they add up to."""
+    label = F.col("is_laundering")
+    return tx.agg(F.count(F.lit(1)).alias("payments"), F.count_if(label == 1).alias("illicit"), F.count_if(label == 0).alias("normal"))
+
+
 def group_counts(pairs: DataFrame, alerted_receivers: DataFrame, alerted_pairs: DataFrame) -> DataFrame:
     """The rows of ``flagged_counts`` from the weekly groups that alerts are raised for.
 
-    ``pairs`` comes from ``rules.pair_weeks`` and the others from
+    ``pairs`` comes from ``rules.pair_weeks`` or ``label_totals`` and the others from
     ``rules.alerted_groups``.  Groups carry their payments by label, so only
     alerted pairs have to meet alerted receivers.  Labels other than 0 and 1
     are counted together as NULL.

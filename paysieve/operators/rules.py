@@ -6,10 +6,10 @@ currencies.  A rule is a value: a name, grouping keys, thresholds and a
 reason.  Thresholds only bound measures that labels have no part in, so labels
 can never influence an alert.
 
-Scale notes: payments are shuffled once, into one row per pair, week and
-currency, and receivers are added up from these rows.  A hot receiving account
-is therefore spread over many tasks by sender, and partial aggregation
-collapses its rows on the map side before any exchange.
+Scale notes: payments are shuffled once, by receiver, week and currency.  They
+are grouped by pair where they arrive, and receivers are added up from these
+groups without another shuffle.  A hot receiving account is spread over tasks
+by its weeks and currencies.
 """
 
 from __future__ import annotations
@@ -127,6 +127,7 @@ def pair_weeks(tx: DataFrame) -> DataFrame:
 
     Few payments share a group.  They are shuffled as they are, since groups
     gathered before the shuffle would take more room than the payments and spill.
+    All pairs of a receiver's week arrive together, so receivers need no second one.
     """
     paid, label = F.col("amount") > 0, F.col("is_laundering")
 
@@ -136,7 +137,7 @@ def pair_weeks(tx: DataFrame) -> DataFrame:
     labels = label if "is_laundering" in tx.columns else F.lit(None).cast("bigint").alias("is_laundering")
     day = F.expr("shiftleft(1, weekday(transaction_date))").alias("day")
     rows = tx.select("sender_account", "receiver_account", week_start("transaction_date").alias("period_start"), "payment_currency", day, "transaction_datetime", "amount", labels)
-    return rows.repartition(*PAIR_WEEK_KEYS).groupBy(*PAIR_WEEK_KEYS).agg(
+    return rows.repartition(*RECEIVER_WEEK_KEYS).groupBy(*PAIR_WEEK_KEYS).agg(
         F.count(F.lit(1)).alias("payments"),
         F.count_if(label == 1).alias("illicit"),
         F.count_if(label == 0).alias("normal"),
@@ -150,10 +151,10 @@ def pair_weeks(tx: DataFrame) -> DataFrame:
     )
 
 
-def receiver_weeks(pairs: DataFrame) -> DataFrame:
-    """The rows of ``pair_weeks`` added up per receiver, week and currency, with the number of senders."""
+def receiver_weeks(pairs: DataFrame, *further: Column) -> DataFrame:
+    """The rows of ``pair_weeks`` added up per receiver, week and currency (and ``further`` keys), with the number of senders."""
     sums = ("payments", "illicit", "normal", "transaction_count")
-    return pairs.groupBy(*RECEIVER_WEEK_KEYS).agg(
+    return pairs.groupBy(*RECEIVER_WEEK_KEYS, *further).agg(
         *(F.sum(c).alias(c) for c in sums),
         F.count_if(F.col("sender_account").isNotNull() & (F.col("transaction_count") > 0)).alias("distinct_senders"),
         F.sum("total_amount").cast(MONEY).alias("total_amount"),
@@ -209,10 +210,32 @@ def pair_activity(tx: DataFrame) -> DataFrame:
     )
 
 
+def alerted_weeks(pairs: DataFrame) -> DataFrame:
+    """The receivers and pairs of ``pair_weeks`` that raise an alert, in one table that ``by_rule`` takes apart.
+
+    The few pairs that raise one are added up once more as groups of their own,
+    next to their receivers, so both rules take a single pass.
+    """
+    span = hour_span("first_transaction_datetime", "last_transaction_datetime")
+    measured = pairs.withColumn("average_amount", _average()).withColumn("activity_span_hours", span)
+    raised = (F.col("transaction_count") > 0) & threshold_condition(SMURFING_DEFAULTS)
+    both, receiver = F.array(F.lit(False), F.lit(True)), F.array(F.lit(False))
+    levels = measured.withColumn("of_pair", F.explode(F.when(raised, both).otherwise(receiver)))
+    pair = F.when(F.col("of_pair"), F.struct("sender_account", "active_days")).alias("pair")
+    groups = receiver_weeks(levels, F.col("of_pair"), pair).where(F.col("transaction_count") > 0).withColumn("average_amount", _average())
+    return groups.where(F.col("of_pair") | threshold_condition(STRUCTURING_DEFAULTS))
+
+
+def by_rule(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The receivers of ``alerted_weeks`` and its pairs, each with the measures of its rule."""
+    senders = found.where("of_pair").select("pair.*", "*").drop("of_pair", "pair", "distinct_senders")
+    span = hour_span("first_transaction_datetime", "last_transaction_datetime")
+    return found.where("not of_pair").drop("of_pair", "pair"), senders.withColumn("activity_span_hours", span)
+
+
 def alerted_groups(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The groups of ``pair_weeks`` that raise a structuring or a smurfing alert, with payments by label."""
-    receivers = receiver_measures(pairs).where(threshold_condition(STRUCTURING_DEFAULTS))
-    return receivers, pair_measures(pairs).where(threshold_condition(SMURFING_DEFAULTS))
+    return by_rule(alerted_weeks(pairs))
 
 
 def _id_part(c: str) -> Column:

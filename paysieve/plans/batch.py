@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.operators import evaluation as ev
-from paysieve.plans.published import alerted, publish_alerts, publish_evaluation, publish_staged, publish_summary, store_groups
+from paysieve.plans.published import alerted, publish_alerts, publish_evaluation, publish_staged, publish_summary
 from paysieve.schemas import RAW_SCHEMA
 from paysieve.sources.tables import read_raw_payments
 from paysieve.storage import publish
@@ -18,11 +18,10 @@ from paysieve.storage import publish
 def run_screening(raw: DataFrame) -> DataFrame:
     """Run every stage over ``raw`` and return the stored dashboard summary."""
     tx = publish_staged(publish(raw.select(*RAW_SCHEMA.names), "raw_transactions"))
-    pairs = store_groups(tx)
-    groups = alerted(pairs)
+    groups = alerted(tx)
     structuring, smurfing, alerts = publish_alerts(*groups)
     publish(ev.flag(tx, structuring, smurfing), "transaction_flags")
-    return publish_summary(publish_evaluation(pairs, *groups), alerts)
+    return publish_summary(publish_evaluation(tx, *groups), alerts)
 
 
 def screening_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.operators import staging as st
-from paysieve.plans.published import alerted, publish_alerts, publish_evaluation, publish_staged, store_groups
+from paysieve.plans.published import alerted, publish_alerts, publish_evaluation, publish_staged
 from paysieve.sources.tables import read_raw_payments
 
 CHECKS = (
@@ -32,10 +32,9 @@ def _one(df: DataFrame, name: str) -> DataFrame:
 def checklist(raw: DataFrame, extra: dict[str, tuple[int, DataFrame]] | None = None) -> DataFrame:
     """The eight standard checks, plus ``extra``: name -> (expected, one-row frame of one count)."""
     tx = publish_staged(raw)
-    pairs = store_groups(tx)
-    groups = alerted(pairs)
+    groups = alerted(tx)
     structuring, smurfing, alerts = publish_alerts(*groups)
-    evaluation = publish_evaluation(pairs, *groups)
+    evaluation = publish_evaluation(tx, *groups)
     staged_counts = tx.agg(
         F.count(F.lit(1)).cast("bigint").alias("staged"),
         *[

@@ -14,7 +14,7 @@ from paysieve.operators import reporting as rp
 from paysieve.operators import rules as ru
 from paysieve.operators import staging as st
 from paysieve.sources.tables import read_raw_payments
-from paysieve.storage import checkpoint, publish, run_folder, save_table
+from paysieve.storage import checkpoint, publish
 
 RELATIONS = (
     "stg_transactions",
@@ -33,15 +33,9 @@ def publish_staged(raw: DataFrame) -> DataFrame:
     return publish(st.stage(raw), "stg_transactions")
 
 
-def store_groups(tx: DataFrame) -> DataFrame:
-    """The weekly groups that rules and scores start from, stored for one run."""
-    return save_table(ru.pair_weeks(tx), run_folder(tx.sparkSession, "pair_weeks"))
-
-
-def alerted(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The receivers and pairs that raise an alert, found once."""
-    receivers, senders = ru.alerted_groups(pairs)
-    return checkpoint(receivers), checkpoint(senders)
+def alerted(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The receivers and pairs whose payments raise an alert, found once."""
+    return ru.by_rule(checkpoint(ru.alerted_weeks(ru.pair_weeks(tx))))
 
 
 def publish_alerts(receivers: DataFrame, senders: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -51,9 +45,9 @@ def publish_alerts(receivers: DataFrame, senders: DataFrame) -> tuple[DataFrame,
     return structuring, smurfing, publish(ru.combine_alerts(structuring, smurfing), "alerts")
 
 
-def publish_evaluation(pairs: DataFrame, receivers: DataFrame, senders: DataFrame) -> DataFrame:
+def publish_evaluation(tx: DataFrame, receivers: DataFrame, senders: DataFrame) -> DataFrame:
     """The score of each rule against the labels, as ``rule_evaluation``."""
-    counts = ev.group_counts(pairs, receivers, senders)
+    counts = ev.group_counts(ev.label_totals(tx), receivers, senders)
     return publish(ev.evaluate(ev.confusion(counts)), "rule_evaluation")
 
 
@@ -68,10 +62,9 @@ def publish_summary(evaluation: DataFrame, alerts: DataFrame) -> DataFrame:
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every relation of the screening; returns the size of each, read back by name."""
     tx = publish_staged(read_raw_payments(spark, data_dir))
-    pairs = store_groups(tx)
-    groups = alerted(pairs)
+    groups = alerted(tx)
     alerts = publish_alerts(*groups)[2]
-    publish_summary(publish_evaluation(pairs, *groups), alerts)
+    publish_summary(publish_evaluation(tx, *groups), alerts)
     sizes = None
     for name in RELATIONS:
         view = spark.table(name)

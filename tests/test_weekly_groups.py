@@ -43,3 +43,17 @@ def test_counts_of_groups_equal_counts_of_payments(spark):
     assert {tuple(r) for r in ev.confusion(grouped).collect()} == expected
     assert sum(r[2] for r in expected) > 0
     assert ev.overlap(grouped).collect() == ev.overlap(counted).collect()
+
+
+def test_alerts_of_both_rules_take_one_shuffle(spark):
+    plan = ru.alerted_weeks(ru.pair_weeks(payments(spark)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_alerted_pairs_keep_their_own_measures(spark):
+    tx = payments(spark)
+    pairs = ru.pair_weeks(tx)
+    _, senders = ru.by_rule(ru.alerted_weeks(pairs))
+    expected = ru.pair_measures(pairs).where(ru.threshold_condition(ru.SMURFING_DEFAULTS))
+    found = {tuple(r) for r in senders.select(*expected.columns).collect()}
+    assert found == {tuple(r) for r in expected.collect()} and found
