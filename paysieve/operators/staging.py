@@ -66,10 +66,13 @@ def null_audit(tx: DataFrame) -> DataFrame:
 def duplicate_count(tx: DataFrame, columns: tuple[str, ...] = STAGED_COLUMNS) -> DataFrame:
     """One row: surplus copies of rows equal in every column (NULL equal to NULL).
 
-    Partial aggregation collapses copies on the map side, so the shuffle
-    carries at most one row per distinct payment and partition.
+    Rows are told apart by a fingerprint of 128 bits, so the shuffle carries
+    that and not whole payments.  Partial aggregation collapses copies on the
+    map side, however many there are of one payment.
     """
-    groups = tx.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    # Hashes pass over NULLs, so where they stand is hashed too.
+    values = [*columns, *(F.col(c).isNull() for c in columns)]
+    groups = tx.groupBy(*(F.xxhash64(F.lit(part), *values).alias(f"part_{part}") for part in range(2))).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
