@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from paysieve.operators import evaluation as ev
+from paysieve.operators import patterns as pt
 from paysieve.operators import rules as ru
 
 COLUMNS = "sender_account string, receiver_account string, payment_currency string, transaction_date date, transaction_datetime timestamp_ntz, amount decimal(38,9), is_laundering bigint"
@@ -57,3 +58,13 @@ def test_alerted_pairs_keep_their_own_measures(spark):
     expected = ru.pair_measures(pairs).where(ru.threshold_condition(ru.SMURFING_DEFAULTS))
     found = {tuple(r) for r in senders.select(*expected.columns).collect()}
     assert found == {tuple(r) for r in expected.collect()} and found
+
+
+def test_payments_to_alerted_receivers_hold_those_of_every_alert(spark):
+    tx = payments(spark)
+    receivers, senders = ru.alerted_groups(ru.pair_weeks(tx))
+    alerts = ru.combine_alerts(ru.structuring_from_activity(receivers), ru.smurfing_from_activity(senders)).where("alerted_account is null or alerted_account = 'r1'")
+    covered = pt.to_alerted_receivers(tx, alerts)
+    assert 0 < covered.count() < tx.count()
+    expected = sorted(map(str, pt.alert_payments(alerts, tx).collect()))
+    assert sorted(map(str, pt.alert_payments(alerts, covered).collect())) == expected and expected
