@@ -504,7 +504,7 @@ def account_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely every account's payments tie it to alerted accounts."""
-    return rs.risk_spread(payments(spark, data_dir), _alerts(spark, data_dir).select(F.col("alerted_account").alias("account")))
+    return rs.risk_spread(staged(spark, data_dir), _alerts(spark, data_dir).select(F.col("alerted_account").alias("account")))
 
 
 def account_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
